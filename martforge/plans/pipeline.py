@@ -1,0 +1,167 @@
+"""The nightly job: snapshot the sources into staging, build the star, store it in the mart.
+
+Every write replaces its folder (never appends), so a rerun after a stop
+leaves exactly what one clean run leaves. Before the first mart table is
+replaced, the staged tables' required columns are checked and all eight mart
+plans are built (and so analysed); a bad input therefore fails while the old
+mart is still whole. Plain Parquet has no multi-table transaction: a stop
+between two mart writes leaves old and new tables side by side until the
+next run.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martforge.plans.schemas import require_valid_sources
+from martforge.plans.star import MART_TABLES, StarOptions, build_dimensions, build_fact
+from martforge.sources.jdbc import JdbcSource, read_jdbc
+from martforge.sources.parquet import check_disjoint_roots, read_table, write_table
+from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
+
+# Natural split columns for reading each source table over JDBC in key ranges.
+JDBC_SPLIT_COLUMNS = {
+    "departments": "department_id",
+    "categories": "category_id",
+    "customers": "customer_id",
+    "order_items": "order_item_id",
+    "retail_orders": "order_id",
+    "products": "product_id",
+}
+
+
+def read_source(
+    spark: SparkSession,
+    source: str | JdbcSource,
+    name: str,
+    jdbc_partitions: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """One source table from a Parquet root or a database."""
+    if isinstance(source, JdbcSource):
+        n = (jdbc_partitions or {}).get(name, 1)
+        return read_jdbc(spark, source, name, JDBC_SPLIT_COLUMNS.get(name), n)
+    return spark.read.parquet(table_path(source, name))
+
+
+def table_counts(
+    spark: SparkSession, root: str, names: Iterable[str], with_columns: bool = False, total_of: str | None = None
+) -> DataFrame:
+    """Row counts of stored tables, read back from ``root``; one row per table.
+
+    ``with_columns`` adds the stored column count; ``total_of`` adds ``total``,
+    the sum of ``sales_amount`` for that table and null for the others.
+    """
+    parts = []
+    for name in names:
+        df = spark.read.parquet(table_path(root, name))
+        aggs = [F.count(F.lit(1)).cast("long").alias("row_count")]
+        if total_of is not None:
+            total = F.sum("sales_amount") if name == total_of else F.lit(None)
+            aggs.append(total.cast("decimal(38,2)").alias("total"))
+        part = df.agg(*aggs).select(F.lit(name).alias("table_name"), "*")
+        if with_columns:
+            part = part.withColumn("column_count", F.lit(len(df.columns)).cast("int"))
+        parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stage_tables(
+    spark: SparkSession,
+    source: str | JdbcSource,
+    staging_root: str,
+    names: Iterable[str] = SOURCE_TABLES,
+    jdbc_partitions: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Copy each source table, all rows and columns unchanged, to ``<staging_root>/<name>.parquet``.
+
+    Returns table_name, row_count and column_count of each staged copy, read back.
+    """
+    names = list(names)
+    if isinstance(source, str):
+        check_disjoint_roots(source, staging_root)
+    for name in names:
+        write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+    return table_counts(spark, staging_root, names, with_columns=True)
+
+
+def build_mart(
+    spark: SparkSession,
+    staging_root: str,
+    mart_root: str,
+    options: StarOptions = StarOptions(),
+    only: Iterable[str] | None = None,
+    total_of: str | None = None,
+) -> DataFrame:
+    """Build the star from staged tables and store each table under ``mart_root``.
+
+    The fact takes its city keys from the city dimension as stored, so the
+    two always agree. ``only`` limits the write to some of the mart tables
+    (the stored city dimension must then exist if the fact is among them).
+    Returns table_name and row_count per mart table, read back from storage.
+    """
+    check_disjoint_roots(staging_root, mart_root)
+    tables = load_tables(spark, staging_root)
+    require_valid_sources(tables)
+    wanted = [t for t in MART_TABLES if only is None or t in set(only)]
+
+    # Build every plan first: analysis fails here, before any mart write.
+    planned = build_dimensions(tables, options)
+    plan_check = replace(options, max_broadcast_rows=None)
+    planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned["dim_status"], plan_check)
+    checked = {name: planned[name].schema for name in wanted}
+    if len(checked) != len(wanted):
+        raise RuntimeError("mart plans could not all be built")
+
+    for name in wanted:
+        if name == "fact_sales":
+            stored_city = read_table(spark, table_path(mart_root, "dim_city"))
+            stored_status = (
+                read_table(spark, table_path(mart_root, "dim_status")) if options.status_in_fact else None
+            )
+            df = build_fact(tables, stored_city, stored_status, options)
+        else:
+            df = planned[name]
+        write_table(df, table_path(mart_root, name))
+    return table_counts(spark, mart_root, MART_TABLES if only is None else wanted, total_of=total_of)
+
+
+def full_refresh(
+    spark: SparkSession,
+    source: str | JdbcSource,
+    staging_root: str,
+    mart_root: str,
+    options: StarOptions = StarOptions(),
+    jdbc_partitions: Mapping[str, int] | None = None,
+    total_of: str | None = None,
+) -> DataFrame:
+    """Snapshot all six source tables into staging, then build and store the eight mart tables.
+
+    Roots are checked to be disjoint before anything is written. Returns
+    table_name and row_count of each mart table, read back.
+    """
+    roots = [staging_root, mart_root] + ([source] if isinstance(source, str) else [])
+    check_disjoint_roots(*roots)
+    stage_tables(spark, source, staging_root, SOURCE_TABLES, jdbc_partitions)
+    return build_mart(spark, staging_root, mart_root, options, total_of=total_of)
+
+
+def read_mart(spark: SparkSession, mart_root: str, names: Iterable[str] = MART_TABLES) -> dict[str, DataFrame]:
+    """Open the stored mart tables."""
+    return {name: read_table(spark, table_path(mart_root, name)) for name in names}
+
+
+def write_partitioned_fact(fact: DataFrame, path: str, partition_by: str = "department_id") -> DataFrame:
+    """Store the fact with one folder per ``partition_by`` value (replacing it) and reopen it.
+
+    Read back with the fact's own schema, so the partition column keeps its
+    type and place; a filter on it reads only the matching folders.
+    """
+    write_table(fact, path, partition_by=[partition_by])
+    return read_table(fact.sparkSession, path, schema=fact.schema)
