@@ -1,0 +1,88 @@
+"""Staging, mart build and refresh: overwrite semantics, checks before writes, partitioned fact."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from martforge.plans.pipeline import build_mart, full_refresh, stage_tables, write_partitioned_fact
+from martforge.plans.schemas import check_columns
+from martforge.plans.star import MART_TABLES, StarOptions, build_star
+from martforge.sources.parquet import check_disjoint_roots, write_table
+from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
+from tests.conftest import data_dir
+
+OPTIONS = StarOptions(load_date="2025-01-01")
+
+
+@pytest.fixture()
+def work():
+    return tempfile.mkdtemp(prefix="martforge-pipeline-")
+
+
+def test_roots_must_not_overlap():
+    with pytest.raises(ValueError):
+        check_disjoint_roots("/data/x", "/data/x/")
+    with pytest.raises(ValueError):
+        check_disjoint_roots("/data/x", "/data/x/mart")
+    check_disjoint_roots("/data/x", "/data/xy")
+
+
+def test_staging_copies_all_rows_and_columns(spark, work):
+    root = data_dir("odd")
+    summary = {r.table_name: (r.row_count, r.column_count) for r in stage_tables(spark, root, work).collect()}
+    for name in SOURCE_TABLES:
+        src = spark.read.parquet(table_path(root, name))
+        staged = spark.read.parquet(table_path(work, name))
+        assert staged.schema == src.schema
+        assert summary[name] == (src.count(), len(src.columns))
+        assert staged.exceptAll(src).count() == 0 and src.exceptAll(staged).count() == 0
+    # A rerun replaces each copy rather than appending to it.
+    again = {r.table_name: r.row_count for r in stage_tables(spark, root, work).collect()}
+    assert again == {k: v[0] for k, v in summary.items()}
+
+
+def test_refresh_twice_gives_the_same_mart(spark, work):
+    root = data_dir("sf0.001")
+    first = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
+    second = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
+    assert first == second and set(first) == set(MART_TABLES)
+
+
+def test_missing_column_fails_before_any_mart_write(spark, work):
+    root = data_dir("sf0.001")
+    staging, mart = f"{work}/staging", f"{work}/mart"
+    for name, df in load_tables(spark, root).items():
+        write_table(df.drop("order_item_subtotal") if name == "order_items" else df, table_path(staging, name))
+    bad = [r for r in check_columns(load_tables(spark, staging)) if not r[3]]
+    assert bad == [("order_items", "order_item_subtotal", False, False)]
+    with pytest.raises(ValueError, match="order_item_subtotal"):
+        build_mart(spark, staging, mart, OPTIONS)
+    assert not os.path.exists(mart)
+
+
+def test_fact_uses_stored_city_keys(spark, work):
+    root = data_dir("odd")
+    build_mart(spark, root, work, OPTIONS, only=["dim_city", "fact_sales"])
+    fact = spark.read.parquet(table_path(work, "fact_sales"))
+    city = spark.read.parquet(table_path(work, "dim_city"))
+    assert fact.join(city, "city_id", "left_anti").count() == 0
+
+
+def test_partitioned_fact_write(spark, work):
+    root = data_dir("odd")
+    tables = load_tables(spark, root)
+    fact = build_star(tables, OPTIONS)["fact_sales"]
+    path = f"{work}/fact"
+    stored = write_partitioned_fact(fact, path)
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in fact.schema]
+    assert stored.exceptAll(fact).count() == 0 and fact.exceptAll(stored).count() == 0
+    folders = sorted(d for d in os.listdir(path) if d.startswith("department_id="))
+    assert folders == sorted(f"department_id={r[0]}" for r in fact.select("department_id").distinct().collect())
+    one = spark.read.parquet(path).where(F.col("department_id") == 2)
+    assert one.count() == fact.where(F.col("department_id") == 2).count()
+    # Replaced, not appended, on a second write.
+    assert write_partitioned_fact(fact, path).count() == fact.count()
