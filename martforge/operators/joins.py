@@ -24,6 +24,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_ROWS = 200_000
 DEFAULT_SALT_BUCKETS = 32
+# A key needs at least this many rows before splitting it pays for the extra lookup copies.
+DEFAULT_MIN_HOT_ROWS = 100_000
 
 
 def hot_keys(
@@ -33,18 +35,21 @@ def hot_keys(
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
     seed: int = 11,
     total_rows: int | None = None,
+    min_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> list:
     """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows.
 
-    Estimated from a Bernoulli sample of about ``sample_rows`` rows. At most
-    ``ceil(2 / min_share)`` values are returned (the heaviest), so the list is
-    small whatever the data; it only steers work placement, never results.
+    Only keys with an estimated ``min_rows`` rows or more qualify, so small
+    tables return nothing without sampling. Estimated from a Bernoulli sample
+    of about ``sample_rows`` rows. At most ``ceil(2 / min_share)`` values are
+    returned (the heaviest), so the list is small whatever the data; it only
+    steers work placement, never results.
     """
     n = df.count() if total_rows is None else total_rows
-    if n == 0:
+    if n == 0 or n < min_rows:
         return []
     fraction = min(1.0, sample_rows / n)
-    threshold = max(2.0, min_share * n * fraction)
+    threshold = max(2.0, max(min_share * n, min_rows) * fraction)
     rows = (
         df.select(key)
         .where(F.col(key).isNotNull())
@@ -118,6 +123,7 @@ def lookup_join(
     salt_cols: Sequence[str] | None = None,
     null_safe: bool = False,
     small_rows: int | None = None,
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise equal keys.
 
@@ -141,7 +147,7 @@ def lookup_join(
     if len(big_keys) != 1:
         # Composite keys: rely on adaptive execution's skew-join splitting.
         return big.join(small, cond, how)
-    hot = hot_keys(big, big_keys[0], min_share=hot_share)
+    hot = hot_keys(big, big_keys[0], min_share=hot_share, min_rows=min_hot_rows)
     return salted_join(
         big, small, big_keys[0], small_keys[0], hot, how, salt_buckets, salt_cols, null_safe
     )

@@ -28,7 +28,8 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_third(skewed):
     big, _ = skewed
-    assert hot_keys(big, "k", min_share=0.2) == [1]
+    assert hot_keys(big, "k", min_share=0.2, min_rows=100) == [1]
+    assert hot_keys(big, "k", min_share=0.2) == []  # too few rows to be worth splitting
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
@@ -42,7 +43,7 @@ def test_salted_join_equals_plain_join(skewed, how):
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_lookup_join_paths_agree(skewed, limit):
     big, small = skewed
-    got = lookup_join(big, small, ["k"], ["key"], max_broadcast_rows=limit, hot_share=0.2)
+    got = lookup_join(big, small, ["k"], ["key"], max_broadcast_rows=limit, hot_share=0.2, min_hot_rows=100)
     plain = big.join(small, big["k"] == small["key"])
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
 
@@ -50,7 +51,9 @@ def test_lookup_join_paths_agree(skewed, limit):
 def test_null_safe_lookup_matches_null(spark):
     big = spark.createDataFrame([(1, None), (2, "A")], "id long, s string")
     small = spark.createDataFrame([(None, 10), ("A", 20)], "name string, sid long")
-    got = lookup_join(big, small, ["s"], ["name"], null_safe=True, max_broadcast_rows=0, hot_share=0.5)
+    got = lookup_join(
+        big, small, ["s"], ["name"], null_safe=True, max_broadcast_rows=0, hot_share=0.5, min_hot_rows=1
+    )
     assert sorted((r.id, r.sid) for r in got.collect()) == [(1, 10), (2, 20)]
 
 
