@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martforge.functions import load_stamp
 from martforge.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from martforge.plans.facts import FACT_MONEY, FactLookups, fact_grain, joined_lines
+from martforge.sources.parquet import read_table, write_table
 
 LINE_COLUMNS = (
     "order_item_order_id",
@@ -39,6 +40,25 @@ def _partials(batch: DataFrame, lookups: FactLookups, max_broadcast_rows: int |
     )
 
 
+def store_lookups(lookups: FactLookups, root: str) -> FactLookups:
+    """Write both resolved parent chains under ``root`` once and reopen them.
+
+    The parent tables are static while the stream runs, so every micro-batch
+    can join the stored chains instead of joining orders, customers, cities,
+    products, categories and departments again.
+    """
+    spark = lookups.buyers.sparkSession
+    write_table(lookups.buyers, f"{root}/buyers")
+    write_table(lookups.products, f"{root}/products")
+    products = read_table(spark, f"{root}/products")
+    return FactLookups(
+        buyers=read_table(spark, f"{root}/buyers"),
+        products=products,
+        with_status=lookups.with_status,
+        product_rows=products.count(),
+    )
+
+
 def start_fact_stream(
     spark: SparkSession,
     lines_dir: str,
@@ -49,14 +69,18 @@ def start_fact_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    lookup_root: str | None = None,
 ) -> StreamingQuery:
     """Start the stream of order-line files under ``lines_dir``; returns the running query.
 
     With ``available_now`` the query processes what is there (in batches of
     ``max_files_per_trigger`` files) and stops; otherwise it keeps running.
-    The product chain is counted once here, not per batch.
+    With ``lookup_root`` the parent chains are stored there once (see
+    ``store_lookups``); the product chain is counted once here, not per batch.
     """
-    if lookups.product_rows is None and max_broadcast_rows is not None:
+    if lookup_root is not None:
+        lookups = store_lookups(lookups, lookup_root)
+    elif lookups.product_rows is None and max_broadcast_rows is not None:
         lookups = FactLookups(
             lookups.buyers, lookups.products, lookups.with_status, lookups.products.count()
         )

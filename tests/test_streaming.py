@@ -25,7 +25,7 @@ def test_stream_restart_matches_batch_fact(spark):
 
     lines.where(wave == 0).repartition(3).write.mode("append").parquet(incoming)
     start_fact_stream(spark, incoming, lines.schema, lookups, f"{work}/partials", f"{work}/progress",
-                      max_files_per_trigger=1).awaitTermination()
+                      max_files_per_trigger=1, lookup_root=f"{work}/lookups").awaitTermination()
     partial = read_stream_fact(spark, f"{work}/partials", "2025-01-01").count()
     assert 0 < partial < expected.count()
 
