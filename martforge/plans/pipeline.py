@@ -11,7 +11,8 @@ next run.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,23 @@ def read_source(
     return spark.read.parquet(table_path(source, name))
 
 
+DEFAULT_PARALLEL_WRITES = 4
+
+
+def _run_all(tasks: Mapping[str, Callable[[], None]], parallelism: int) -> None:
+    """Run independent write tasks as concurrent Spark jobs; re-raise the first failure.
+
+    Small tables no longer queue behind each other, and on a cluster their
+    jobs share the executors. Every task is waited for before a failure is
+    raised, so no write is still running when the caller sees the error.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def table_counts(
     spark: SparkSession, root: str, names: Iterable[str], with_columns: bool = False, total_of: str | None = None
 ) -> DataFrame:
@@ -78,16 +96,21 @@ def stage_tables(
     staging_root: str,
     names: Iterable[str] = SOURCE_TABLES,
     jdbc_partitions: Mapping[str, int] | None = None,
+    parallel_writes: int = DEFAULT_PARALLEL_WRITES,
 ) -> DataFrame:
     """Copy each source table, all rows and columns unchanged, to ``<staging_root>/<name>.parquet``.
 
-    Returns table_name, row_count and column_count of each staged copy, read back.
+    The copies run as concurrent jobs. Returns table_name, row_count and
+    column_count of each staged copy, read back.
     """
     names = list(names)
     if isinstance(source, str):
         check_disjoint_roots(source, staging_root)
-    for name in names:
-        write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+
+    def copy(name: str) -> Callable[[], None]:
+        return lambda: write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+
+    _run_all({name: copy(name) for name in names}, parallel_writes)
     return table_counts(spark, staging_root, names, with_columns=True)
 
 
@@ -98,13 +121,16 @@ def build_mart(
     options: StarOptions = StarOptions(),
     only: Iterable[str] | None = None,
     total_of: str | None = None,
+    parallel_writes: int = DEFAULT_PARALLEL_WRITES,
 ) -> DataFrame:
     """Build the star from staged tables and store each table under ``mart_root``.
 
     The fact takes its city keys from the city dimension as stored, so the
     two always agree. ``only`` limits the write to some of the mart tables
     (the stored city dimension must then exist if the fact is among them).
-    Returns table_name and row_count per mart table, read back from storage.
+    Dimension writes run as concurrent jobs; the fact starts once the
+    dimensions it reads are stored. Returns table_name and row_count per
+    mart table, read back from storage.
     """
     check_disjoint_roots(staging_root, mart_root)
     tables = load_tables(spark, staging_root)
@@ -119,16 +145,14 @@ def build_mart(
     if len(checked) != len(wanted):
         raise RuntimeError("mart plans could not all be built")
 
-    for name in wanted:
-        if name == "fact_sales":
-            stored_city = read_table(spark, table_path(mart_root, "dim_city"))
-            stored_status = (
-                read_table(spark, table_path(mart_root, "dim_status")) if options.status_in_fact else None
-            )
-            df = build_fact(tables, stored_city, stored_status, options)
-        else:
-            df = planned[name]
-        write_table(df, table_path(mart_root, name))
+    dims = [n for n in wanted if n != "fact_sales"]
+    _run_all({n: (lambda n=n: write_table(planned[n], table_path(mart_root, n))) for n in dims}, parallel_writes)
+    if "fact_sales" in wanted:
+        stored_city = read_table(spark, table_path(mart_root, "dim_city"))
+        stored_status = (
+            read_table(spark, table_path(mart_root, "dim_status")) if options.status_in_fact else None
+        )
+        write_table(build_fact(tables, stored_city, stored_status, options), table_path(mart_root, "fact_sales"))
     return table_counts(spark, mart_root, MART_TABLES if only is None else wanted, total_of=total_of)
 
 
