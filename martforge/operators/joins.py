@@ -9,13 +9,17 @@ a sample of the large side are split: their large-side rows are spread over
 rows are repeated once per sub-key. Other keys keep a single sub-key, so the
 lookup side grows only by the hot keys' rows.
 
-The hash is deterministic (never ``rand()``), so a task that is re-run after
-an executor is lost sends every row to the same place as before.
+The sub-key hashes the row together with its input partition id, so even many
+identical copies of one row spread over as many sub-keys as there are input
+partitions. It is deterministic (never ``rand()``): a task re-run after an
+executor is lost reads the same partition and sends every row where it went
+before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +32,24 @@ DEFAULT_SALT_BUCKETS = 32
 DEFAULT_MIN_HOT_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class JoinPolicy:
+    """How lookup joins choose between broadcast, plain shuffle and hot-key splitting.
+
+    ``max_broadcast_rows=None`` runs no size check and leaves the strategy to
+    Spark's planner, for building a plan only to validate it.
+    """
+
+    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
+    hot_share: float = DEFAULT_HOT_SHARE
+    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+    salt_buckets: int = DEFAULT_SALT_BUCKETS
+
+
+DEFAULT_POLICY = JoinPolicy()
+PLAN_ONLY = JoinPolicy(max_broadcast_rows=None)
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
@@ -86,7 +108,7 @@ def salted_join(
         "_salt",
         F.when(
             F.col(big_key).isin(hot_values),
-            F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt_buckets)),
+            F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cols]), F.lit(salt_buckets)),
         ).otherwise(F.lit(0).cast("long")),
     )
     small_salted = small.withColumn(
@@ -117,37 +139,32 @@ def lookup_join(
     big_keys: Sequence[str],
     small_keys: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    policy: JoinPolicy = DEFAULT_POLICY,
     salt_cols: Sequence[str] | None = None,
     null_safe: bool = False,
     small_rows: int | None = None,
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise equal keys.
 
     NULL never matches unless ``null_safe``, where NULL matches NULL. Column
     names of the two sides must not collide. ``small`` is broadcast when it
-    has at most ``max_broadcast_rows`` rows (counted, not guessed, unless the
-    caller already knows ``small_rows``); otherwise the join shuffles,
-    splitting hot keys of a single-column key. ``max_broadcast_rows=None``
-    runs no check and leaves the strategy to Spark's planner, for building a
-    plan only to validate it.
+    has at most ``policy.max_broadcast_rows`` rows (counted, not guessed,
+    unless the caller already knows ``small_rows``); otherwise the join
+    shuffles, splitting hot keys of a single-column key.
     """
     cond = None
     for bk, sk in zip(big_keys, small_keys):
         term = big[bk].eqNullSafe(small[sk]) if null_safe else big[bk] == small[sk]
         cond = term if cond is None else cond & term
-    if max_broadcast_rows is None:
+    if policy.max_broadcast_rows is None:
         return big.join(small, cond, how)
     rows = small.count() if small_rows is None else small_rows
-    if rows <= max_broadcast_rows:
+    if rows <= policy.max_broadcast_rows:
         return big.join(F.broadcast(small), cond, how)
     if len(big_keys) != 1:
         # Composite keys: rely on adaptive execution's skew-join splitting.
         return big.join(small, cond, how)
-    hot = hot_keys(big, big_keys[0], min_share=hot_share, min_rows=min_hot_rows)
+    hot = hot_keys(big, big_keys[0], min_share=policy.hot_share, min_rows=policy.min_hot_rows)
     return salted_join(
-        big, small, big_keys[0], small_keys[0], hot, how, salt_buckets, salt_cols, null_safe
+        big, small, big_keys[0], small_keys[0], hot, how, policy.salt_buckets, salt_cols, null_safe
     )

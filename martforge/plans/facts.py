@@ -15,6 +15,10 @@ Plan, chosen for scale:
   then the orders on ``order_id``: the one large shuffle on each side.
 * The grain starts with ``order_id``, so the final aggregation reuses that
   partitioning and adds no shuffle.
+* If a sample of the lines' order ids shows one order holding a large share
+  of all lines, that order is split across salt buckets for the order join;
+  the aggregation then shuffles once more, after partial sums have collapsed
+  the order's rows in every task.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import load_stamp
-from martforge.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_keys, lookup_join, salted_join
 
 FACT_GRAIN = (
     "order_id",
@@ -55,17 +59,17 @@ def product_chain(
     products: DataFrame,
     categories: DataFrame,
     departments: DataFrame,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """product_id -> (category_id, department_id), one row per matching combination."""
     cats = categories.select(
         F.col("category_id").alias("_cat_id"), F.col("category_department_id").alias("_cat_dep")
     )
     deps = departments.select(F.col("department_id"))
-    cat_dep = lookup_join(cats, deps, ["_cat_dep"], ["department_id"], max_broadcast_rows=max_broadcast_rows)
+    cat_dep = lookup_join(cats, deps, ["_cat_dep"], ["department_id"], policy=policy)
     prods = products.select(F.col("product_id"), F.col("product_category_id").alias("_prod_cat"))
     joined = lookup_join(
-        prods, cat_dep, ["_prod_cat"], ["_cat_id"], max_broadcast_rows=max_broadcast_rows
+        prods, cat_dep, ["_prod_cat"], ["_cat_id"], policy=policy
     )
     return joined.select("product_id", F.col("_cat_id").alias("category_id"), "department_id")
 
@@ -75,7 +79,7 @@ def buyer_chain(
     customers: DataFrame,
     dim_city: DataFrame,
     dim_status: DataFrame | None = None,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """order_id -> (order_date, customer_id, city_id[, status_id]) per matching combination.
 
@@ -91,7 +95,7 @@ def buyer_chain(
     )
     cust_city = lookup_join(
         cust, city, ["_cust_city", "_cust_state"], ["_city_name", "_city_state"],
-        max_broadcast_rows=max_broadcast_rows,
+        policy=policy,
     ).select("customer_id", "city_id")
     cols = [F.col("order_id"), F.col("order_date"), F.col("order_customer_id").alias("_buyer")]
     if dim_status is not None:
@@ -100,9 +104,9 @@ def buyer_chain(
     if dim_status is not None:
         status = dim_status.select(F.col("status_name").alias("_status_name"), F.col("status_id"))
         ords = lookup_join(
-            ords, status, ["_status"], ["_status_name"], null_safe=True, max_broadcast_rows=max_broadcast_rows
+            ords, status, ["_status"], ["_status_name"], null_safe=True, policy=policy
         )
-    joined = lookup_join(ords, cust_city, ["_buyer"], ["customer_id"], max_broadcast_rows=max_broadcast_rows)
+    joined = lookup_join(ords, cust_city, ["_buyer"], ["customer_id"], policy=policy)
     out = ["order_id", "order_date", "customer_id", "city_id"]
     if dim_status is not None:
         out.append("status_id")
@@ -113,15 +117,15 @@ def fact_lookups(
     tables: dict[str, DataFrame],
     dim_city: DataFrame,
     dim_status: DataFrame | None = None,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> FactLookups:
     """Resolve both parent chains from the source tables and the stored city dimension."""
     return FactLookups(
         buyers=buyer_chain(
-            tables["retail_orders"], tables["customers"], dim_city, dim_status, max_broadcast_rows
+            tables["retail_orders"], tables["customers"], dim_city, dim_status, policy
         ),
         products=product_chain(
-            tables["products"], tables["categories"], tables["departments"], max_broadcast_rows
+            tables["products"], tables["categories"], tables["departments"], policy
         ),
         with_status=dim_status is not None,
     )
@@ -134,7 +138,7 @@ def fact_grain(with_status: bool = False) -> list[str]:
 def joined_lines(
     order_items: DataFrame,
     lookups: FactLookups,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every (line, parent combination) that reaches the fact, with the line's measures."""
     lines = order_items.select(
@@ -145,10 +149,19 @@ def joined_lines(
     )
     with_product = lookup_join(
         lines, lookups.products, ["order_item_product_id"], ["product_id"],
-        max_broadcast_rows=max_broadcast_rows, small_rows=lookups.product_rows,
+        policy=policy, small_rows=lookups.product_rows,
+    )
+    hot_orders = []
+    if policy.max_broadcast_rows is not None:
+        # One column of the raw lines is enough to find orders worth splitting.
+        hot_orders = hot_keys(
+            order_items.select("order_item_order_id"), "order_item_order_id",
+            min_share=policy.hot_share, min_rows=policy.min_hot_rows,
+        )
+    return salted_join(
+        with_product, lookups.buyers, "order_item_order_id", "order_id", hot_orders,
+        salt_buckets=policy.salt_buckets,
     )
-    buyers = lookups.buyers
-    return with_product.join(buyers, with_product["order_item_order_id"] == buyers["order_id"])
 
 
 def aggregate_fact(
@@ -173,10 +186,10 @@ def fact_from_lines(
     order_items: DataFrame,
     lookups: FactLookups,
     load_date: dt.date | str | None = None,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The fact rows produced by ``order_items`` against resolved lookups."""
-    rows = joined_lines(order_items, lookups, max_broadcast_rows)
+    rows = joined_lines(order_items, lookups, policy)
     return aggregate_fact(rows, lookups.with_status, load_date)
 
 
@@ -185,11 +198,11 @@ def fact_sales(
     dim_city: DataFrame,
     load_date: dt.date | str | None = None,
     dim_status: DataFrame | None = None,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The sales fact; with ``dim_status`` it also carries ``status_id`` in its grain.
 
     ``load_date`` defaults to the session's current date.
     """
-    lookups = fact_lookups(tables, dim_city, dim_status, max_broadcast_rows)
-    return fact_from_lines(tables["order_items"], lookups, load_date, max_broadcast_rows)
+    lookups = fact_lookups(tables, dim_city, dim_status, policy)
+    return fact_from_lines(tables["order_items"], lookups, load_date, policy)

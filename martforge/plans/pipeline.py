@@ -18,6 +18,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators.joins import PLAN_ONLY
 from martforge.plans.schemas import require_valid_sources
 from martforge.plans.star import MART_TABLES, StarOptions, build_dimensions, build_fact
 from martforge.sources.jdbc import JdbcSource, read_jdbc
@@ -139,7 +140,7 @@ def build_mart(
 
     # Build every plan first: analysis fails here, before any mart write.
     planned = build_dimensions(tables, options)
-    plan_check = replace(options, max_broadcast_rows=None)
+    plan_check = replace(options, join_policy=PLAN_ONLY)
     planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned["dim_status"], plan_check)
     checked = {name: planned[name].schema for name in wanted}
     if len(checked) != len(wanted):

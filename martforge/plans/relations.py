@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 
 
 def join_items_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,12 +30,12 @@ def join_items_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def join_orders_customers(
-    orders: DataFrame, customers: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
+    orders: DataFrame, customers: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each order row paired with each customer row of its buyer (guest account split when shuffled)."""
     ords = orders.select("order_id", "order_date", "order_customer_id")
     cust = customers.select("customer_id", "customer_city", "customer_state")
-    joined = lookup_join(ords, cust, ["order_customer_id"], ["customer_id"], max_broadcast_rows=max_broadcast_rows)
+    joined = lookup_join(ords, cust, ["order_customer_id"], ["customer_id"], policy=policy)
     return joined.select("order_id", "order_date", "customer_id", "customer_city", "customer_state")
 
 
@@ -48,7 +48,7 @@ def lookup_city_key(customers: DataFrame, dim_city: DataFrame) -> DataFrame:
 
 
 def join_items_products(
-    order_items: DataFrame, products: DataFrame, max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
+    order_items: DataFrame, products: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Each order line paired with each product row of its product (best seller split when shuffled)."""
     lines = order_items.select(
@@ -56,7 +56,7 @@ def join_items_products(
     )
     prods = products.select("product_id", "product_category_id", "product_price")
     joined = lookup_join(
-        lines, prods, ["order_item_product_id"], ["product_id"], max_broadcast_rows=max_broadcast_rows
+        lines, prods, ["order_item_product_id"], ["product_id"], policy=policy
     )
     return joined.select(
         "order_item_id", "product_id", "product_category_id", "product_price",

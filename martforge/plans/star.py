@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martforge.functions import DEFAULT_EMAIL_LABEL
-from martforge.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy
 from martforge.operators.surrogate_keys import DEFAULT_KEYS_PER_TASK
 from martforge.plans import dimensions as dims
 from martforge.plans.facts import fact_sales
@@ -45,7 +45,7 @@ class StarOptions:
     dotted_email: bool = False
     status_in_fact: bool = False
     keys_per_task: int = DEFAULT_KEYS_PER_TASK
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
+    join_policy: JoinPolicy = DEFAULT_POLICY
 
 
 def build_dimensions(tables: Mapping[str, DataFrame], options: StarOptions = StarOptions()) -> dict[str, DataFrame]:
@@ -76,7 +76,7 @@ def build_fact(
         dim_city,
         options.load_date,
         dim_status if options.status_in_fact else None,
-        options.max_broadcast_rows,
+        options.join_policy,
     )
 
 

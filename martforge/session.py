@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The fact aggregates right after its order join, reusing that join's partitioning.
+    # Splitting a hot order there needs one more shuffle, which adaptive execution only
+    # adds when forced; without it one task would take every line of that order.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
@@ -25,8 +29,9 @@ RECOMMENDED_CONF = {
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set runtime SQL options the jobs are tuned for, unless already set."""
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        if not spark.conf.isModifiable(key) or spark.conf.get(key, None) is not None:
+            continue
+        spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

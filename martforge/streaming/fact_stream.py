@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions import load_stamp
-from martforge.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy
 from martforge.plans.facts import FACT_MONEY, FactLookups, fact_grain, joined_lines
 from martforge.sources.parquet import read_table, write_table
 
@@ -33,8 +33,8 @@ LINE_COLUMNS = (
 )
 
 
-def _partials(batch: DataFrame, lookups: FactLookups, max_broadcast_rows: int | None) -> DataFrame:
-    rows = joined_lines(batch, lookups, max_broadcast_rows)
+def _partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
+    rows = joined_lines(batch, lookups, policy)
     return rows.groupBy(*fact_grain(lookups.with_status)).agg(
         F.sum("_amount").alias("sales_amount"), F.sum("_qty").alias("units_sold")
     )
@@ -68,7 +68,7 @@ def start_fact_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS,
+    policy: JoinPolicy = DEFAULT_POLICY,
     lookup_root: str | None = None,
 ) -> StreamingQuery:
     """Start the stream of order-line files under ``lines_dir``; returns the running query.
@@ -80,7 +80,7 @@ def start_fact_stream(
     """
     if lookup_root is not None:
         lookups = store_lookups(lookups, lookup_root)
-    elif lookups.product_rows is None and max_broadcast_rows is not None:
+    elif lookups.product_rows is None and policy.max_broadcast_rows is not None:
         lookups = FactLookups(
             lookups.buyers, lookups.products, lookups.with_status, lookups.products.count()
         )
@@ -91,7 +91,7 @@ def start_fact_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            _partials(batch, lookups, max_broadcast_rows)
+            _partials(batch, lookups, policy)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from martforge.operators.joins import hot_keys, lookup_join, salted_join
+from martforge.operators.joins import JoinPolicy, hot_keys, lookup_join, salted_join
 from martforge.plans import relations as rel
 from martforge.plans.sql import reference_sql
 from martforge.sources.tables import load_tables
@@ -43,7 +43,8 @@ def test_salted_join_equals_plain_join(skewed, how):
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_lookup_join_paths_agree(skewed, limit):
     big, small = skewed
-    got = lookup_join(big, small, ["k"], ["key"], max_broadcast_rows=limit, hot_share=0.2, min_hot_rows=100)
+    policy = JoinPolicy(max_broadcast_rows=limit, hot_share=0.2, min_hot_rows=100)
+    got = lookup_join(big, small, ["k"], ["key"], policy=policy)
     plain = big.join(small, big["k"] == small["key"])
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
 
@@ -51,9 +52,8 @@ def test_lookup_join_paths_agree(skewed, limit):
 def test_null_safe_lookup_matches_null(spark):
     big = spark.createDataFrame([(1, None), (2, "A")], "id long, s string")
     small = spark.createDataFrame([(None, 10), ("A", 20)], "name string, sid long")
-    got = lookup_join(
-        big, small, ["s"], ["name"], null_safe=True, max_broadcast_rows=0, hot_share=0.5, min_hot_rows=1
-    )
+    policy = JoinPolicy(max_broadcast_rows=0, hot_share=0.5, min_hot_rows=1)
+    got = lookup_join(big, small, ["s"], ["name"], null_safe=True, policy=policy)
     assert sorted((r.id, r.sid) for r in got.collect()) == [(1, 10), (2, 20)]
 
 
@@ -62,7 +62,8 @@ def test_shuffled_joins_on_source_tables(spark):
     root = data_dir("odd")
     con = duck_over(root)
     t = load_tables(spark, root, ["order_items", "products", "retail_orders", "customers"])
-    got = rel.join_items_products(t["order_items"], t["products"], max_broadcast_rows=0)
+    policy = JoinPolicy(max_broadcast_rows=0, min_hot_rows=100)
+    got = rel.join_items_products(t["order_items"], t["products"], policy)
     assert_same_rows(got, con, reference_sql("join_items_products"))
-    got = rel.join_orders_customers(t["retail_orders"], t["customers"], max_broadcast_rows=0)
+    got = rel.join_orders_customers(t["retail_orders"], t["customers"], policy)
     assert_same_rows(got, con, reference_sql("join_orders_customers"))
