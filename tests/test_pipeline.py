@@ -86,3 +86,26 @@ def test_partitioned_fact_write(spark, work):
     assert one.count() == fact.where(F.col("department_id") == 2).count()
     # Replaced, not appended, on a second write.
     assert write_partitioned_fact(fact, path).count() == fact.count()
+
+
+def test_unusable_types_are_reported(spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    tables["retail_orders"] = tables["retail_orders"].withColumn("order_date", F.col("order_date").cast("string"))
+    tables["departments"] = tables["departments"].withColumnRenamed("department_name", "Department_Name")
+    bad = {(t, c): (p, ok) for t, c, p, ok in check_columns(tables) if not ok}
+    assert bad == {
+        ("retail_orders", "order_date"): (True, False),
+        ("departments", "department_name"): (False, False),
+    }
+
+
+def test_recommended_settings_do_not_override_the_session(spark):
+    from martforge.session import apply_recommended_conf
+
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.set(key, "false")
+    try:
+        apply_recommended_conf(spark)
+        assert spark.conf.get(key) == "false"
+    finally:
+        spark.conf.unset(key)
