@@ -115,7 +115,9 @@ def number_keys(
         .collect()
     )
     if len(sample) < 2:
-        return keys.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        # Expected size is samples_per_bucket * buckets (at least 128); never fall back to
+        # sorting more than keys_per_task keys in one task.
+        raise RuntimeError(f"sample of {len(sample)} keys is too small to split {n} keys")
     step = len(sample) / buckets
     picks = sorted({min(len(sample) - 1, int(round(step * i))) for i in range(1, buckets)})
     splits = [_split_literal(tuple(sample[i]), fields) for i in picks]
