@@ -106,18 +106,20 @@ def number_keys(
 
     buckets = min(MAX_BUCKETS, math.ceil(n / keys_per_task))
     fraction = min(1.0, samples_per_bucket * buckets / n)
-    # The sample is about samples_per_bucket * buckets rows; sorted by Spark so the
-    # split points follow Spark's own ordering, and shipped as text to keep exact values.
-    sample = (
-        keys.sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*order)
-        .select(*[F.col(c).cast("string").alias(c) for c in key_cols])
-        .collect()
-    )
-    if len(sample) < 2:
-        # Expected size is samples_per_bucket * buckets (at least 128); never fall back to
-        # sorting more than keys_per_task keys in one task.
-        raise RuntimeError(f"sample of {len(sample)} keys is too small to split {n} keys")
+    sample: list = []
+    while len(sample) < 2:
+        # About samples_per_bucket * buckets rows (at least 128 for a large key set), sorted
+        # by Spark so the split points follow Spark's own ordering, and shipped as text to
+        # keep exact values. A sample that came out too small is drawn again, larger.
+        sample = (
+            keys.sample(withReplacement=False, fraction=fraction, seed=seed)
+            .orderBy(*order)
+            .select(*[F.col(c).cast("string").alias(c) for c in key_cols])
+            .collect()
+        )
+        if fraction >= 1.0:
+            break
+        fraction, seed = min(1.0, fraction * 4), seed + 1
     step = len(sample) / buckets
     picks = sorted({min(len(sample) - 1, int(round(step * i))) for i in range(1, buckets)})
     splits = [_split_literal(tuple(sample[i]), fields) for i in picks]
