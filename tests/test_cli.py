@@ -27,4 +27,5 @@ def test_password_only_from_environment(monkeypatch):
         cli._source(cli._parser().parse_args(
             ["stage", "--jdbc-url", "jdbc:derby:memory:x", "--password-env", "MARTFORGE_TEST_PW", "--staging", "/x"]
         ))
-    assert not any(a.dest == "password" for a in cli._parser()._subparsers._group_actions[0].choices["stage"]._actions)
+    with pytest.raises(SystemExit):  # no option takes the password itself
+        cli._parser().parse_args(["stage", "--jdbc-url", "jdbc:x", "--password", "pw", "--staging", "/x"])
