@@ -32,7 +32,9 @@ REPORTS = sorted(
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="martforge", description="Build and query the retail star schema.")
+    p = argparse.ArgumentParser(
+        prog="martforge", description="Build and query the retail star schema.", allow_abbrev=False
+    )
     sub = p.add_subparsers(dest="command", required=True)
 
     def source_args(sp: argparse.ArgumentParser) -> None:
@@ -52,22 +54,22 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--dotted-email", action="store_true", help="end e-mails in .com")
         sp.add_argument("--status-in-fact", action="store_true", help="add status_id to the fact")
 
-    refresh = sub.add_parser("refresh", help="stage the sources, then build and store the mart")
+    refresh = sub.add_parser("refresh", allow_abbrev=False, help="stage the sources, then build and store the mart")
     source_args(refresh)
     star_args(refresh)
     refresh.add_argument("--staging", required=True)
     refresh.add_argument("--mart", required=True)
 
-    stage = sub.add_parser("stage", help="only snapshot the sources into staging")
+    stage = sub.add_parser("stage", allow_abbrev=False, help="only snapshot the sources into staging")
     source_args(stage)
     stage.add_argument("--staging", required=True)
 
-    build = sub.add_parser("build", help="only build the mart from staged tables")
+    build = sub.add_parser("build", allow_abbrev=False, help="only build the mart from staged tables")
     star_args(build)
     build.add_argument("--staging", required=True)
     build.add_argument("--mart", required=True)
 
-    report = sub.add_parser("report", help="run one ready-made query over a folder of source tables")
+    report = sub.add_parser("report", allow_abbrev=False, help="run one ready-made query over a folder of source tables")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--source", required=True)
     report.add_argument("--show", type=int, default=50, help="rows to print")
