@@ -143,6 +143,7 @@ def lookup_join(
     salt_cols: Sequence[str] | None = None,
     null_safe: bool = False,
     small_rows: int | None = None,
+    big_rows: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise equal keys.
 
@@ -150,7 +151,8 @@ def lookup_join(
     names of the two sides must not collide. ``small`` is broadcast when it
     has at most ``policy.max_broadcast_rows`` rows (counted, not guessed,
     unless the caller already knows ``small_rows``); otherwise the join
-    shuffles, splitting hot keys of a single-column key.
+    shuffles, splitting hot keys of a single-column key (``big_rows``, if
+    known, saves counting ``big`` again for that).
     """
     cond = None
     for bk, sk in zip(big_keys, small_keys):
@@ -164,7 +166,9 @@ def lookup_join(
     if len(big_keys) != 1:
         # Composite keys: rely on adaptive execution's skew-join splitting.
         return big.join(small, cond, how)
-    hot = hot_keys(big, big_keys[0], min_share=policy.hot_share, min_rows=policy.min_hot_rows)
+    hot = hot_keys(
+        big, big_keys[0], min_share=policy.hot_share, total_rows=big_rows, min_rows=policy.min_hot_rows
+    )
     return salted_join(
         big, small, big_keys[0], small_keys[0], hot, how, policy.salt_buckets, salt_cols, null_safe
     )

@@ -147,16 +147,17 @@ def joined_lines(
         F.col("order_item_quantity").cast("long").alias("_qty"),
         F.col("order_item_subtotal").cast(MONEY).alias("_amount"),
     )
+    n_lines = order_items.count() if policy.max_broadcast_rows is not None else None
     with_product = lookup_join(
         lines, lookups.products, ["order_item_product_id"], ["product_id"],
-        policy=policy, small_rows=lookups.product_rows,
+        policy=policy, small_rows=lookups.product_rows, big_rows=n_lines,
     )
     hot_orders = []
-    if policy.max_broadcast_rows is not None:
+    if n_lines is not None:
         # One column of the raw lines is enough to find orders worth splitting.
         hot_orders = hot_keys(
             order_items.select("order_item_order_id"), "order_item_order_id",
-            min_share=policy.hot_share, min_rows=policy.min_hot_rows,
+            min_share=policy.hot_share, total_rows=n_lines, min_rows=policy.min_hot_rows,
         )
     return salted_join(
         with_product, lookups.buyers, "order_item_order_id", "order_id", hot_orders,
