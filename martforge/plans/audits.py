@@ -81,14 +81,18 @@ def line_drop_reasons(tables: Mapping[str, DataFrame]) -> DataFrame:
     joined = with_products.join(
         orders, with_products["order_item_order_id"] == orders["_oid"], "left"
     )
-    reason = (
-        F.when(F.col("_order_ok").isNull(), F.lit("order_missing"))
-        .when(~F.col("_customer_ok"), F.lit("customer_missing"))
-        .when(~F.col("_city_ok"), F.lit("city_missing"))
-        .when(F.col("_product_ok").isNull(), F.lit("product_missing"))
-        .when(~F.col("_category_ok"), F.lit("category_missing"))
-        .when(~F.col("_department_ok"), F.lit("department_missing"))
-    )
+    # The failing test for each reason, in the order of DROP_REASONS.
+    failing = (
+        F.col("_order_ok").isNull(),
+        ~F.col("_customer_ok"),
+        ~F.col("_city_ok"),
+        F.col("_product_ok").isNull(),
+        ~F.col("_category_ok"),
+        ~F.col("_department_ok"),
+    )
+    reason = F.when(failing[0], F.lit(DROP_REASONS[0]))
+    for name, test in zip(DROP_REASONS[1:], failing[1:]):
+        reason = reason.when(test, F.lit(name))
     return joined.select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal",
         reason.alias("reason"),
