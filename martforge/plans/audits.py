@@ -222,3 +222,44 @@ def fact_integrity_check(fact: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     )
     stack = ", ".join(f"'{name}', _n, _m_{name}" for name, *_ in links)
     return agg.select(F.expr(f"stack({len(links)}, {stack}) AS (link, fact_rows, missing)"))
+
+
+def _spelling_variants(values: DataFrame, value_col: str, group_cols: list[str], count_name: str) -> DataFrame:
+    """Values that collide once upper-cased and trimmed, within the same ``group_cols``."""
+    per_value = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).cast("long").alias(count_name))
+    norm = F.upper(F.trim(F.col(value_col)))
+    keyed = per_value.withColumn("_norm", norm)
+    clashing = keyed.groupBy(*group_cols, "_norm").agg(F.count(F.lit(1)).alias("_variants")).where(
+        F.col("_variants") > 1
+    )
+    return keyed.join(clashing, [*group_cols, "_norm"], "left_semi")
+
+
+def status_variants_audit(orders: DataFrame) -> DataFrame:
+    """Order statuses spelled several ways (case, surrounding blanks), with orders per spelling.
+
+    Each spelling becomes its own status key in the star, so these values
+    split one status across several keys.
+    """
+    statuses = orders.select("order_status").where(F.col("order_status").isNotNull())
+    found = _spelling_variants(statuses, "order_status", [], "order_count")
+    return found.select(
+        F.col("_norm").alias("normalized_status"), F.col("order_status").alias("status_name"), "order_count"
+    )
+
+
+def city_variants_audit(customers: DataFrame) -> DataFrame:
+    """City names spelled several ways within one state (case, surrounding blanks), with customers per spelling.
+
+    Each spelling gets its own city key, which splits one city's sales.
+    """
+    cities = customers.select("customer_city", "customer_state").where(
+        F.col("customer_city").isNotNull() & F.col("customer_state").isNotNull()
+    )
+    found = _spelling_variants(cities, "customer_city", ["customer_state"], "customer_count")
+    return found.select(
+        F.col("_norm").alias("normalized_city"),
+        F.col("customer_state").alias("city_state"),
+        F.col("customer_city").alias("city_name"),
+        "customer_count",
+    )

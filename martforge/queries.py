@@ -225,6 +225,14 @@ def repeated_keys_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.repeated_keys_audit(_tables(spark, root))
 
 
+def status_variants_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.status_variants_audit(_tables(spark, root, ["retail_orders"])["retail_orders"])
+
+
+def city_variants_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.city_variants_audit(_tables(spark, root, ["customers"])["customers"])
+
+
 def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, ["retail_orders", "order_items"])
     return audits.orders_without_lines(t["retail_orders"], t["order_items"])
