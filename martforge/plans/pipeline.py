@@ -139,9 +139,13 @@ def build_mart(
     wanted = [t for t in MART_TABLES if only is None or t in set(only)]
 
     # Build every plan first: analysis fails here, before any mart write.
-    planned = build_dimensions(tables, options)
-    plan_check = replace(options, join_policy=PLAN_ONLY)
-    planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned["dim_status"], plan_check)
+    needed = set(wanted)
+    if "fact_sales" in needed:
+        needed |= {"dim_city", "dim_status"} if options.status_in_fact else {"dim_city"}
+    planned = build_dimensions(tables, options, needed)
+    if "fact_sales" in needed:
+        plan_check = replace(options, join_policy=PLAN_ONLY)
+        planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned.get("dim_status"), plan_check)
     checked = {name: planned[name].schema for name in wanted}
     if len(checked) != len(wanted):
         raise RuntimeError("mart plans could not all be built")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,20 +48,26 @@ class StarOptions:
     join_policy: JoinPolicy = DEFAULT_POLICY
 
 
-def build_dimensions(tables: Mapping[str, DataFrame], options: StarOptions = StarOptions()) -> dict[str, DataFrame]:
-    """The seven dimensions from the source tables."""
+def build_dimensions(
+    tables: Mapping[str, DataFrame],
+    options: StarOptions = StarOptions(),
+    names: Iterable[str] | None = None,
+) -> dict[str, DataFrame]:
+    """The seven dimensions from the source tables (or only those in ``names``)."""
     orders, customers = tables["retail_orders"], tables["customers"]
-    return {
-        "dim_status": dims.dim_status(orders, options.keys_per_task),
-        "dim_city": dims.dim_city(customers, options.keys_per_task),
-        "dim_customer": dims.dim_customer(
+    builders = {
+        "dim_status": lambda: dims.dim_status(orders, options.keys_per_task),
+        "dim_city": lambda: dims.dim_city(customers, options.keys_per_task),
+        "dim_customer": lambda: dims.dim_customer(
             customers, options.email_label, options.dotted_email, options.filler_seed
         ),
-        "dim_department": dims.dim_department(tables["departments"]),
-        "dim_product": dims.dim_product(tables["products"]),
-        "dim_category": dims.dim_category(tables["categories"]),
-        "dim_time": dims.dim_time(orders, options.weekday),
+        "dim_department": lambda: dims.dim_department(tables["departments"]),
+        "dim_product": lambda: dims.dim_product(tables["products"]),
+        "dim_category": lambda: dims.dim_category(tables["categories"]),
+        "dim_time": lambda: dims.dim_time(orders, options.weekday),
     }
+    wanted = set(builders) if names is None else set(names)
+    return {name: build() for name, build in builders.items() if name in wanted}
 
 
 def build_fact(
