@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import lookup_join
+from martforge.session import ensure_checkpoint_dir
 
 # Reasons a line never reaches the fact, in the order they are tested.
 DROP_REASONS = (
@@ -152,13 +153,19 @@ def repeated_keys_audit(
     """Key values stored in more than one row, per table, with copies and distinct rows.
 
     Keys are first counted on the key column alone (partial aggregation, one
-    small shuffle); only rows of repeated keys go on to the whole-row
-    comparison, where nulls compare equal to nulls.
+    small shuffle) and the repeated ones stored in the checkpoint folder; only
+    rows of repeated keys go on to the whole-row comparison, where nulls
+    compare equal to nulls.
     """
     parts = []
     for table, key in keys:
         df = tables[table]
-        repeated = df.groupBy(F.col(key).alias("_k")).count().where(F.col("count") > 1).select("_k")
+        ensure_checkpoint_dir(df.sparkSession)
+        # Derived once and stored: the size check and the join then read the stored keys
+        # instead of aggregating the whole table twice.
+        repeated = (
+            df.groupBy(F.col(key).alias("_k")).count().where(F.col("count") > 1).select("_k").checkpoint()
+        )
         rows = lookup_join(df, repeated, [key], ["_k"], how="left_semi")
         per_row = rows.groupBy(*df.columns).count()
         parts.append(
