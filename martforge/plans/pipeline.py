@@ -25,6 +25,9 @@ from martforge.sources.jdbc import JdbcSource, read_jdbc
 from martforge.sources.parquet import check_disjoint_roots, read_table, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
 
+# How many independent table writes run at once.
+DEFAULT_PARALLEL_WRITES = 4
+
 # Natural split columns for reading each source table over JDBC in key ranges.
 JDBC_SPLIT_COLUMNS = {
     "departments": "department_id",
@@ -49,14 +52,11 @@ def read_source(
     return spark.read.parquet(table_path(source, name))
 
 
-DEFAULT_PARALLEL_WRITES = 4
-
-
 def _run_all(tasks: Mapping[str, Callable[[], None]], parallelism: int) -> None:
     """Run independent write tasks as concurrent Spark jobs; re-raise the first failure.
 
-    Small tables no longer queue behind each other, and on a cluster their
-    jobs share the executors. Every task is waited for before a failure is
+    Small tables do not queue behind each other, and on a cluster their jobs
+    share the executors. Every task is waited for before a failure is
     raised, so no write is still running when the caller sees the error.
     """
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
