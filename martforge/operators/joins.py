@@ -18,10 +18,10 @@ before.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
@@ -96,12 +96,18 @@ def salted_join(
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     salt_cols: Sequence[str] | None = None,
     null_safe: bool = False,
+    also: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
-    """Shuffle join on ``big_key == small_key`` with the ``hot`` keys split ``salt_buckets`` ways."""
+    """Shuffle join on ``big_key == small_key`` with the ``hot`` keys split ``salt_buckets`` ways.
+
+    ``also`` adds conditions built from the two (salted) sides, such as the
+    column equalities behind a hashed composite key.
+    """
     if not hot:
-        if null_safe:
-            return big.join(small, big[big_key].eqNullSafe(small[small_key]), how)
-        return big.join(small, big[big_key] == small[small_key], how)
+        cond = big[big_key].eqNullSafe(small[small_key]) if null_safe else big[big_key] == small[small_key]
+        if also is not None:
+            cond = cond & also(big, small)
+        return big.join(small, cond, how)
     hot_values = list(hot)
     cols = list(salt_cols) if salt_cols else big.columns
     big_salted = big.withColumn(
@@ -126,6 +132,8 @@ def salted_join(
         else big_salted[big_key] == small_salted[small_key]
     )
     cond = key_match & (big_salted["_salt"] == small_salted["_salt"])
+    if also is not None:
+        cond = cond & also(big_salted, small_salted)
     joined = big_salted.join(small_salted, cond, how)
     keep = [big_salted[c] for c in big.columns]
     if how not in ("left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"):
@@ -164,11 +172,50 @@ def lookup_join(
     if rows <= policy.max_broadcast_rows:
         return big.join(F.broadcast(small), cond, how)
     if len(big_keys) != 1:
-        # Composite keys: rely on adaptive execution's skew-join splitting.
-        return big.join(small, cond, how)
+        return _composite_salted_join(big, small, big_keys, small_keys, how, policy, cond, null_safe, big_rows)
     hot = hot_keys(
         big, big_keys[0], min_share=policy.hot_share, total_rows=big_rows, min_rows=policy.min_hot_rows
     )
     return salted_join(
         big, small, big_keys[0], small_keys[0], hot, how, policy.salt_buckets, salt_cols, null_safe
     )
+
+
+def _composite_salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: Sequence[str],
+    small_keys: Sequence[str],
+    how: str,
+    policy: JoinPolicy,
+    cond: Column,
+    null_safe: bool,
+    big_rows: int | None,
+) -> DataFrame:
+    """Shuffled join on several key columns, hot key combinations split.
+
+    Both sides get one hash of their key columns; hot hashes are found and
+    salted like a single key, and the column equalities stay in the join
+    condition, so a hash shared by two different keys never pairs them.
+    Needs pairwise equal key types (so equal keys hash alike); otherwise it
+    leaves skew to adaptive execution.
+    """
+    if any(big.schema[b].dataType != small.schema[s].dataType for b, s in zip(big_keys, small_keys)):
+        return big.join(small, cond, how)
+    big_h = big.withColumn("_key_hash", F.xxhash64(*[F.col(k) for k in big_keys]))
+    small_h = small.withColumn("_key_hash", F.xxhash64(*[F.col(k) for k in small_keys]))
+    hot = hot_keys(
+        big_h, "_key_hash", min_share=policy.hot_share, total_rows=big_rows, min_rows=policy.min_hot_rows
+    )
+
+    def keys_equal(b: DataFrame, s: DataFrame) -> Column:
+        terms = [b[bk].eqNullSafe(s[sk]) if null_safe else b[bk] == s[sk] for bk, sk in zip(big_keys, small_keys)]
+        out = terms[0]
+        for t in terms[1:]:
+            out = out & t
+        return out
+
+    joined = salted_join(
+        big_h, small_h, "_key_hash", "_key_hash", hot, how, policy.salt_buckets, big.columns, null_safe, keys_equal
+    )
+    return joined.drop("_key_hash")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 
 import pytest
@@ -67,3 +69,22 @@ def test_shuffled_joins_on_source_tables(spark):
     assert_same_rows(got, con, reference_sql("join_items_products"))
     got = rel.join_orders_customers(t["retail_orders"], t["customers"], policy)
     assert_same_rows(got, con, reference_sql("join_orders_customers"))
+
+
+def test_composite_hot_keys_are_split(spark):
+    # Made-up rows: one (city, state) pair holds half of the customers; nulls never match.
+    rows = [(i, "Big City" if i % 2 else f"Town {i % 17}", "ST" if i % 5 else None) for i in range(4000)]
+    big = spark.createDataFrame(rows, "customer_id long, city string, state string")
+    cities = spark.createDataFrame(
+        [("Big City", "ST", 1), ("Town 3", "ST", 2), ("Town 4", "XX", 3), (None, "ST", 4)],
+        "city_name string, city_state string, city_id long",
+    )
+    policy = JoinPolicy(max_broadcast_rows=0, hot_share=0.1, min_hot_rows=100, salt_buckets=6)
+    got = lookup_join(big, cities, ["city", "state"], ["city_name", "city_state"], policy=policy)
+    plain = big.join(cities, (big["city"] == cities["city_name"]) & (big["state"] == cities["city_state"]))
+    assert got.columns == plain.columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert "_salt" in out.getvalue()
