@@ -3,6 +3,7 @@
     python -m martforge refresh --source <folder> --staging <folder> --mart <folder> [--load-date D]
     python -m martforge refresh --jdbc-url URL --jdbc-user U --password-env VAR --staging ... --mart ...
     python -m martforge report <name> --source <folder> [--show N]
+    python -m martforge mart-report <name> --mart <folder> [--show N]
 
 The database password is read from the environment variable named by
 ``--password-env``; it is never taken from the command line, where it would
@@ -19,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from martforge import queries
-from martforge.plans.pipeline import build_mart, full_refresh, stage_tables
+from martforge.plans import reports
+from martforge.plans.pipeline import build_mart, full_refresh, read_mart, stage_tables
 from martforge.plans.star import StarOptions
 from martforge.session import apply_recommended_conf
 from martforge.sources.jdbc import JdbcSource
@@ -69,6 +71,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--staging", required=True)
     build.add_argument("--mart", required=True)
 
+    on_mart = sub.add_parser("mart-report", allow_abbrev=False, help="run one report over a stored mart")
+    on_mart.add_argument("name", choices=reports.report_names())
+    on_mart.add_argument("--mart", required=True)
+    on_mart.add_argument("--show", type=int, default=50, help="rows to print")
+
     report = sub.add_parser("report", allow_abbrev=False, help="run one ready-made query over a folder of source tables")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--source", required=True)
@@ -113,6 +120,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.show(truncate=False)
     elif args.command == "build":
         build_mart(spark, args.staging, args.mart, _options(args)).show(truncate=False)
+    elif args.command == "mart-report":
+        reports.run_on_mart(args.name, read_mart(spark, args.mart)).show(args.show, truncate=False)
     else:
         getattr(queries, args.name)(spark, args.source).show(args.show, truncate=False)
     return 0

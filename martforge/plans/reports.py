@@ -10,6 +10,8 @@ calendar reports.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -270,3 +272,44 @@ FROM {order_items} i
 JOIN {retail_orders} o ON o.order_id = i.order_item_order_id
 GROUP BY o.order_status
 """
+
+
+# Mart table that feeds each report parameter, when a report runs on a stored mart.
+MART_INPUTS = {
+    "fact": "fact_sales",
+    "fact_with_status": "fact_sales",
+    "dim_city": "dim_city",
+    "dim_status": "dim_status",
+    "dim_time": "dim_time",
+    "dim_department": "dim_department",
+    "departments": "dim_department",
+    "categories": "dim_category",
+}
+
+
+def report_names() -> list[str]:
+    """Reports that can run on a stored mart."""
+    names = []
+    for name, fn in globals().items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != __name__:
+            continue
+        params = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+        if params and all(p.name in MART_INPUTS for p in params):
+            names.append(name)
+    return sorted(names)
+
+
+def run_on_mart(name: str, mart: dict[str, DataFrame]) -> DataFrame:
+    """Run report ``name`` with its inputs taken from stored mart tables.
+
+    ``sales_by_status`` needs a fact stored with its status key.
+    """
+    if name not in report_names():
+        raise KeyError(f"no report {name!r} over the mart")
+    fn = globals()[name]
+    args = {
+        p.name: mart[MART_INPUTS[p.name]]
+        for p in inspect.signature(fn).parameters.values()
+        if p.default is inspect.Parameter.empty
+    }
+    return fn(**args)
