@@ -38,3 +38,28 @@ def test_stream_restart_matches_batch_fact(spark):
     got = read_stream_fact(spark, f"{work}/partials", "2025-01-01")
     assert got.columns == expected.columns
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_running_stream_updates_as_files_arrive(spark):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    city = dims.dim_city(tables["customers"])
+    expected = fact_sales(tables, city, "2025-01-01")
+    work = tempfile.mkdtemp(prefix="martforge-stream-live-")
+    incoming = f"{work}/incoming"
+    lines = tables["order_items"]
+    wave = F.pmod(F.xxhash64("order_item_id"), F.lit(2))
+    lines.where(wave == 0).write.mode("append").parquet(incoming)
+    query = start_fact_stream(
+        spark, incoming, lines.schema, fact_lookups(tables, city), f"{work}/partials", f"{work}/progress",
+        available_now=False, lookup_root=f"{work}/lookups",
+    )
+    try:
+        query.processAllAvailable()
+        first = read_stream_fact(spark, f"{work}/partials", "2025-01-01").count()
+        lines.where(wave == 1).write.mode("append").parquet(incoming)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = read_stream_fact(spark, f"{work}/partials", "2025-01-01")
+    assert 0 < first < got.count()
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
