@@ -13,7 +13,7 @@ from martforge.plans.schemas import check_columns
 from martforge.plans.star import MART_TABLES, StarOptions, build_star
 from martforge.sources.parquet import check_disjoint_roots, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
-from tests.conftest import data_dir
+from tests.conftest import as_multiset, data_dir
 
 OPTIONS = StarOptions(load_date="2025-01-01")
 
@@ -48,8 +48,12 @@ def test_staging_copies_all_rows_and_columns(spark, work):
 def test_refresh_twice_gives_the_same_mart(spark, work):
     root = data_dir("sf0.001")
     first = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
+    stored = {name: spark.read.parquet(table_path(f"{work}/m", name)).collect() for name in MART_TABLES}
     second = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
     assert first == second and set(first) == set(MART_TABLES)
+    for name in MART_TABLES:
+        again = spark.read.parquet(table_path(f"{work}/m", name)).collect()
+        assert as_multiset(again) == as_multiset(stored[name]), name
 
 
 def test_missing_column_fails_before_any_mart_write(spark, work):
