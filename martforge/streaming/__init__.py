@@ -1,5 +1,11 @@
 """Structured Streaming form of the sales fact."""
 
-from martforge.streaming.fact_stream import LINE_COLUMNS, read_stream_fact, start_fact_stream, store_lookups
+from martforge.streaming.fact_stream import (
+    LINE_COLUMNS,
+    maintain_fact,
+    read_stream_fact,
+    start_fact_stream,
+    store_lookups,
+)
 
-__all__ = ["LINE_COLUMNS", "read_stream_fact", "start_fact_stream", "store_lookups"]
+__all__ = ["LINE_COLUMNS", "maintain_fact", "read_stream_fact", "start_fact_stream", "store_lookups"]

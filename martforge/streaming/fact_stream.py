@@ -59,24 +59,23 @@ def store_lookups(lookups: FactLookups, root: str) -> FactLookups:
     )
 
 
-def start_fact_stream(
-    spark: SparkSession,
-    lines_dir: str,
-    lines_schema: T.StructType,
+def maintain_fact(
+    lines: DataFrame,
     lookups: FactLookups,
     partials_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     policy: JoinPolicy = DEFAULT_POLICY,
     lookup_root: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream of order-line files under ``lines_dir``; returns the running query.
-
-    With ``available_now`` the query processes what is there (in batches of
-    ``max_files_per_trigger`` files) and stops; otherwise it keeps running.
-    With ``lookup_root`` the parent chains are stored there once (see
-    ``store_lookups``); the product chain is counted once here, not per batch.
+    """Keep the fact's partial sums current from ``lines``, any streaming DataFrame of order lines.
+
+    ``lines`` needs the four line columns of ``LINE_COLUMNS`` (a Kafka or
+    table stream parsed into them works as well as files). With
+    ``available_now`` the query processes what is there and stops; otherwise
+    it keeps running. With ``lookup_root`` the parent chains are stored there
+    once (see ``store_lookups``); the product chain is counted once here, not
+    per batch.
     """
     if lookup_root is not None:
         lookups = store_lookups(lookups, lookup_root)
@@ -84,10 +83,6 @@ def start_fact_stream(
         lookups = FactLookups(
             lookups.buyers, lookups.products, lookups.with_status, lookups.products.count()
         )
-    reader = spark.readStream.schema(lines_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(lines_dir).select(*LINE_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -99,11 +94,36 @@ def start_fact_stream(
             .parquet(partials_root)
         )
 
-    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = lines.select(*LINE_COLUMNS).writeStream.foreachBatch(write_batch)
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def start_fact_stream(
+    spark: SparkSession,
+    lines_dir: str,
+    lines_schema: T.StructType,
+    lookups: FactLookups,
+    partials_root: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    lookup_root: str | None = None,
+) -> StreamingQuery:
+    """``maintain_fact`` over Parquet files of order lines arriving in ``lines_dir``.
+
+    ``max_files_per_trigger`` bounds how many new files one micro-batch takes.
+    """
+    reader = spark.readStream.schema(lines_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return maintain_fact(
+        reader.parquet(lines_dir), lookups, partials_root, checkpoint_dir, available_now, policy, lookup_root
+    )
+
+
 def read_stream_fact(
     spark: SparkSession,
     partials_root: str,
