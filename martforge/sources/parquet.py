@@ -15,11 +15,13 @@ def write_table(
 ) -> None:
     """Replace the content of ``path`` with ``df``; never appends.
 
-    The old files go when the new ones are committed, so a reader of the
-    finished folder sees either content, never both. (Plain Parquet has no
-    multi-table transaction: a stop between two tables' writes leaves a mix,
-    which a rerun repairs.) With ``partition_by`` the folder gets one
-    sub-folder per value, and readers filtering on it skip the others.
+    Spark removes the old files before the job writes, and the new files
+    appear together when the job commits, so a reader never sees old and new
+    rows together; a failed write leaves the folder empty until a rerun.
+    (Plain Parquet has no multi-table transaction either: a stop between two
+    tables' writes leaves a mix, which a rerun repairs.) With
+    ``partition_by`` the folder gets one sub-folder per value, and readers
+    filtering on it skip the others.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
