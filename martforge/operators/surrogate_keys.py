@@ -17,6 +17,9 @@ many tasks once the key set outgrows one:
    evaluation and could place a key differently in two passes.
 4. Count keys per bucket (at most B rows), turn the counts into running
    offsets, and broadcast that table (its size is bounded by B).
+
+B is capped at 1,024 so the comparison tree stays small enough for code
+generation; beyond that, buckets simply hold more keys.
 5. Number keys inside each bucket with a window partitioned by bucket, and
    add the bucket's offset.
 
@@ -36,7 +39,7 @@ from martforge.session import ensure_checkpoint_dir
 
 DEFAULT_KEYS_PER_TASK = 1_000_000
 DEFAULT_SAMPLES_PER_BUCKET = 64
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 1024
 
 # Types whose values survive a round trip through their string form exactly,
 # which is how split points are frozen into the plan.
@@ -60,12 +63,48 @@ def _sort_key(cols: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def _typed_literal(value: str | None, field: T.StructField) -> Column:
+    lit = F.lit(value).cast(T.StringType()) if value is None else F.lit(value)
+    return lit.cast(field.dataType)
+
+
 def _split_literal(values: Sequence[str | None], fields: Sequence[T.StructField]) -> Column:
-    parts = []
-    for value, field in zip(values, fields):
-        lit = F.lit(value).cast(T.StringType()) if value is None else F.lit(value)
-        parts.append(lit.cast(field.dataType).alias(field.name))
-    return F.struct(*parts)
+    if len(fields) == 1:
+        return _typed_literal(values[0], fields[0])
+    return F.struct(*[_typed_literal(v, f).alias(f.name) for v, f in zip(values, fields)])
+
+
+def _bucket_column(key_cols: Sequence[str], splits: Sequence[Column]) -> Column:
+    """The bucket of each key: a balanced tree of comparisons against the split points.
+
+    A single key column is compared as it is, unrolled into generated code
+    (its null, the smallest key, goes to bucket 0 up front). Several key
+    columns are compared as one struct, by a binary search over a single
+    constant array of split points, which keeps the generated code small
+    however many buckets there are.
+    """
+    if len(key_cols) == 1:
+        key = F.col(key_cols[0])
+        return F.when(key.isNull(), F.lit(0)).otherwise(_bucket_of(key, splits, 0, len(splits)))
+    return _bucket_by_search(_sort_key(key_cols), splits)
+
+
+def _bucket_by_search(key: Column, splits: Sequence[Column]) -> Column:
+    """Binary search of ``key`` among sorted ``splits``: the bucket index in [0, len(splits)]."""
+    bounds = F.array(*splits)
+    steps = max(1, math.ceil(math.log2(len(splits) + 1)))
+
+    def narrow(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        left = F.struct(lo.alias("lo"), mid.alias("hi"))
+        right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
+        # element_at counts from 1.
+        step = F.when(key <= F.element_at(bounds, mid + 1), left).otherwise(right)
+        return F.when(lo >= hi, acc).otherwise(step)
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(splits)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, narrow)["lo"]
 
 
 def _bucket_of(key: Column, splits: Sequence[Column], lo: int, hi: int) -> Column:
@@ -124,7 +163,7 @@ def number_keys(
     picks = sorted({min(len(sample) - 1, int(round(step * i))) for i in range(1, buckets)})
     splits = [_split_literal(tuple(sample[i]), fields) for i in picks]
 
-    bucketed = keys.withColumn("_bucket", _bucket_of(_sort_key(key_cols), splits, 0, len(splits)))
+    bucketed = keys.withColumn("_bucket", _bucket_column(key_cols, splits))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -70,3 +70,12 @@ def test_timestamp_split_points_keep_microseconds(spark):
     got = dense_keys(df, ["t"], "id", keys_per_task=5, samples_per_bucket=3).orderBy("id").collect()
     assert [r.t for r in got] == [None] + stamps[:-1]
     assert [r.id for r in got] == list(range(1, 52))
+
+
+def test_many_buckets_for_composite_keys(spark):
+    # Status and timestamp pairs: thousands of composite keys over hundreds of buckets.
+    orders = load_tables(spark, data_dir("odd"), ["retail_orders"])["retail_orders"]
+    pairs = orders.select("order_status", "order_date")
+    single = dense_keys(pairs, ["order_status", "order_date"], "k")
+    spread = dense_keys(pairs, ["order_status", "order_date"], "k", keys_per_task=20)
+    assert single.exceptAll(spread).count() == 0 and spread.exceptAll(single).count() == 0
