@@ -2,10 +2,18 @@
 
 from martforge.streaming.fact_stream import (
     LINE_COLUMNS,
+    compact_fact,
     maintain_fact,
     read_stream_fact,
     start_fact_stream,
     store_lookups,
 )
 
-__all__ = ["LINE_COLUMNS", "maintain_fact", "read_stream_fact", "start_fact_stream", "store_lookups"]
+__all__ = [
+    "LINE_COLUMNS",
+    "compact_fact",
+    "maintain_fact",
+    "read_stream_fact",
+    "start_fact_stream",
+    "store_lookups",
+]

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions import load_stamp
@@ -124,17 +125,73 @@ def start_fact_stream(
     )
 
 
+def _latest_rollup(spark: SparkSession, compacted_root: str | None) -> int | None:
+    """Last batch id folded into the newest complete roll-up, or None."""
+    if compacted_root is None:
+        return None
+    try:
+        row = spark.read.parquet(compacted_root).agg(F.max("through")).first()
+    except AnalysisException:
+        return None
+    return None if row is None else row[0]
+
+
+def compact_fact(
+    spark: SparkSession,
+    partials_root: str,
+    compacted_root: str,
+    through: int,
+    with_status: bool = False,
+) -> int:
+    """Fold the partials of batches up to ``through`` into ``<compacted_root>/through=<n>``.
+
+    ``through`` must be a batch the stream has finished (for example
+    ``query.lastProgress["batchId"]``). Each roll-up is a new folder built from
+    the previous roll-up plus the newer partials; none is ever rewritten, so a
+    reader always finds a complete one, and a failed roll-up leaves no files
+    behind. Returns the batch id the newest roll-up reaches.
+    """
+    grain = fact_grain(with_status)
+    done = _latest_rollup(spark, compacted_root)
+    if done is not None and done >= through:
+        return done
+    partials = spark.read.parquet(partials_root).where(F.col("batch_id") <= through)
+    if done is not None:
+        partials = partials.where(F.col("batch_id") > done)
+    parts = partials.select(*grain, "sales_amount", "units_sold")
+    if done is not None:
+        base = spark.read.parquet(compacted_root).where(F.col("through") == done)
+        parts = parts.unionByName(base.select(*grain, "sales_amount", "units_sold"))
+    rolled = parts.groupBy(*grain).agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("units_sold").alias("units_sold")
+    )
+    write_table(rolled, f"{compacted_root}/through={through}")
+    return through
+
+
 def read_stream_fact(
     spark: SparkSession,
     partials_root: str,
     load_date: dt.date | str | None = None,
     with_status: bool = False,
+    compacted_root: str | None = None,
 ) -> DataFrame:
-    """The fact as of the batches written so far: partial sums added up per grain."""
+    """The fact as of the batches written so far: partial sums added up per grain.
+
+    With ``compacted_root``, the newest roll-up is read with only the
+    partials of later batches (their folders are skipped by partition
+    pruning), so reading does not grow with the age of the stream.
+    """
     grain = fact_grain(with_status)
+    parts = spark.read.parquet(partials_root)
+    done = _latest_rollup(spark, compacted_root)
+    if done is not None:
+        rollup = spark.read.parquet(compacted_root).where(F.col("through") == done)
+        parts = parts.where(F.col("batch_id") > done).select(*grain, "sales_amount", "units_sold").unionByName(
+            rollup.select(*grain, "sales_amount", "units_sold")
+        )
     return (
-        spark.read.parquet(partials_root)
-        .groupBy(*grain)
+        parts.groupBy(*grain)
         .agg(
             F.sum("sales_amount").cast(FACT_MONEY).alias("sales_amount"),
             F.sum("units_sold").cast("long").alias("units_sold"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martforge.plans import dimensions as dims
 from martforge.plans.facts import fact_lookups, fact_sales
 from martforge.sources.tables import load_tables
-from martforge.streaming import read_stream_fact, start_fact_stream
+from martforge.streaming import compact_fact, read_stream_fact, start_fact_stream
 from tests.conftest import as_multiset, data_dir
 
 
@@ -63,3 +63,32 @@ def test_running_stream_updates_as_files_arrive(spark):
     got = read_stream_fact(spark, f"{work}/partials", "2025-01-01")
     assert 0 < first < got.count()
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_rolled_up_partials_read_the_same(spark):
+    tables = load_tables(spark, data_dir("odd"))
+    city = dims.dim_city(tables["customers"])
+    expected = fact_sales(tables, city, "2025-01-01")
+    work = tempfile.mkdtemp(prefix="martforge-stream-rollup-")
+    incoming, partials, rolled = f"{work}/incoming", f"{work}/partials", f"{work}/rolled"
+    lines = tables["order_items"]
+    wave = F.pmod(F.xxhash64("order_item_id"), F.lit(3))
+    lookups = fact_lookups(tables, city)
+    seen = 0
+    for k in range(3):
+        lines.where(wave == k).repartition(2).write.mode("append").parquet(incoming)
+        query = start_fact_stream(spark, incoming, lines.schema, lookups, partials, f"{work}/progress",
+                                  max_files_per_trigger=1)
+        query.awaitTermination()
+        last = query.lastProgress["batchId"] if query.lastProgress else seen
+        seen = max(seen, last)
+        if k < 2:  # roll up after the first and second wave, not after the third
+            assert compact_fact(spark, partials, rolled, seen) == seen
+            assert compact_fact(spark, partials, rolled, seen) == seen  # a repeat changes nothing
+    rollups = sorted(r[0] for r in spark.read.parquet(rolled).select("through").distinct().collect())
+    newest_batch = spark.read.parquet(partials).agg(F.max("batch_id")).first()[0]
+    assert len(rollups) == 2 and rollups[-1] < newest_batch
+    got = read_stream_fact(spark, partials, "2025-01-01", compacted_root=rolled)
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    plain = read_stream_fact(spark, partials, "2025-01-01")
+    assert as_multiset(plain.collect()) == as_multiset(expected.collect())
