@@ -7,7 +7,8 @@ product) would put all of that key's rows into one task, so hot keys found in
 a sample of the large side are split: their large-side rows are spread over
 ``salt_buckets`` sub-keys by a deterministic hash of the row, and their lookup
 rows are repeated once per sub-key. Other keys keep a single sub-key, so the
-lookup side grows only by the hot keys' rows.
+lookup side grows only by the hot keys' rows. Keys of several columns are
+hashed into one column for this; the column equalities stay in the join.
 
 The sub-key hashes the row together with its input partition id, so even many
 identical copies of one row spread over as many sub-keys as there are input
