@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from martforge import queries
 from martforge.plans import reports
-from martforge.plans.pipeline import build_mart, full_refresh, read_mart, stage_tables
+from martforge.plans.refresh import build_mart, full_refresh, read_mart, stage_tables
 from martforge.plans.star import StarOptions
 from martforge.session import apply_recommended_conf
 from martforge.sources.jdbc import JdbcSource

@@ -1,2 +1,2 @@
 """The retail model: source schemas, dimensions, the sales fact, the star, the nightly
-pipeline, reports, audits and the star's single joins."""
+refresh job, reports, audits and the star's single joins."""

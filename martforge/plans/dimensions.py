@@ -1,7 +1,7 @@
 """The seven dimensions of the sales star, built from the source tables.
 
 Each builder takes DataFrames and returns a DataFrame; storing is the
-pipeline's job. Keyed dimensions (status, city) and the time keys use
+refresh job's. Keyed dimensions (status, city) and the time keys use
 ``dense_keys``, which numbers keys 1..N in binary order with nulls first and
 spreads the numbering over many tasks when the key set is large. Copy
 dimensions (department, product, category) pass their source rows through

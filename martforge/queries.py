@@ -19,7 +19,7 @@ from martforge.plans import audits, reports
 from martforge.plans import dimensions as dims
 from martforge.plans import relations as rel
 from martforge.plans.facts import fact_sales as build_fact_sales
-from martforge.plans.pipeline import (
+from martforge.plans.refresh import (
     build_mart as run_build_mart,
     full_refresh as run_full_refresh,
     read_mart,

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from martforge import cli, queries
-from martforge.plans.pipeline import full_refresh, read_mart
+from martforge.plans.refresh import full_refresh, read_mart
 from martforge.plans.reports import report_names, run_on_mart
 from martforge.plans.star import StarOptions
 from tests.conftest import as_multiset, data_dir

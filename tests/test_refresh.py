@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans.pipeline import build_mart, full_refresh, stage_tables, write_partitioned_fact
+from martforge.plans.refresh import build_mart, full_refresh, stage_tables, write_partitioned_fact
 from martforge.plans.schemas import check_columns
 from martforge.plans.star import MART_TABLES, StarOptions, build_star
 from martforge.sources.parquet import check_disjoint_roots, write_table
@@ -20,7 +20,7 @@ OPTIONS = StarOptions(load_date="2025-01-01")
 
 @pytest.fixture()
 def work():
-    return tempfile.mkdtemp(prefix="martforge-pipeline-")
+    return tempfile.mkdtemp(prefix="martforge-refresh-")
 
 
 def test_roots_must_not_overlap():
