@@ -38,14 +38,24 @@ class JoinPolicy:
     """How lookup joins choose between broadcast, plain shuffle and hot-key splitting.
 
     ``max_broadcast_rows=None`` runs no size check and leaves the strategy to
-    Spark's planner, for building a plan only to validate it.
+    Spark's planner, for building a plan only to validate it. ``hot_share=None``
+    derives the share from the session: a key is hot once it holds about four
+    shuffle partitions' worth of rows (at most ``DEFAULT_HOT_SHARE``), so the
+    bar falls as the cluster's partition count grows.
     """
 
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
-    hot_share: float = DEFAULT_HOT_SHARE
+    hot_share: float | None = None
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
     salt_buckets: int = DEFAULT_SALT_BUCKETS
 
+    def share_for(self, df: DataFrame) -> float:
+        """The share of rows that makes a key of ``df`` hot under this policy."""
+        if self.hot_share is not None:
+            return self.hot_share
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return min(DEFAULT_HOT_SHARE, 4.0 / max(1, partitions))
+
 
 DEFAULT_POLICY = JoinPolicy()
 PLAN_ONLY = JoinPolicy(max_broadcast_rows=None)
@@ -175,7 +185,7 @@ def lookup_join(
     if len(big_keys) != 1:
         return _composite_salted_join(big, small, big_keys, small_keys, how, policy, cond, null_safe, big_rows)
     hot = hot_keys(
-        big, big_keys[0], min_share=policy.hot_share, total_rows=big_rows, min_rows=policy.min_hot_rows
+        big, big_keys[0], min_share=policy.share_for(big), total_rows=big_rows, min_rows=policy.min_hot_rows
     )
     return salted_join(
         big, small, big_keys[0], small_keys[0], hot, how, policy.salt_buckets, salt_cols, null_safe
@@ -206,7 +216,7 @@ def _composite_salted_join(
     big_h = big.withColumn("_key_hash", F.xxhash64(*[F.col(k) for k in big_keys]))
     small_h = small.withColumn("_key_hash", F.xxhash64(*[F.col(k) for k in small_keys]))
     hot = hot_keys(
-        big_h, "_key_hash", min_share=policy.hot_share, total_rows=big_rows, min_rows=policy.min_hot_rows
+        big_h, "_key_hash", min_share=policy.share_for(big), total_rows=big_rows, min_rows=policy.min_hot_rows
     )
 
     def keys_equal(b: DataFrame, s: DataFrame) -> Column:

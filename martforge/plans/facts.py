@@ -157,7 +157,7 @@ def joined_lines(
         # One column of the raw lines is enough to find orders worth splitting.
         hot_orders = hot_keys(
             order_items.select("order_item_order_id"), "order_item_order_id",
-            min_share=policy.hot_share, total_rows=n_lines, min_rows=policy.min_hot_rows,
+            min_share=policy.share_for(order_items), total_rows=n_lines, min_rows=policy.min_hot_rows,
         )
     return salted_join(
         with_product, lookups.buyers, "order_item_order_id", "order_id", hot_orders,
