@@ -172,15 +172,17 @@ def sales_by_city_state(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
 
 
 def sales_by_state(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
-    """Money, units and distinct buying customers per buyer state."""
-    per_city_customer = fact.groupBy("city_id", "customer_id").agg(
-        F.sum("sales_amount").alias("_amount"), F.sum("units_sold").alias("_units")
-    )
+    """Money, units and distinct buying customers per buyer state.
+
+    The state is attached first (a map-side join while the city dimension is
+    small), so the distinct count needs only its own two aggregation steps.
+    """
     states = dim_city.select(F.col("city_id").alias("_cid"), "city_state")
-    joined = lookup_join(per_city_customer, states, ["city_id"], ["_cid"])
+    rows = fact.select("city_id", "customer_id", "sales_amount", "units_sold")
+    joined = lookup_join(rows, states, ["city_id"], ["_cid"])
     return joined.groupBy("city_state").agg(
-        _money_sum("_amount"),
-        _units_sum("_units"),
+        _money_sum(),
+        _units_sum(),
         F.countDistinct("customer_id").cast("long").alias("customer_count"),
     )
 
