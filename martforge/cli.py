@@ -56,7 +56,9 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--dotted-email", action="store_true", help="end e-mails in .com")
         sp.add_argument("--status-in-fact", action="store_true", help="add status_id to the fact")
 
-    refresh = sub.add_parser("refresh", allow_abbrev=False, help="stage the sources, then build and store the mart")
+    refresh = sub.add_parser(
+        "refresh", allow_abbrev=False, help="stage the sources, then build and store the mart"
+    )
     source_args(refresh)
     star_args(refresh)
     refresh.add_argument("--staging", required=True)
@@ -76,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     on_mart.add_argument("--mart", required=True)
     on_mart.add_argument("--show", type=int, default=50, help="rows to print")
 
-    report = sub.add_parser("report", allow_abbrev=False, help="run one ready-made query over a folder of source tables")
+    report = sub.add_parser(
+        "report", allow_abbrev=False, help="run one ready-made query over a folder of source tables"
+    )
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--source", required=True)
     report.add_argument("--show", type=int, default=50, help="rows to print")
@@ -112,7 +116,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         source = _source(args)
         partitions = None
         if isinstance(source, JdbcSource) and args.jdbc_partitions > 1:
-            partitions = {name: args.jdbc_partitions for name in ("customers", "order_items", "retail_orders", "products")}
+            large = ("customers", "order_items", "retail_orders", "products")
+            partitions = {name: args.jdbc_partitions for name in large}
         if args.command == "refresh":
             result = full_refresh(spark, source, args.staging, args.mart, _options(args), partitions)
         else:

@@ -88,7 +88,9 @@ def buyer_chain(
     is matched null-safely (a null status finds the null row).
     """
     cust = customers.select(
-        F.col("customer_id"), F.col("customer_city").alias("_cust_city"), F.col("customer_state").alias("_cust_state")
+        F.col("customer_id"),
+        F.col("customer_city").alias("_cust_city"),
+        F.col("customer_state").alias("_cust_state"),
     )
     city = dim_city.select(
         F.col("city_name").alias("_city_name"), F.col("city_state").alias("_city_state"), F.col("city_id")

@@ -109,7 +109,10 @@ def stage_tables(
         check_disjoint_roots(source, staging_root)
 
     def copy(name: str) -> Callable[[], None]:
-        return lambda: write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+        def run() -> None:
+            write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+
+        return run
 
     _run_all({name: copy(name) for name in names}, parallel_writes)
     return table_counts(spark, staging_root, names, with_columns=True)

@@ -19,7 +19,11 @@ def join_items_orders(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     it is hot: an order has a handful of lines).
     """
     lines = order_items.select(
-        "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_quantity", "order_item_subtotal"
+        "order_item_id",
+        "order_item_order_id",
+        "order_item_product_id",
+        "order_item_quantity",
+        "order_item_subtotal",
     )
     ords = orders.select("order_id", "order_date", "order_customer_id", "order_status")
     joined = lines.join(ords, lines["order_item_order_id"] == ords["order_id"])
