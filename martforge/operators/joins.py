@@ -19,7 +19,8 @@ before.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,19 @@ DEFAULT_POLICY = JoinPolicy()
 PLAN_ONLY = JoinPolicy(max_broadcast_rows=None)
 
 
+def row_counts(frames: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, int]:
+    """Row counts of several DataFrames, run as concurrent Spark jobs.
+
+    Size checks of independent lookup sides cost about one job's latency
+    together instead of one after another.
+    """
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(frames)))) as pool:
+        futures = {name: pool.submit(df.count) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def hot_keys(
     df: DataFrame,
     key: str,

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import load_stamp
-from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_keys, lookup_join, salted_join
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, hot_keys, lookup_join, row_counts, salted_join
 
 FACT_GRAIN = (
     "order_id",
@@ -53,6 +53,16 @@ class FactLookups:
     products: DataFrame  # product_id, category_id, department_id
     with_status: bool = False
     product_rows: int | None = None  # known size of ``products``, if already counted
+    line_rows: int | None = None  # size of the batch fact's lines, when counted with the rest
+
+
+def _product_sides(products: DataFrame, categories: DataFrame, departments: DataFrame):
+    cats = categories.select(
+        F.col("category_id").alias("_cat_id"), F.col("category_department_id").alias("_cat_dep")
+    )
+    deps = departments.select(F.col("department_id"))
+    prods = products.select(F.col("product_id"), F.col("product_category_id").alias("_prod_cat"))
+    return cats, deps, prods
 
 
 def product_chain(
@@ -60,44 +70,58 @@ def product_chain(
     categories: DataFrame,
     departments: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
-    """product_id -> (category_id, department_id), one row per matching combination."""
-    cats = categories.select(
-        F.col("category_id").alias("_cat_id"), F.col("category_department_id").alias("_cat_dep")
+    """product_id -> (category_id, department_id), one row per matching combination.
+
+    ``sizes`` may carry already counted lookup sides (``departments``,
+    ``categories_departments``), so no size check runs twice.
+    """
+    sizes = sizes or {}
+    cats, deps, prods = _product_sides(products, categories, departments)
+    cat_dep = lookup_join(
+        cats, deps, ["_cat_dep"], ["department_id"], policy=policy, small_rows=sizes.get("departments")
     )
-    deps = departments.select(F.col("department_id"))
-    cat_dep = lookup_join(cats, deps, ["_cat_dep"], ["department_id"], policy=policy)
-    prods = products.select(F.col("product_id"), F.col("product_category_id").alias("_prod_cat"))
     joined = lookup_join(
-        prods, cat_dep, ["_prod_cat"], ["_cat_id"], policy=policy
+        prods, cat_dep, ["_prod_cat"], ["_cat_id"], policy=policy,
+        small_rows=sizes.get("categories_departments"),
     )
     return joined.select("product_id", F.col("_cat_id").alias("category_id"), "department_id")
 
 
+def _buyer_sides(customers: DataFrame, dim_city: DataFrame):
+    cust = customers.select(
+        F.col("customer_id"),
+        F.col("customer_city").alias("_cust_city"),
+        F.col("customer_state").alias("_cust_state"),
+    )
+    city = dim_city.select(
+        F.col("city_name").alias("_city_name"), F.col("city_state").alias("_city_state"), F.col("city_id")
+    )
+    return cust, city
+
+
 def buyer_chain(
     orders: DataFrame,
     customers: DataFrame,
     dim_city: DataFrame,
     dim_status: DataFrame | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
+    sizes: dict[str, int] | None = None,
 ) -> DataFrame:
     """order_id -> (order_date, customer_id, city_id[, status_id]) per matching combination.
 
     City keys come from ``dim_city`` by exact (name, state) equality, so a
     null city or state never matches. With ``dim_status`` the order's status
-    is matched null-safely (a null status finds the null row).
+    is matched null-safely (a null status finds the null row). ``sizes`` may
+    carry already counted sides (``dim_city``, ``customers_cities``,
+    ``dim_status``, ``orders``).
     """
-    cust = customers.select(
-        F.col("customer_id"),
-        F.col("customer_city").alias("_cust_city"),
-        F.col("customer_state").alias("_cust_state"),
-    )
-    city = dim_city.select(
-        F.col("city_name").alias("_city_name"), F.col("city_state").alias("_city_state"), F.col("city_id")
-    )
+    sizes = sizes or {}
+    cust, city = _buyer_sides(customers, dim_city)
     cust_city = lookup_join(
         cust, city, ["_cust_city", "_cust_state"], ["_city_name", "_city_state"],
-        policy=policy,
+        policy=policy, small_rows=sizes.get("dim_city"),
     ).select("customer_id", "city_id")
     cols = [F.col("order_id"), F.col("order_date"), F.col("order_customer_id").alias("_buyer")]
     if dim_status is not None:
@@ -106,9 +130,13 @@ def buyer_chain(
     if dim_status is not None:
         status = dim_status.select(F.col("status_name").alias("_status_name"), F.col("status_id"))
         ords = lookup_join(
-            ords, status, ["_status"], ["_status_name"], null_safe=True, policy=policy
+            ords, status, ["_status"], ["_status_name"], null_safe=True, policy=policy,
+            small_rows=sizes.get("dim_status"), big_rows=sizes.get("orders"),
         )
-    joined = lookup_join(ords, cust_city, ["_buyer"], ["customer_id"], policy=policy)
+    joined = lookup_join(
+        ords, cust_city, ["_buyer"], ["customer_id"], policy=policy,
+        small_rows=sizes.get("customers_cities"), big_rows=sizes.get("orders"),
+    )
     out = ["order_id", "order_date", "customer_id", "city_id"]
     if dim_status is not None:
         out.append("status_id")
@@ -120,16 +148,39 @@ def fact_lookups(
     dim_city: DataFrame,
     dim_status: DataFrame | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
+    count_lines: bool = False,
 ) -> FactLookups:
-    """Resolve both parent chains from the source tables and the stored city dimension."""
+    """Resolve both parent chains from the source tables and the stored city dimension.
+
+    The sizes behind the broadcast decisions (and, with ``count_lines``, the
+    lines' row count) are counted first as concurrent jobs.
+    """
+    sizes: dict[str, int] = {}
+    if policy.max_broadcast_rows is not None:
+        cats, deps, prods = _product_sides(tables["products"], tables["categories"], tables["departments"])
+        cust, city = _buyer_sides(tables["customers"], dim_city)
+        cat_dep = cats.join(deps, cats["_cat_dep"] == deps["department_id"])
+        frames = {
+            "departments": deps,
+            "categories_departments": cat_dep,
+            "products": prods.join(cat_dep, prods["_prod_cat"] == cat_dep["_cat_id"]),
+            "dim_city": city,
+            "customers_cities": cust.join(
+                city, (cust["_cust_city"] == city["_city_name"]) & (cust["_cust_state"] == city["_city_state"])
+            ),
+        }
+        frames["orders"] = tables["retail_orders"]
+        if dim_status is not None:
+            frames["dim_status"] = dim_status
+        if count_lines:
+            frames["lines"] = tables["order_items"]
+        sizes = row_counts(frames)
     return FactLookups(
-        buyers=buyer_chain(
-            tables["retail_orders"], tables["customers"], dim_city, dim_status, policy
-        ),
-        products=product_chain(
-            tables["products"], tables["categories"], tables["departments"], policy
-        ),
+        buyers=buyer_chain(tables["retail_orders"], tables["customers"], dim_city, dim_status, policy, sizes),
+        products=product_chain(tables["products"], tables["categories"], tables["departments"], policy, sizes),
         with_status=dim_status is not None,
+        product_rows=sizes.get("products"),
+        line_rows=sizes.get("lines"),
     )
 
 
@@ -141,15 +192,21 @@ def joined_lines(
     order_items: DataFrame,
     lookups: FactLookups,
     policy: JoinPolicy = DEFAULT_POLICY,
+    line_rows: int | None = None,
 ) -> DataFrame:
-    """Every (line, parent combination) that reaches the fact, with the line's measures."""
+    """Every (line, parent combination) that reaches the fact, with the line's measures.
+
+    ``line_rows`` is the row count of ``order_items`` when already known.
+    """
     lines = order_items.select(
         F.col("order_item_order_id"),
         F.col("order_item_product_id"),
         F.col("order_item_quantity").cast("long").alias("_qty"),
         F.col("order_item_subtotal").cast(MONEY).alias("_amount"),
     )
-    n_lines = order_items.count() if policy.max_broadcast_rows is not None else None
+    n_lines = None
+    if policy.max_broadcast_rows is not None:
+        n_lines = order_items.count() if line_rows is None else line_rows
     with_product = lookup_join(
         lines, lookups.products, ["order_item_product_id"], ["product_id"],
         policy=policy, small_rows=lookups.product_rows, big_rows=n_lines,
@@ -190,9 +247,10 @@ def fact_from_lines(
     lookups: FactLookups,
     load_date: dt.date | str | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
+    line_rows: int | None = None,
 ) -> DataFrame:
     """The fact rows produced by ``order_items`` against resolved lookups."""
-    rows = joined_lines(order_items, lookups, policy)
+    rows = joined_lines(order_items, lookups, policy, line_rows)
     return aggregate_fact(rows, lookups.with_status, load_date)
 
 
@@ -207,5 +265,5 @@ def fact_sales(
 
     ``load_date`` defaults to the session's current date.
     """
-    lookups = fact_lookups(tables, dim_city, dim_status, policy)
-    return fact_from_lines(tables["order_items"], lookups, load_date, policy)
+    lookups = fact_lookups(tables, dim_city, dim_status, policy, count_lines=True)
+    return fact_from_lines(tables["order_items"], lookups, load_date, policy, lookups.line_rows)
