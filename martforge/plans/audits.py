@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import lookup_join
+from martforge.operators.joins import lookup_join, row_counts
 from martforge.session import ensure_checkpoint_dir
 
 # Reasons a line never reaches the fact, in the order they are tested.
@@ -41,28 +41,44 @@ def _any(col: str, alias: str) -> Column:
     return F.max(F.coalesce(F.col(col), F.lit(False))).alias(alias)
 
 
-def order_reach(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per distinct order_id: whether some order row finds its buyer, and a buyer with a city."""
+def order_reach(orders: DataFrame, customers: DataFrame, customer_rows: int | None = None) -> DataFrame:
+    """Per distinct order_id: whether some order row finds its buyer, and a buyer with a city.
+
+    ``customer_rows`` (the customers table's row count) bounds the per-customer
+    lookup, so its size check needs no extra aggregation.
+    """
     buyers = customers.groupBy(F.col("customer_id").alias("_cust")).agg(
         F.max(F.col("customer_city").isNotNull() & F.col("customer_state").isNotNull()).alias("_city_ok")
     )
     rows = lookup_join(
-        orders.select("order_id", "order_customer_id"), buyers, ["order_customer_id"], ["_cust"], how="left"
+        orders.select("order_id", "order_customer_id"), buyers, ["order_customer_id"], ["_cust"], how="left",
+        small_rows=customer_rows,
     )
     return rows.groupBy(F.col("order_id").alias("_oid")).agg(
         F.max(F.col("_cust").isNotNull()).alias("_customer_ok"), _any("_city_ok", "_city_ok")
     )
 
 
-def product_reach(products: DataFrame, categories: DataFrame, departments: DataFrame) -> DataFrame:
-    """Per distinct product_id: whether some product row finds its category, and one with a department."""
+def product_reach(
+    products: DataFrame,
+    categories: DataFrame,
+    departments: DataFrame,
+    sizes: dict[str, int] | None = None,
+) -> DataFrame:
+    """Per distinct product_id: whether some product row finds its category, and one with a department.
+
+    ``sizes`` may hold the row counts of ``departments`` and ``categories``,
+    which bound the per-key lookups (a grouping never has more rows than its input).
+    """
+    sizes = sizes or {}
     deps = departments.select(F.col("department_id").alias("_dep")).distinct()
     cats = lookup_join(
         categories.select("category_id", "category_department_id"),
-        deps, ["category_department_id"], ["_dep"], how="left",
+        deps, ["category_department_id"], ["_dep"], how="left", small_rows=sizes.get("departments"),
     ).groupBy(F.col("category_id").alias("_cat")).agg(F.max(F.col("_dep").isNotNull()).alias("_dep_ok"))
     rows = lookup_join(
-        products.select("product_id", "product_category_id"), cats, ["product_category_id"], ["_cat"], how="left"
+        products.select("product_id", "product_category_id"), cats, ["product_category_id"], ["_cat"], how="left",
+        small_rows=sizes.get("categories"),
     )
     return rows.groupBy(F.col("product_id").alias("_pid")).agg(
         F.max(F.col("_cat").isNotNull()).alias("_category_ok"), _any("_dep_ok", "_department_ok")
@@ -74,11 +90,17 @@ def line_drop_reasons(tables: Mapping[str, DataFrame]) -> DataFrame:
     lines = tables["order_items"].select(
         "order_item_id", "order_item_order_id", "order_item_product_id", "order_item_subtotal"
     )
-    orders = order_reach(tables["retail_orders"], tables["customers"]).withColumn("_order_ok", F.lit(True))
-    prods = product_reach(tables["products"], tables["categories"], tables["departments"]).withColumn(
+    # Row counts of the parent tables bound every per-key lookup below; counted together.
+    sizes = row_counts({name: tables[name] for name in ("customers", "departments", "categories", "products")})
+    orders = order_reach(tables["retail_orders"], tables["customers"], sizes["customers"]).withColumn(
+        "_order_ok", F.lit(True)
+    )
+    prods = product_reach(tables["products"], tables["categories"], tables["departments"], sizes).withColumn(
         "_product_ok", F.lit(True)
     )
-    with_products = lookup_join(lines, prods, ["order_item_product_id"], ["_pid"], how="left")
+    with_products = lookup_join(
+        lines, prods, ["order_item_product_id"], ["_pid"], how="left", small_rows=sizes["products"]
+    )
     joined = with_products.join(
         orders, with_products["order_item_order_id"] == orders["_oid"], "left"
     )
