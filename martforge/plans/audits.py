@@ -242,9 +242,13 @@ def fact_integrity_check(fact: DataFrame, dims: Mapping[str, DataFrame]) -> Data
         ("time", "order_date", dims["dim_time"], "date", True),
     )
     rows = fact.select(*{fk for _, fk, _, _, _ in links})
+    # A dimension's row count bounds its distinct keys; all six are counted together.
+    bounds = row_counts({name: dim for name, _, dim, _, _ in links})
     for name, fk, dim, dk, null_safe in links:
         keys = dim.select(F.col(dk).alias(f"_{name}_key")).distinct().withColumn(f"_{name}_found", F.lit(True))
-        rows = lookup_join(rows, keys, [fk], [f"_{name}_key"], how="left", null_safe=null_safe)
+        rows = lookup_join(
+            rows, keys, [fk], [f"_{name}_key"], how="left", null_safe=null_safe, small_rows=bounds[name]
+        )
     agg = rows.agg(
         F.count(F.lit(1)).cast("long").alias("_n"),
         *[F.count_if(F.col(f"_{name}_found").isNull()).cast("long").alias(f"_m_{name}") for name, *_ in links],
