@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     on_mart.add_argument("name", choices=reports.report_names())
     on_mart.add_argument("--mart", required=True)
     on_mart.add_argument("--show", type=int, default=50, help="rows to print")
+    on_mart.add_argument("--explain", action="store_true", help="print the physical plan first")
 
     report = sub.add_parser(
         "report", allow_abbrev=False, help="run one ready-made query over a folder of source tables"
@@ -84,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--source", required=True)
     report.add_argument("--show", type=int, default=50, help="rows to print")
+    report.add_argument("--explain", action="store_true", help="print the physical plan first")
     return p
 
 
@@ -125,10 +127,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.show(truncate=False)
     elif args.command == "build":
         build_mart(spark, args.staging, args.mart, _options(args)).show(truncate=False)
-    elif args.command == "mart-report":
-        reports.run_on_mart(args.name, read_mart(spark, args.mart)).show(args.show, truncate=False)
     else:
-        getattr(queries, args.name)(spark, args.source).show(args.show, truncate=False)
+        if args.command == "mart-report":
+            df = reports.run_on_mart(args.name, read_mart(spark, args.mart))
+        else:
+            df = getattr(queries, args.name)(spark, args.source)
+        if args.explain:
+            df.explain("formatted")
+        df.show(args.show, truncate=False)
     return 0
 
 

@@ -17,8 +17,9 @@ def test_refresh_and_report(spark, capsys):
                      "--load-date", "2025-01-01"]) == 0
     out = capsys.readouterr().out
     assert "fact_sales" in out and "dim_city" in out
-    assert cli.main(["report", "sales_by_weekday", "--source", root, "--show", "3"]) == 0
-    assert "day_of_week" in capsys.readouterr().out
+    assert cli.main(["report", "sales_by_weekday", "--source", root, "--show", "3", "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "day_of_week" in out and "Physical Plan" in out
 
 
 def test_password_only_from_environment(monkeypatch):
