@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,15 @@ def table_path(root: str, name: str) -> str:
 def load_tables(
     spark: SparkSession, root: str, names: Iterable[str] = SOURCE_TABLES
 ) -> dict[str, DataFrame]:
-    """Open each named Parquet table under ``root``; nothing is read until an action runs."""
-    return {name: spark.read.parquet(table_path(root, name)) for name in names}
+    """Open each named Parquet table under ``root``; no data is read until an action runs.
+
+    Opening a table reads its schema from the file footers (a small job per
+    table), so the tables are opened concurrently.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        frames = pool.map(lambda name: spark.read.parquet(table_path(root, name)), names)
+        return dict(zip(names, frames))
 
 
 def require_tables(tables: Mapping[str, DataFrame], names: Iterable[str]) -> None:
