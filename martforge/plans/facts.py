@@ -24,6 +24,7 @@ Plan, chosen for scale:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,6 @@ class FactLookups:
     products: DataFrame  # product_id, category_id, department_id
     with_status: bool = False
     product_rows: int | None = None  # known size of ``products``, if already counted
-    line_rows: int | None = None  # size of the batch fact's lines, when counted with the rest
 
 
 def _product_sides(products: DataFrame, categories: DataFrame, departments: DataFrame):
@@ -148,12 +148,10 @@ def fact_lookups(
     dim_city: DataFrame,
     dim_status: DataFrame | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
-    count_lines: bool = False,
 ) -> FactLookups:
     """Resolve both parent chains from the source tables and the stored city dimension.
 
-    The sizes behind the broadcast decisions (and, with ``count_lines``, the
-    lines' row count) are counted first as concurrent jobs.
+    The sizes behind the broadcast decisions are counted first, as concurrent jobs.
     """
     sizes: dict[str, int] = {}
     if policy.max_broadcast_rows is not None:
@@ -172,15 +170,12 @@ def fact_lookups(
         frames["orders"] = tables["retail_orders"]
         if dim_status is not None:
             frames["dim_status"] = dim_status
-        if count_lines:
-            frames["lines"] = tables["order_items"]
         sizes = row_counts(frames)
     return FactLookups(
         buyers=buyer_chain(tables["retail_orders"], tables["customers"], dim_city, dim_status, policy, sizes),
         products=product_chain(tables["products"], tables["categories"], tables["departments"], policy, sizes),
         with_status=dim_status is not None,
         product_rows=sizes.get("products"),
-        line_rows=sizes.get("lines"),
     )
 
 
@@ -188,15 +183,36 @@ def fact_grain(with_status: bool = False) -> list[str]:
     return list(FACT_GRAIN) + (["status_id"] if with_status else [])
 
 
+def hot_orders(
+    order_items: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, line_rows: int | None = None
+) -> tuple[int | None, list]:
+    """The lines' row count and the order ids holding enough lines to be split.
+
+    One column of the raw lines is enough to find them; ``line_rows`` saves
+    counting the lines again. Returns ``(None, [])`` when the policy runs no
+    size checks.
+    """
+    if policy.max_broadcast_rows is None:
+        return None, []
+    n_lines = order_items.count() if line_rows is None else line_rows
+    hot = hot_keys(
+        order_items.select("order_item_order_id"), "order_item_order_id",
+        min_share=policy.share_for(order_items), total_rows=n_lines, min_rows=policy.min_hot_rows,
+    )
+    return n_lines, hot
+
+
 def joined_lines(
     order_items: DataFrame,
     lookups: FactLookups,
     policy: JoinPolicy = DEFAULT_POLICY,
     line_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Every (line, parent combination) that reaches the fact, with the line's measures.
 
-    ``line_rows`` is the row count of ``order_items`` when already known.
+    ``line_rows`` and ``hot`` are the lines' row count and hot order ids when
+    already known (see ``hot_orders``).
     """
     lines = order_items.select(
         F.col("order_item_order_id"),
@@ -204,22 +220,14 @@ def joined_lines(
         F.col("order_item_quantity").cast("long").alias("_qty"),
         F.col("order_item_subtotal").cast(MONEY).alias("_amount"),
     )
-    n_lines = None
-    if policy.max_broadcast_rows is not None:
-        n_lines = order_items.count() if line_rows is None else line_rows
+    if hot is None:
+        line_rows, hot = hot_orders(order_items, policy, line_rows)
     with_product = lookup_join(
         lines, lookups.products, ["order_item_product_id"], ["product_id"],
-        policy=policy, small_rows=lookups.product_rows, big_rows=n_lines,
+        policy=policy, small_rows=lookups.product_rows, big_rows=line_rows,
     )
-    hot_orders = []
-    if n_lines is not None:
-        # One column of the raw lines is enough to find orders worth splitting.
-        hot_orders = hot_keys(
-            order_items.select("order_item_order_id"), "order_item_order_id",
-            min_share=policy.share_for(order_items), total_rows=n_lines, min_rows=policy.min_hot_rows,
-        )
     return salted_join(
-        with_product, lookups.buyers, "order_item_order_id", "order_id", hot_orders,
+        with_product, lookups.buyers, "order_item_order_id", "order_id", hot,
         salt_buckets=policy.salt_buckets,
     )
 
@@ -248,9 +256,10 @@ def fact_from_lines(
     load_date: dt.date | str | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
     line_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """The fact rows produced by ``order_items`` against resolved lookups."""
-    rows = joined_lines(order_items, lookups, policy, line_rows)
+    rows = joined_lines(order_items, lookups, policy, line_rows, hot)
     return aggregate_fact(rows, lookups.with_status, load_date)
 
 
@@ -265,5 +274,9 @@ def fact_sales(
 
     ``load_date`` defaults to the session's current date.
     """
-    lookups = fact_lookups(tables, dim_city, dim_status, policy, count_lines=True)
-    return fact_from_lines(tables["order_items"], lookups, load_date, policy, lookups.line_rows)
+    # The parents' size checks and the search for hot orders are independent: run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lookups_job = pool.submit(fact_lookups, tables, dim_city, dim_status, policy)
+        hot_job = pool.submit(hot_orders, tables["order_items"], policy)
+        lookups, (line_rows, hot) = lookups_job.result(), hot_job.result()
+    return fact_from_lines(tables["order_items"], lookups, load_date, policy, line_rows, hot)
