@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,8 +67,11 @@ def build_dimensions(
         "dim_category": lambda: dims.dim_category(tables["categories"]),
         "dim_time": lambda: dims.dim_time(orders, options.weekday),
     }
-    wanted = set(builders) if names is None else set(names)
-    return {name: build() for name, build in builders.items() if name in wanted}
+    wanted = [name for name in builders if names is None or name in set(names)]
+    # The keyed dimensions run their key jobs while being built; build them side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(wanted))) as pool:
+        built = {name: pool.submit(builders[name]) for name in wanted}
+        return {name: future.result() for name, future in built.items()}
 
 
 def build_fact(
