@@ -23,7 +23,9 @@ def write_table(
     ``partition_by`` the folder gets one sub-folder per value, and readers
     filtering on it skip the others.
     """
-    writer = df.write.mode("overwrite")
+    # Static mode replaces the whole folder even where a session defaults to dynamic
+    # partition overwrite, which would keep partitions missing from the new data.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -36,3 +36,15 @@ def test_views_are_registered_under_a_prefix(spark):
     names = register_views({"numbers": df}, prefix="mf_test_")
     assert names == {"numbers": "mf_test_numbers"}
     assert spark.sql("SELECT sum(x) AS s FROM mf_test_numbers").first().s == 1
+
+
+def test_replacing_a_partitioned_table_drops_old_partitions(spark):
+    path = tempfile.mkdtemp(prefix="martforge-sources-") + "/t"
+    write_table(spark.createDataFrame([(1, 10), (2, 20)], "id long, part long"), path, partition_by=["part"])
+    saved = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(spark.createDataFrame([(3, 30)], "id long, part long"), path, partition_by=["part"])
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", saved)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 30)]
