@@ -31,7 +31,7 @@ from martforge.plans.star import MART_TABLES, StarOptions
 from martforge.session import apply_recommended_conf, scratch_dir
 from martforge.sources.parquet import read_table, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
-from martforge.sources.views import register_views
+from martforge.sources.views import register_views, sql
 
 LOAD_DATE = "2025-01-01"
 EMAIL_LABEL = "shop"
@@ -319,7 +319,7 @@ def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
 def sql_over_views(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, ["retail_orders", "order_items"])
     views = register_views(t, prefix=f"mf_{uuid.uuid4().hex[:8]}_")
-    return spark.sql(reports.LINES_BY_STATUS_SQL.format(**views))
+    return sql(spark, reports.LINES_BY_STATUS_SQL, **views)
 
 
 def stage_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -352,4 +352,4 @@ def mart_sql_report(spark: SparkSession, root: str) -> DataFrame:
     run_full_refresh(spark, root, f"{work}/staging", f"{work}/mart", STAR)
     stored = read_mart(spark, f"{work}/mart", MART_TABLES)
     views = register_views(stored, prefix=f"mf_{uuid.uuid4().hex[:8]}_")
-    return spark.sql(reports.MART_REPORT_SQL.format(**views))
+    return sql(spark, reports.MART_REPORT_SQL, **views)

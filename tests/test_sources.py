@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
-from martforge.sources import check_disjoint_roots, read_table, register_views, write_table
+from martforge.sources import check_disjoint_roots, read_table, register_views, sql, write_table
 
 
 def test_partitioned_read_back_keeps_types_and_order(spark):
@@ -35,7 +35,7 @@ def test_views_are_registered_under_a_prefix(spark):
     df = spark.createDataFrame([(1,)], "x long")
     names = register_views({"numbers": df}, prefix="mf_test_")
     assert names == {"numbers": "mf_test_numbers"}
-    assert spark.sql("SELECT sum(x) AS s FROM mf_test_numbers").first().s == 1
+    assert sql(spark, "SELECT sum(x) AS s FROM {numbers}", **names).first().s == 1
 
 
 def test_replacing_a_partitioned_table_drops_old_partitions(spark):
