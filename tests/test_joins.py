@@ -71,7 +71,8 @@ def test_shuffled_joins_on_source_tables(spark):
     assert_same_rows(got, con, reference_sql("join_orders_customers"))
 
 
-def test_composite_hot_keys_are_split(spark):
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_composite_hot_keys_are_split(spark, how):
     # Made-up rows: one (city, state) pair holds half of the customers; nulls never match.
     rows = [(i, "Big City" if i % 2 else f"Town {i % 17}", "ST" if i % 5 else None) for i in range(4000)]
     big = spark.createDataFrame(rows, "customer_id long, city string, state string")
@@ -80,8 +81,9 @@ def test_composite_hot_keys_are_split(spark):
         "city_name string, city_state string, city_id long",
     )
     policy = JoinPolicy(max_broadcast_rows=0, hot_share=0.1, min_hot_rows=100, salt_buckets=6)
-    got = lookup_join(big, cities, ["city", "state"], ["city_name", "city_state"], policy=policy)
-    plain = big.join(cities, (big["city"] == cities["city_name"]) & (big["state"] == cities["city_state"]))
+    got = lookup_join(big, cities, ["city", "state"], ["city_name", "city_state"], how=how, policy=policy)
+    cond = (big["city"] == cities["city_name"]) & (big["state"] == cities["city_state"])
+    plain = big.join(cities, cond, how)
     assert got.columns == plain.columns
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, plain.collect()))
     out = io.StringIO()
