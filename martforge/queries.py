@@ -11,6 +11,7 @@ label ``EMAIL_LABEL``, so two runs give identical results.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from martforge.plans import audits, reports
 from martforge.plans import dimensions as dims
 from martforge.plans import relations as rel
+from martforge.plans.facts import fact_from_lines, fact_lookups, hot_orders
 from martforge.plans.facts import fact_sales as build_fact_sales
 from martforge.plans.refresh import (
     build_mart as run_build_mart,
@@ -47,9 +49,14 @@ def _tables(spark: SparkSession, root: str, names=SOURCE_TABLES) -> dict[str, Da
 
 
 def _fact(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """Source tables, city keys and the fact; the hot-order search runs alongside the rest."""
     t = _tables(spark, root)
-    city = dims.dim_city(t["customers"])
-    return t, city, build_fact_sales(t, city, LOAD_DATE)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        hot_job = pool.submit(hot_orders, t["order_items"])
+        city = dims.dim_city(t["customers"])
+        lookups = fact_lookups(t, city)
+        line_rows, hot = hot_job.result()
+    return t, city, fact_from_lines(t["order_items"], lookups, LOAD_DATE, line_rows=line_rows, hot=hot)
 
 
 def _stored(spark: SparkSession, root: str, purpose: str, names, options: StarOptions = STAR) -> dict[str, DataFrame]:
