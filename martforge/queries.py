@@ -116,10 +116,17 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, root, "fact-sales", ["dim_city", "fact_sales"])["fact_sales"]
 
 
+def _city_and_status(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """City and status keys, built side by side (each runs its own key job)."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        city = pool.submit(dims.dim_city, t["customers"])
+        status = pool.submit(dims.dim_status, t["retail_orders"])
+        return city.result(), status.result()
+
+
 def fact_sales_with_status(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    city = dims.dim_city(t["customers"])
-    status = dims.dim_status(t["retail_orders"])
+    city, status = _city_and_status(t)
     return build_fact_sales(t, city, LOAD_DATE, dim_status=status)
 
 
@@ -200,8 +207,7 @@ def sales_by_department_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_status(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    city = dims.dim_city(t["customers"])
-    status = dims.dim_status(t["retail_orders"])
+    city, status = _city_and_status(t)
     return reports.sales_by_status(build_fact_sales(t, city, LOAD_DATE, dim_status=status), status)
 
 
