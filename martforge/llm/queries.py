@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.packing import pack_documents
+from martforge.llm.quality_rules import judge
 from martforge.llm.sharding import interleave
 from martforge.llm.simhash import near_duplicate_groups
 from martforge.llm.substring_dedup import remove_repeats
@@ -43,6 +44,14 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text and whether it is worth training on."""
+    return judge(read(spark, folder, "documents"), keep=["doc_id"]).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "quality",
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = near_duplicate_groups(read(spark, folder, "documents"), shingle=4, distance=4)
