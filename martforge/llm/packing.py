@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.llm.ranks import with_rank
 from martforge.llm.storage import shuffle_partitions, stored
@@ -53,7 +54,8 @@ def place(pieces: DataFrame, length: int = 4096) -> DataFrame:
         ["length"], ["_key", "doc_id", "start"],
         F.floor((F.col("_key") / 2.0**64 + 0.5) * shuffle_partitions(pieces)), "_number",
     ).drop("_key")
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+    schema = T.StructType([*pieces.schema.fields, *added])
     return numbered.mapInArrow(_look_up(placements), schema)
 
 

@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.decontamination import find_items
 from martforge.llm.packing import pack_documents
 from martforge.llm.quality_rules import judge
 from martforge.llm.sharding import interleave
 from martforge.llm.simhash import near_duplicate_groups
 from martforge.llm.substring_dedup import remove_repeats
+from martforge.llm.surrogates import replace_personal_data
+
+# Surrogates of these jobs; a production run takes its key from a secret store.
+SURROGATE_KEY = "corpus"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +67,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     pieces = pack_documents(read(spark, folder, "documents"), word_tokenizer_file(), length=4096, keep_ids=False)
     return pieces.drop("ids")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with the share of their words that is repeated."""
+    return find_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates for the personal data in its text."""
+    return replace_personal_data(read(spark, folder, "documents"), SURROGATE_KEY)
