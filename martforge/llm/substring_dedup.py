@@ -32,12 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.storage import shuffle_partitions, stored
-from martforge.llm.words import Words, slices, window_hashes, window_starts, word_hashes, words_of
+from martforge.llm.words import Words, mix, slices, window_hashes, window_starts, word_hashes, words_of
 
-OCCURRENCES = "part int, probe boolean, hashes binary, ids binary, positions binary"
-MARKS = "doc_id long, probe boolean, positions binary"
+PACKED = "part int, probe boolean, hashes binary, ids binary, positions binary"
+MARKS = "doc_id long, referenced binary, repeated binary"
 KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 SLICE_BYTES = 8 << 20
+PLACES_AT_ONCE = 4 << 20
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -53,19 +54,16 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     parts = shuffle_partitions(docs)
     block = (window + 1) // 2
 
-    anchors = named.mapInArrow(_anchors(block, parts), OCCURRENCES)
+    anchors = named.mapInArrow(_anchors(block, parts), PACKED)
     hits = stored(_match(anchors, parts, np.uint32), "anchor-hits")
-    around = named.join(_by_document(hits), "doc_id").mapInArrow(_extensions(window, block, parts), OCCURRENCES)
+    around = named.join(_by_document(hits, parts), "doc_id").mapInArrow(_extensions(window, block, parts), PACKED)
     repeats = stored(_match(around, parts, np.uint64).where("probe"), "repeats")
-    return docs.join(_by_document(repeats), "doc_id", "left").mapInArrow(_keep(window), KEPT)
+    return docs.join(_by_document(repeats, parts), "doc_id", "left").mapInArrow(_keep(window), KEPT)
 
 
-def _by_document(marks: DataFrame) -> DataFrame:
+def _by_document(marks: DataFrame, parts: int) -> DataFrame:
     """One row per document: the packed positions of its blocks that were hit, and of its hits."""
-    return marks.groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("probe"), F.col("positions"))).alias("referenced"),
-        F.collect_list(F.when(F.col("probe"), F.col("positions"))).alias("repeated"),
-    )
+    return marks.repartitionById(parts, F.col("part")).mapInArrow(_gather, MARKS)
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -78,13 +76,12 @@ def _from_planes(packed: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(dtype).ravel()
 
 
-def _occurrences(
-    hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray, probe: bool, parts: int, width: type
+def _packed(
+    part: np.ndarray, parts: int, probe: bool, hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Pack occurrences into one row per partition, in text order."""
-    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.uint32)
+    """Pack places (document and position) with their hashes into one row per partition, in order."""
     order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
-    hashes, ids, positions = hashes[order].astype(width), ids[order], positions[order].astype(np.uint32)
+    hashes, ids, positions = hashes[order], ids[order], positions[order].astype(np.uint32)
     ends = np.cumsum(np.bincount(part, minlength=parts))
     rows: list[tuple] = []
     for p in np.flatnonzero(np.diff(ends, prepend=0)):
@@ -96,6 +93,18 @@ def _occurrences(
         yield pa.RecordBatch.from_arrays(columns, ["part", "probe", "hashes", "ids", "positions"])
 
 
+def _unpacked(ids: bytes, positions: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumsum(_from_planes(ids, np.int64)), _from_planes(positions, np.uint32)
+
+
+def _occurrences(
+    hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray, probe: bool, parts: int, width: type
+) -> Iterator[pa.RecordBatch]:
+    """Places of runs of words, for the partition that their hash names."""
+    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+    yield from _packed(part, parts, probe, hashes.astype(width), ids, positions)
+
+
 def _anchors(block: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Blocks (every ``block``-th run of words) and probes (every run) of each document."""
 
@@ -118,33 +127,39 @@ def _match(occurrences: DataFrame, parts: int, width: type) -> DataFrame:
     return (
         occurrences.repartitionById(parts, F.col("part"))
         .sortWithinPartitions("probe")
-        .mapInArrow(_match_partition(width), MARKS)
+        .mapInArrow(_match_partition(parts, width), PACKED)
     )
 
 
-def _match_partition(width: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return (
-            np.frombuffer(row["hashes"], width),
-            np.cumsum(_from_planes(row["ids"], np.int64)),
-            _from_planes(row["positions"], np.uint32),
-        )
+def _match_partition(parts: int, width: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def marks(found: list[tuple[np.ndarray, np.ndarray]], probe: bool) -> Iterator[pa.RecordBatch]:
+        """Places for the partition of their document."""
+        if found:
+            ids, positions = (np.concatenate(x) for x in zip(*found))
+            part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            yield from _packed(part, parts, probe, np.empty(len(ids), "V0"), ids, positions)
+            found.clear()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found: list[tuple[np.ndarray, np.ndarray]] = []
         index = None
         for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
+            places = np.frombuffer(row["hashes"], width), *_unpacked(row["ids"], row["positions"])
             if not row["probe"]:  # these come first
-                indexed.append(unpack(row))
+                indexed.append(places)
                 continue
             if index is None:
                 if not indexed:
                     return
                 index = _Index(*(np.concatenate(x) for x in zip(*indexed)))
                 indexed.clear()
-            yield from _marks(*index.probe(*unpack(row)), True)
+            found.append(index.probe(*places))
+            if sum(len(ids) for ids, _ in found) > PLACES_AT_ONCE:
+                yield from marks(found, True)
+        yield from marks(found, True)
         if index is not None:
-            yield from _marks(*index.hit(), False)
+            yield from marks([index.hit()], False)
 
     return run
 
@@ -179,27 +194,33 @@ class _Index:
         return self.ids[places], self.positions[places]
 
 
-def _marks(ids: np.ndarray, positions: np.ndarray, probe: bool) -> Iterator[pa.RecordBatch]:
-    """A row per run of one document's places, in slices of bounded size."""
-    for at in range(0, len(ids), 1 << 20):
-        some, places = ids[at: at + (1 << 20)], np.ascontiguousarray(positions[at: at + (1 << 20)])
-        first = np.flatnonzero(np.concatenate([[True], some[1:] != some[:-1]]))
-        offsets = (np.append(first, len(some)) * places.itemsize).astype(np.int32)
-        packed = pa.BinaryArray.from_buffers(
-            pa.binary(), len(first), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(places.tobytes())]
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(some[first]), pa.array(np.full(len(first), probe)), packed], ["doc_id", "probe", "positions"]
-        )
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort the places of a partition's documents into one row per document."""
+    places = [(p["probe"], *_unpacked(p["ids"], p["positions"])) for b in batches for p in b.to_pylist()]
+    if not places:
+        return
+    ids, positions = (np.concatenate(x) for x in zip(*[p[1:] for p in places]))
+    probe = np.repeat([p[0] for p in places], [len(p[1]) for p in places])
+    order = np.lexsort((probe, ids))
+    ids, positions, probe = ids[order], positions[order], probe[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    ends = np.append(first[1:], len(ids))
+    middle = ends - np.add.reduceat(probe.astype(np.int64), first)  # probes stand last
+    for at in range(0, len(first), 10_000):
+        spans = list(zip(first[at: at + 10_000], middle[at: at + 10_000], ends[at: at + 10_000]))
+        columns = [
+            pa.array(ids[first[at: at + 10_000]]),
+            pa.array([positions[a:m].tobytes() for a, m, _ in spans], pa.binary()),
+            pa.array([positions[m:z].tobytes() for _, m, z in spans], pa.binary()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "referenced", "repeated"])
 
 
 def _places(words: Words, column: pa.Array) -> np.ndarray:
-    """Word indexes of the packed positions that each row of ``column`` lists."""
-    out = [np.empty(0, np.int64)]
-    for row, packed in enumerate(column.to_pylist()):
-        if packed:
-            out.append(words.first[row] + np.frombuffer(b"".join(packed), np.uint32).astype(np.int64))
-    return np.concatenate(out)
+    """Word indexes of the packed positions of each row of ``column``."""
+    packed = column.to_pylist()
+    rows = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
+    return words.first[rows] + np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
 
 
 def _extensions(
@@ -237,7 +258,7 @@ def _keep(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                 total.append(len(words))
                 if repeated:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    start = np.unique(np.frombuffer(b"".join(repeated), np.uint32))
+                    start = np.unique(np.frombuffer(repeated, np.uint32))
                     edges[start] += 1
                     edges[start + window] -= 1
                     words = list(compress(words, np.cumsum(edges[:-1]) == 0))
