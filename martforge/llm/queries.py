@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.chats import render_chats
 from martforge.llm.decontamination import find_items
 from martforge.llm.packing import pack_documents
 from martforge.llm.quality_rules import judge
@@ -14,9 +15,14 @@ from martforge.llm.sharding import interleave
 from martforge.llm.simhash import near_duplicate_groups
 from martforge.llm.substring_dedup import remove_repeats
 from martforge.llm.surrogates import replace_personal_data
+from martforge.llm.token_counts import count_tokens
+from martforge.llm.token_files import TokenFiles, write_token_files
+from martforge.session import scratch_dir
 
 # Surrogates of these jobs; a production run takes its key from a secret store.
 SURROGATE_KEY = "corpus"
+# The key of the training order; another key gives another epoch's order.
+ORDER_KEY = "epoch-0"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -77,3 +83,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for the personal data in its text."""
     return replace_personal_data(read(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def training_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files in training order; where each piece of each document lies."""
+    files = TokenFiles(scratch_dir(spark, "token-files"))
+    end_id = 49407  # the tokenizer's own end of text
+    return write_token_files(read(spark, folder, "documents"), word_tokenizer_file(), files, ORDER_KEY, end_id)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that is no beginning of another one, as training text."""
+    return render_chats(read(spark, folder, "conversations"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document under a unigram vocabulary."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(read(spark, folder, "documents"), model)
