@@ -1,18 +1,21 @@
 """Token ids of whole texts, tokenizing each distinct word once.
 
-For tokenizers that drop white space, the ids of a text are those of its words one after
-another. Words repeat, so each Python worker keeps the ids of the words it has met.
+For tokenizers that ignore case and drop white space, the ids of a text are those of its
+words one after another, and punctuation after a letter is a word of its own. Words repeat, so each
+Python worker keeps the ids of the words it has met.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 # Words kept per worker before it starts afresh: about 150 MB.
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 1_000_000
+# Punctuation between a letter and white space.
+_MARK = re.compile(rb"[.,;:!?](?<=[a-z].)(?=[ \n])")
 
 
 class WordTokenizer:
@@ -27,18 +30,18 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, without special tokens around them."""
-        split = [t.split() for t in texts]
+        split = [_MARK.sub(rb" \g<0>", t.lower()).split() for t in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known = {}
         new = list(set().union(*split).difference(self.known))
         for at in range(0, len(new), 10_000):
             some = new[at: at + 10_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(some, found))
+            found = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The worker's tokenizer for a ``tokenizers`` file whose model drops white space."""
+    """The worker's tokenizer for a ``tokenizers`` file whose model ignores case and drops white space."""
     return WordTokenizer(path)
