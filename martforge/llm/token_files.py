@@ -82,13 +82,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, files: TokenFiles, key: s
     )
     cut = stored(cut.withColumn("place", F.monotonically_increasing_id()), "sequences")
     part = F.shiftright("place", ROW_BITS)
-    # One row per input partition.
+    # One row per input partition, of which a job has no more than its driver tracks anyway.
     sizes = cut.groupBy(part.alias("part")).count()
     before = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
     total = cut.count()
     number = F.col("before") + F.col("place").bitwiseAND((1 << ROW_BITS) - 1)
     ordered = (
-        cut.join(before, part == before["part"])
+        cut.join(F.broadcast(before), part == before["part"])
         .select("ids", "pieces", _slots(total, key)(number).alias("slot"))
         .withColumn("shard", F.expr(f"slot div {files.per_shard}"))
         .repartitionById(-(-total // files.per_shard) or 1, F.col("shard").cast("int"))
