@@ -49,7 +49,7 @@ class TokenFiles:
 
     folder: str
     length: int = 4096
-    per_shard: int = 1 << 14
+    per_shard: int = 1 << 13
     width: int = 2
 
     def read(self, slot: int = 0) -> Iterator[np.ndarray]:
