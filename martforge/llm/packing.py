@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martforge.llm.ranks import with_rank
 from martforge.llm.storage import shuffle_partitions, stored
@@ -42,21 +41,23 @@ def pack_documents(
     pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _pieces(tokenizer, length, end_id, keep_ids), PIECES
     )
-    return place(stored(pieces, "pieces"), length)
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    return pieces.join(place(pieces, length), "piece").drop("piece")
 
 
 def place(pieces: DataFrame, length: int = 4096) -> DataFrame:
-    """Add sequence_id and offset to pieces with columns doc_id, start and length."""
+    """piece, sequence_id and offset for a stored table of pieces: piece (unique), doc_id, start and length.
+
+    Ids stay where they are: only these few numbers are sorted and looked up.
+    """
     counts = dict(pieces.groupBy("length").count().collect())  # at most ``length`` rows
     placements = shortest_pack_first(counts, length)
     numbered = with_rank(
-        pieces.withColumn("_key", F.xxhash64("doc_id", "start")),
-        ["length"], ["_key", "doc_id", "start"],
-        F.floor((F.col("_key") / 2.0**64 + 0.5) * shuffle_partitions(pieces)), "_number",
-    ).drop("_key")
-    added = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
-    schema = T.StructType([*pieces.schema.fields, *added])
-    return numbered.mapInArrow(_look_up(placements), schema)
+        pieces.select("piece", "length", F.xxhash64("doc_id", "start").alias("_key")),
+        ["length"], ["_key", "piece"],
+        F.floor((F.col("_key") / 2.0**64 + 0.5) * shuffle_partitions(pieces)), "number",
+    )
+    return numbered.mapInArrow(_look_up(placements), "piece long, sequence_id long, offset long")
 
 
 def shortest_pack_first(counts: dict[int, int], length: int) -> np.ndarray:
@@ -113,7 +114,7 @@ def _look_up(placements: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, numbers = batch.column("length").to_numpy(), batch.column("_number").to_numpy()
+            sizes, numbers = batch.column("length").to_numpy(), batch.column("number").to_numpy()
             sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
             order = np.argsort(sizes, kind="stable")
             for some in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(order) else []:
@@ -121,7 +122,7 @@ def _look_up(placements: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 at = np.searchsorted(rows[:, 1], numbers[some], side="right") - 1
                 sequence[some] = rows[at, 2] + numbers[some] - rows[at, 1]
                 offset[some] = rows[at, 3]
-            table = batch.drop_columns(["_number"])
-            yield table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+            columns = [batch.column("piece"), pa.array(sequence), pa.array(offset)]
+            yield pa.RecordBatch.from_arrays(columns, ["piece", "sequence_id", "offset"])
 
     return run

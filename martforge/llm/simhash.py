@@ -57,7 +57,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     member = folded.join(groups, folded["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    named = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join below is free to split a component that holds much of the corpus.
+    named = stored(member.groupBy("component").agg(F.min("first_id").alias("component_id")), "group-names")
     component = member.join(named, "component").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
