@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from martforge import queries
 from martforge.plans import reports
-from martforge.plans.refresh import build_mart, full_refresh, read_mart, stage_tables
+from martforge.plans.refresh import DEFAULT_JDBC_PARTITIONS, build_mart, full_refresh, read_mart, stage_tables
 from martforge.plans.star import StarOptions
 from martforge.session import apply_recommended_conf
 from martforge.sources.jdbc import JdbcSource
@@ -46,8 +46,12 @@ def _parser() -> argparse.ArgumentParser:
         sp.add_argument("--password-env", help="name of the environment variable holding the password")
         sp.add_argument("--jdbc-driver")
         sp.add_argument("--jdbc-schema", help="schema qualifier of the source tables")
+        sp.add_argument(
+            "--jdbc-name", action="append", default=[], metavar="TABLE=NAME",
+            help="the database's own name of a source table, e.g. retail_orders=orders",
+        )
         sp.add_argument("--jdbc-quote", default='"', help="identifier quote character of the database")
-        sp.add_argument("--jdbc-partitions", type=int, default=1, help="parallel range reads per table")
+        sp.add_argument("--jdbc-partitions", type=int, default=4, help="parallel range reads per table")
 
     def star_args(sp: argparse.ArgumentParser) -> None:
         sp.add_argument("--load-date", help="load date stamped on fact rows (default: today)")
@@ -97,6 +101,7 @@ def _source(args: argparse.Namespace) -> str | JdbcSource:
         return JdbcSource(
             url=args.jdbc_url, user=args.jdbc_user, password=password, driver=args.jdbc_driver,
             schema=args.jdbc_schema, quote=args.jdbc_quote,
+            names=dict(pair.split("=", 1) for pair in args.jdbc_name),
         )
     if not args.source:
         raise SystemExit("give --source or --jdbc-url")
@@ -117,9 +122,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command in ("refresh", "stage"):
         source = _source(args)
         partitions = None
-        if isinstance(source, JdbcSource) and args.jdbc_partitions > 1:
-            large = ("customers", "order_items", "retail_orders", "products")
-            partitions = {name: args.jdbc_partitions for name in large}
+        if isinstance(source, JdbcSource):
+            partitions = {name: args.jdbc_partitions for name in DEFAULT_JDBC_PARTITIONS}
         if args.command == "refresh":
             result = full_refresh(spark, source, args.staging, args.mart, _options(args), partitions)
         else:

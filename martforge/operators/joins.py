@@ -5,9 +5,10 @@ a bound; beyond the bound the join shuffles. A shuffled join on a key that
 holds a large share of the rows (the guest-checkout customer, the best-selling
 product) would put all of that key's rows into one task, so hot keys found in
 a sample of the large side are split: their large-side rows are spread over
-``salt_buckets`` sub-keys by a deterministic hash of the row, and their lookup
-rows are repeated once per sub-key. Other keys keep a single sub-key, so the
-lookup side grows only by the hot keys' rows. Keys of several columns are
+sub-keys by a deterministic hash of the row, and their lookup rows are
+repeated once per sub-key. A key gets as many sub-keys as it would fill shuffle
+partitions, so the split follows the data and the cluster. Other keys keep a
+single sub-key, so the lookup side grows only by the hot keys' rows. Keys of several columns are
 hashed into one column for this; the column equalities stay in the join.
 
 The sub-key hashes the row together with its input partition id, so even many
@@ -19,6 +20,7 @@ before.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_ROWS = 200_000
-DEFAULT_SALT_BUCKETS = 32
 # A key needs at least this many rows before splitting it pays for the extra lookup copies.
 DEFAULT_MIN_HOT_ROWS = 100_000
 
@@ -42,20 +43,24 @@ class JoinPolicy:
     Spark's planner, for building a plan only to validate it. ``hot_share=None``
     derives the share from the session: a key is hot once it holds about four
     shuffle partitions' worth of rows (at most ``DEFAULT_HOT_SHARE``), so the
-    bar falls as the cluster's partition count grows.
+    bar falls as the cluster's partition count grows. ``salt_buckets`` fixes
+    the number of sub-keys per hot key instead of deriving it from the key's share.
     """
 
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
     hot_share: float | None = None
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
-    salt_buckets: int = DEFAULT_SALT_BUCKETS
+    salt_buckets: int | None = None
 
     def share_for(self, df: DataFrame) -> float:
         """The share of rows that makes a key of ``df`` hot under this policy."""
         if self.hot_share is not None:
             return self.hot_share
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        return min(DEFAULT_HOT_SHARE, 4.0 / max(1, partitions))
+        return min(DEFAULT_HOT_SHARE, 4.0 / _partitions(df))
+
+
+def _partitions(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -83,8 +88,8 @@ def hot_keys(
     seed: int = 11,
     total_rows: int | None = None,
     min_rows: int = DEFAULT_MIN_HOT_ROWS,
-) -> list:
-    """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows.
+) -> dict:
+    """Non-null values of ``key`` estimated to hold at least ``min_share`` of the rows, with their shares.
 
     Only keys with an estimated ``min_rows`` rows or more qualify, so small
     tables return nothing without sampling. Estimated from a Bernoulli sample
@@ -94,7 +99,7 @@ def hot_keys(
     """
     n = df.count() if total_rows is None else total_rows
     if n == 0 or n < min_rows:
-        return []
+        return {}
     fraction = min(1.0, sample_rows / n)
     threshold = max(2.0, max(min_share * n, min_rows) * fraction)
     rows = (
@@ -108,7 +113,15 @@ def hot_keys(
         .limit(int(2 / min_share) + 1)
         .collect()
     )
-    return [r[0] for r in rows]
+    return {r[0]: min(1.0, r[1] / (fraction * n)) for r in rows}
+
+
+def sub_keys(share: float, partitions: int) -> int:
+    """Into how many parts to split a key with this share of the rows: a power of two, two at least.
+
+    Each part then holds at most about one shuffle partition's worth of rows.
+    """
+    return 2 ** max(1, math.ceil(math.log2(max(1.0, share * partitions))))
 
 
 def salted_join(
@@ -116,41 +129,44 @@ def salted_join(
     small: DataFrame,
     big_key: str,
     small_key: str,
-    hot: Sequence,
+    hot: Mapping,
     how: str = "inner",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
     salt_cols: Sequence[str] | None = None,
     null_safe: bool = False,
     also: Callable[[DataFrame, DataFrame], Column] | None = None,
 ) -> DataFrame:
-    """Shuffle join on ``big_key == small_key`` with the ``hot`` keys split ``salt_buckets`` ways.
+    """Shuffle join on ``big_key == small_key`` with the ``hot`` keys split into sub-keys.
 
-    ``also`` adds conditions built from the two (salted) sides, such as the
-    column equalities behind a hashed composite key.
+    ``hot`` maps keys to their share of ``big``, which sets the number of their
+    sub-keys unless ``salt_buckets`` does. ``also`` adds conditions built from
+    the two (salted) sides, such as the column equalities behind a hashed
+    composite key. Lookup rows are repeated per sub-key, so joins that keep
+    unmatched lookup rows (right, full) are refused.
     """
+    if how.replace("_", "").lower() in ("right", "rightouter", "full", "fullouter", "outer"):
+        raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+    # Fresh column identities: both sides may stem from one table.
+    small = small.select(*[F.col(c).alias(c) for c in small.columns])
     if not hot:
         cond = big[big_key].eqNullSafe(small[small_key]) if null_safe else big[big_key] == small[small_key]
         if also is not None:
             cond = cond & also(big, small)
         return big.join(small, cond, how)
-    hot_values = list(hot)
+    by_parts: dict[int, list] = {}
+    for key, share in hot.items():
+        by_parts.setdefault(salt_buckets or sub_keys(share, _partitions(big)), []).append(key)
+
+    def parts(key: str) -> Column:
+        out = F.lit(1)
+        for n, keys in by_parts.items():
+            out = F.when(F.col(key).isin(keys), F.lit(n)).otherwise(out)
+        return out.cast("long")
+
     cols = list(salt_cols) if salt_cols else big.columns
-    big_salted = big.withColumn(
-        "_salt",
-        F.when(
-            F.col(big_key).isin(hot_values),
-            F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cols]), F.lit(salt_buckets)),
-        ).otherwise(F.lit(0).cast("long")),
-    )
-    small_salted = small.withColumn(
-        "_salt",
-        F.explode(
-            F.when(
-                F.col(small_key).isin(hot_values),
-                F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")),
-            ).otherwise(F.array(F.lit(0).cast("long")))
-        ),
-    )
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cols])
+    big_salted = big.withColumn("_salt", F.pmod(row_hash, parts(big_key)))
+    small_salted = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), parts(small_key) - 1)))
     key_match = (
         big_salted[big_key].eqNullSafe(small_salted[small_key])
         if null_safe
@@ -177,6 +193,7 @@ def lookup_join(
     null_safe: bool = False,
     small_rows: int | None = None,
     big_rows: int | None = None,
+    hot: Mapping | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on pairwise equal keys.
 
@@ -184,8 +201,9 @@ def lookup_join(
     names of the two sides must not collide. ``small`` is broadcast when it
     has at most ``policy.max_broadcast_rows`` rows (counted, not guessed,
     unless the caller already knows ``small_rows``); otherwise the join
-    shuffles, splitting hot keys of a single-column key (``big_rows``, if
-    known, saves counting ``big`` again for that).
+    shuffles, splitting hot keys (``big_rows``, if known, saves counting
+    ``big`` again for that). ``hot`` names them if they are known; pass ``{}``
+    for a ``big`` that was aggregated by the key, so it is neither counted nor sampled.
     """
     cond = None
     for bk, sk in zip(big_keys, small_keys):
@@ -196,11 +214,14 @@ def lookup_join(
     rows = small.count() if small_rows is None else small_rows
     if rows <= policy.max_broadcast_rows:
         return big.join(F.broadcast(small), cond, how)
+    if hot is not None and len(big_keys) != 1:
+        raise ValueError("hot keys can be given for a single key column only")
     if len(big_keys) != 1:
         return _composite_salted_join(big, small, big_keys, small_keys, how, policy, cond, null_safe, big_rows)
-    hot = hot_keys(
-        big, big_keys[0], min_share=policy.share_for(big), total_rows=big_rows, min_rows=policy.min_hot_rows
-    )
+    if hot is None:
+        hot = hot_keys(
+            big, big_keys[0], min_share=policy.share_for(big), total_rows=big_rows, min_rows=policy.min_hot_rows
+        )
     return salted_join(
         big, small, big_keys[0], small_keys[0], hot, how, policy.salt_buckets, salt_cols, null_safe
     )

@@ -133,16 +133,15 @@ def number_keys(
 ) -> DataFrame:
     """Number already-distinct ``keys`` 1..N in ascending key order (nulls first)."""
     order = [F.col(c).asc_nulls_first() for c in key_cols]
+    fields = [keys.schema[c] for c in key_cols]
+    for field in fields:  # checked at every size, so a table can't outgrow its key's type
+        if not isinstance(field.dataType, _SPLITTABLE):
+            raise TypeError(f"cannot freeze split points for column {field.name} of type {field.dataType}")
     n = keys.count()
     if n <= keys_per_task:
         # Bounded by keys_per_task, so one task may sort them.
         return keys.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
-    fields = [keys.schema[c] for c in key_cols]
-    for field in fields:
-        if not isinstance(field.dataType, _SPLITTABLE):
-            raise TypeError(f"cannot freeze split points for column {field.name} of type {field.dataType}")
-
     buckets = min(MAX_BUCKETS, math.ceil(n / keys_per_task))
     fraction = min(1.0, samples_per_bucket * buckets / n)
     sample: list = []

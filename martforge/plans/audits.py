@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import lookup_join, row_counts
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, row_counts
 from martforge.session import ensure_checkpoint_dir
 
 # Reasons a line never reaches the fact, in the order they are tested.
@@ -227,11 +227,14 @@ def unsold_products(products: DataFrame, order_items: DataFrame) -> DataFrame:
     return ids.join(sold, ids["product_id"] == sold["_pid"], "left_anti")
 
 
-def fact_integrity_check(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+def fact_integrity_check(
+    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Per fact link, the fact's row count and how many rows find no dimension row.
 
     One pass over the fact: each dimension contributes its distinct keys (so
     no fact row multiplies) and a flag; the time link matches null-safely.
+    Large dimensions join by shuffle, where adaptive execution splits skewed keys.
     """
     links = (
         ("customer", "customer_id", dims["dim_customer"], "customer_id", False),
@@ -247,7 +250,8 @@ def fact_integrity_check(fact: DataFrame, dims: Mapping[str, DataFrame]) -> Data
     for name, fk, dim, dk, null_safe in links:
         keys = dim.select(F.col(dk).alias(f"_{name}_key")).distinct().withColumn(f"_{name}_found", F.lit(True))
         rows = lookup_join(
-            rows, keys, [fk], [f"_{name}_key"], how="left", null_safe=null_safe, small_rows=bounds[name]
+            rows, keys, [fk], [f"_{name}_key"], how="left", null_safe=null_safe,
+            policy=policy, small_rows=bounds[name], hot={},
         )
     agg = rows.agg(
         F.count(F.lit(1)).cast("long").alias("_n"),

@@ -35,6 +35,21 @@ def dim_city(customers: DataFrame, keys_per_task: int = DEFAULT_KEYS_PER_TASK) -
     return dense_keys(pairs, ["city_name", "city_state"], "city_id", keys_per_task=keys_per_task)
 
 
+def extend_dim_city(dim_city: DataFrame, customers: DataFrame, keys_per_task: int = DEFAULT_KEYS_PER_TASK) -> DataFrame:
+    """``dim_city`` with the cities of more ``customers`` added; cities already in it keep their key.
+
+    New pairs are numbered after the largest key, by city then state. Adding the same customers
+    again changes nothing. The new rows are stored in the checkpoint folder, so the result
+    may replace the table that ``dim_city`` was read from once it is stored itself.
+    """
+    pairs = customers.select(F.col("customer_city").alias("city_name"), F.col("customer_state").alias("city_state"))
+    known = dim_city.select(F.col("city_name").alias("_name"), F.col("city_state").alias("_state"))
+    same = pairs["city_name"].eqNullSafe(known["_name"]) & pairs["city_state"].eqNullSafe(known["_state"])
+    new = dense_keys(pairs.distinct().join(known, same, "left_anti"), ["city_name", "city_state"], "city_id", keys_per_task)
+    last = dim_city.agg(F.coalesce(F.max("city_id"), F.lit(0)).alias("last")).first()["last"]
+    return dim_city.unionByName(new.withColumn("city_id", F.col("city_id") + last))
+
+
 def dim_customer(
     customers: DataFrame,
     label: str = DEFAULT_EMAIL_LABEL,

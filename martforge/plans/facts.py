@@ -185,15 +185,15 @@ def fact_grain(with_status: bool = False) -> list[str]:
 
 def hot_orders(
     order_items: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, line_rows: int | None = None
-) -> tuple[int | None, list]:
+) -> tuple[int | None, dict]:
     """The lines' row count and the order ids holding enough lines to be split.
 
     One column of the raw lines is enough to find them; ``line_rows`` saves
-    counting the lines again. Returns ``(None, [])`` when the policy runs no
+    counting the lines again. Returns ``(None, {})`` when the policy runs no
     size checks.
     """
     if policy.max_broadcast_rows is None:
-        return None, []
+        return None, {}
     n_lines = order_items.count() if line_rows is None else line_rows
     hot = hot_keys(
         order_items.select("order_item_order_id"), "order_item_order_id",
@@ -207,7 +207,7 @@ def joined_lines(
     lookups: FactLookups,
     policy: JoinPolicy = DEFAULT_POLICY,
     line_rows: int | None = None,
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Every (line, parent combination) that reaches the fact, with the line's measures.
 
@@ -256,7 +256,7 @@ def fact_from_lines(
     load_date: dt.date | str | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
     line_rows: int | None = None,
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """The fact rows produced by ``order_items`` against resolved lookups."""
     rows = joined_lines(order_items, lookups, policy, line_rows, hot)

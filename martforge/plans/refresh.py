@@ -37,6 +37,8 @@ JDBC_SPLIT_COLUMNS = {
     "retail_orders": "order_id",
     "products": "product_id",
 }
+# Key ranges read at once from the tables that grow; the others take one read.
+DEFAULT_JDBC_PARTITIONS = {"customers": 4, "order_items": 4, "retail_orders": 4, "products": 4}
 
 
 def read_source(
@@ -45,9 +47,12 @@ def read_source(
     name: str,
     jdbc_partitions: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """One source table from a Parquet root or a database."""
+    """One source table from a Parquet root or a database.
+
+    ``jdbc_partitions`` sets the parallel key ranges per table, in place of ``DEFAULT_JDBC_PARTITIONS``.
+    """
     if isinstance(source, JdbcSource):
-        n = (jdbc_partitions or {}).get(name, 1)
+        n = (DEFAULT_JDBC_PARTITIONS if jdbc_partitions is None else jdbc_partitions).get(name, 1)
         return read_jdbc(spark, source, name, JDBC_SPLIT_COLUMNS.get(name), n)
     return spark.read.parquet(table_path(source, name))
 
@@ -106,7 +111,7 @@ def stage_tables(
     """
     names = list(names)
     if isinstance(source, str):
-        check_disjoint_roots(source, staging_root)
+        check_disjoint_roots(spark, source, staging_root)
 
     def copy(name: str) -> Callable[[], None]:
         def run() -> None:
@@ -136,7 +141,7 @@ def build_mart(
     dimensions it reads are stored. Returns table_name and row_count per
     mart table, read back from storage.
     """
-    check_disjoint_roots(staging_root, mart_root)
+    check_disjoint_roots(spark, staging_root, mart_root)
     tables = load_tables(spark, staging_root)
     require_valid_sources(tables)
     wanted = [t for t in MART_TABLES if only is None or t in set(only)]
@@ -149,9 +154,6 @@ def build_mart(
     if "fact_sales" in needed:
         plan_check = replace(options, join_policy=PLAN_ONLY)
         planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned.get("dim_status"), plan_check)
-    checked = {name: planned[name].schema for name in wanted}
-    if len(checked) != len(wanted):
-        raise RuntimeError("mart plans could not all be built")
 
     dims = [n for n in wanted if n != "fact_sales"]
     _run_all({n: (lambda n=n: write_table(planned[n], table_path(mart_root, n))) for n in dims}, parallel_writes)
@@ -179,7 +181,7 @@ def full_refresh(
     table_name and row_count of each mart table, read back.
     """
     roots = [staging_root, mart_root] + ([source] if isinstance(source, str) else [])
-    check_disjoint_roots(*roots)
+    check_disjoint_roots(spark, *roots)
     stage_tables(spark, source, staging_root, SOURCE_TABLES, jdbc_partitions)
     return build_mart(spark, staging_root, mart_root, options, total_of=total_of)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import iso_weekday, semester
-from martforge.operators.joins import lookup_join
+from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 
 REPORT_MONEY = "decimal(38,2)"
 
@@ -100,24 +100,28 @@ def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     return _top(agg, "product_id", k).select("sales_rank", "product_id", "sales_amount", "units_sold")
 
 
-def top_cities_by_revenue(fact: DataFrame, dim_city: DataFrame, k: int = 10) -> DataFrame:
+def top_cities_by_revenue(
+    fact: DataFrame, dim_city: DataFrame, k: int = 10, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The k buyer cities with the highest total money, named from the city dimension."""
     agg = fact.groupBy("city_id").agg(_money_sum())
     top = _top(agg, "city_id", k)
     names = dim_city.select(F.col("city_id").alias("_cid"), "city_name", "city_state")
-    return lookup_join(top, names, ["city_id"], ["_cid"]).select(
+    return lookup_join(top, names, ["city_id"], ["_cid"], policy=policy, hot={}).select(
         "sales_rank", "city_id", "city_name", "city_state", "sales_amount"
     )
 
 
-def approx_distinct_buyers_by_department_month(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers per department and month (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_buyers_by_department_month(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers per department and month (HyperLogLog sketches of 2 ** ``lg_k`` registers).
+
+    Small groups are counted exactly; the relative error of large ones is below 1%.
 
     Each task keeps one fixed-size sketch per group, so the shuffle carries
     sketches, not customer ids, however long the history.
     """
     return _dated(fact).groupBy("department_id", _year(), _month()).agg(
-        F.approx_count_distinct("customer_id", rsd=rsd).cast("long").alias("buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).cast("long").alias("buyers")
     )
 
 
@@ -162,24 +166,28 @@ def order_value_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_city_state(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+def sales_by_city_state(
+    fact: DataFrame, dim_city: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Money, units and distinct orders per buyer city (name and state from the city dimension)."""
     agg = fact.groupBy("city_id").agg(_money_sum(), _units_sum(), _orders())
     names = dim_city.select(F.col("city_id").alias("_cid"), "city_name", "city_state")
-    return lookup_join(agg, names, ["city_id"], ["_cid"]).select(
+    return lookup_join(agg, names, ["city_id"], ["_cid"], policy=policy, hot={}).select(
         "city_name", "city_state", "sales_amount", "units_sold", "order_count"
     )
 
 
-def sales_by_state(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
+def sales_by_state(
+    fact: DataFrame, dim_city: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Money, units and distinct buying customers per buyer state.
 
-    The state is attached first (a map-side join while the city dimension is
-    small), so the distinct count needs only its own two aggregation steps.
+    The fact is first reduced to one row per city and customer, so no city's
+    lines meet in one task when the state is attached.
     """
     states = dim_city.select(F.col("city_id").alias("_cid"), "city_state")
-    rows = fact.select("city_id", "customer_id", "sales_amount", "units_sold")
-    joined = lookup_join(rows, states, ["city_id"], ["_cid"])
+    rows = fact.groupBy("city_id", "customer_id").agg(_money_sum(), _units_sum())
+    joined = lookup_join(rows, states, ["city_id"], ["_cid"], policy=policy, hot={})
     return joined.groupBy("city_state").agg(
         _money_sum(),
         _units_sum(),
@@ -187,31 +195,33 @@ def sales_by_state(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_category_month(fact: DataFrame, categories: DataFrame) -> DataFrame:
+def sales_by_category_month(
+    fact: DataFrame, categories: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Money and units per category and calendar month, with the category's name."""
     agg = _dated(fact).groupBy("category_id", _year(), _month()).agg(_money_sum(), _units_sum())
     names = _names(categories, "category_id", "category_name").withColumnRenamed("category_id", "_cid")
-    return lookup_join(agg, names, ["category_id"], ["_cid"], how="left").select(
+    return lookup_join(agg, names, ["category_id"], ["_cid"], how="left", policy=policy, hot={}).select(
         "category_id", "category_name", "year", "month", "sales_amount", "units_sold"
     )
 
 
 def sales_by_department_category(
-    fact: DataFrame, departments: DataFrame, categories: DataFrame
+    fact: DataFrame, departments: DataFrame, categories: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Money and units per department and category over the whole history, with names."""
     agg = fact.groupBy("department_id", "category_id").agg(_money_sum(), _units_sum())
     deps = _names(departments, "department_id", "department_name").withColumnRenamed("department_id", "_did")
     cats = _names(categories, "category_id", "category_name").withColumnRenamed("category_id", "_cid")
-    named = lookup_join(agg, deps, ["department_id"], ["_did"], how="left")
-    named = lookup_join(named, cats, ["category_id"], ["_cid"], how="left")
+    named = lookup_join(agg, deps, ["department_id"], ["_did"], how="left", policy=policy, hot={})
+    named = lookup_join(named, cats, ["category_id"], ["_cid"], how="left", policy=policy, hot={})
     return named.select(
         "department_id", "department_name", "category_id", "category_name", "sales_amount", "units_sold"
     )
 
 
 def sales_by_department_quarter(
-    fact: DataFrame, dim_department: DataFrame, dim_time: DataFrame
+    fact: DataFrame, dim_department: DataFrame, dim_time: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Money and units per department name, year and quarter, through the star's joins.
 
@@ -224,18 +234,87 @@ def sales_by_department_quarter(
     )
     times = dim_time.select(F.col("date").alias("_date"), "year", "trimester")
     deps = dim_department.select(F.col("department_id").alias("_did"), "department_name")
-    joined = lookup_join(per_day, times, ["order_date"], ["_date"])
-    joined = lookup_join(joined, deps, ["department_id"], ["_did"])
+    joined = lookup_join(per_day, times, ["order_date"], ["_date"], policy=policy, hot={})
+    joined = lookup_join(joined, deps, ["department_id"], ["_did"], policy=policy, hot={})
     return joined.groupBy("department_name", "year", "trimester").agg(
         _money_sum("_amount"), _units_sum("_units")
     )
 
 
-def sales_by_status(fact_with_status: DataFrame, dim_status: DataFrame) -> DataFrame:
+def sales_cube(fact: DataFrame, dim_city: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Money, units, orders and buyers by department, buyer state and year, with every subtotal.
+
+    ``by_department``, ``by_state`` and ``by_year`` tell a subtotal's null from a missing value. The
+    fact is first reduced to one row per order, buyer and attribute values; only those rows are
+    repeated for the eight groupings.
+    """
+    attributes = ["department_id", "city_state", "order_year"]
+    rows = fact.groupBy("city_id", "department_id", F.year("order_date").alias("order_year"), "order_id", "customer_id").agg(
+        _money_sum(), _units_sum()
+    )
+    states = dim_city.select(F.col("city_id").alias("_cid"), "city_state")
+    rows = lookup_join(rows, states, ["city_id"], ["_cid"], policy=policy, hot={})
+    flags = [(F.grouping(a) == 0).alias(name) for a, name in zip(attributes, ("by_department", "by_state", "by_year"))]
+    return rows.cube(*attributes).agg(
+        *flags, _money_sum(), _units_sum(), _orders(), F.countDistinct("customer_id").cast("long").alias("customer_count")
+    ).select(
+        "by_department", "by_state", "by_year", *attributes, "sales_amount", "units_sold", "order_count", "customer_count"
+    )
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Per month of first purchase and month after it: how many of its customers bought again.
+
+    A customer's months are few, whatever they bought, so they travel as one row per customer.
+    """
+    month = F.trunc(F.col("order_date").cast("date"), "month")
+    bought = _dated(fact).groupBy("customer_id").agg(
+        F.min(month).alias("first_month"), F.collect_set(month).alias("months")
+    )
+    later = bought.select("first_month", F.explode("months").alias("month"))
+    apart = 12 * (F.year("month") - F.year("first_month")) + F.month("month") - F.month("first_month")
+    counts = later.groupBy("first_month", apart.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).cast("long").alias("customers")
+    )
+    start = F.when(F.col("months_later") == 0, F.col("customers"))
+    cohort = F.max(start).over(Window.partitionBy("first_month"))
+    return counts.select("first_month", "months_later", cohort.alias("cohort_size"), "customers")
+
+
+def products_bought_together(fact: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products that most orders hold beside it.
+
+    An order's products are paired within the order only, each pair once; pair counts are summed in
+    every task before they are shuffled, so a best seller costs no more than its different partners.
+    """
+    bought = fact.select("order_id", "product_id").distinct()
+    other = bought.select(F.col("order_id").alias("_order"), F.col("product_id").alias("other_product_id"))
+    together = (bought["order_id"] == other["_order"]) & (F.col("product_id") < F.col("other_product_id"))
+    pairs = bought.join(other, together).groupBy("product_id", "other_product_id").agg(
+        F.count(F.lit(1)).cast("long").alias("order_count")
+    )
+    both_ways = pairs.select(
+        "order_count",
+        F.inline(F.array(*[
+            F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
+            for a, b in (("product_id", "other_product_id"), ("other_product_id", "product_id"))
+        ])),
+    )
+    order = Window.partitionBy("product_id").orderBy(F.col("order_count").desc(), "other_product_id")
+    top = both_ways.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    orders = bought.groupBy(F.col("product_id").alias("_pid")).agg(F.count(F.lit(1)).alias("_orders"))
+    return top.join(orders, top["product_id"] == orders["_pid"]).select(
+        "product_id", "position", "other_product_id", "order_count", (F.col("order_count") / F.col("_orders")).alias("share")
+    )
+
+
+def sales_by_status(
+    fact_with_status: DataFrame, dim_status: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Money, units and distinct orders per order status, through the status key."""
     agg = fact_with_status.groupBy("status_id").agg(_money_sum(), _units_sum(), _orders())
     names = dim_status.select(F.col("status_id").alias("_sid"), "status_name")
-    return lookup_join(agg, names, ["status_id"], ["_sid"]).select(
+    return lookup_join(agg, names, ["status_id"], ["_sid"], policy=policy, hot={}).select(
         "status_name", "sales_amount", "units_sold", "order_count"
     )
 

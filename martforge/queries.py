@@ -116,6 +116,30 @@ def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, root, "fact-sales", ["dim_city", "fact_sales"])["fact_sales"]
 
 
+def fact_sales_hot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact of the peak season, kept in tables of its own."""
+    parents = ("departments", "categories", "products", "customers")
+    t = _tables(spark, root, (*parents, "peak_orders", "peak_order_items"))
+    t |= {"retail_orders": t["peak_orders"], "order_items": t["peak_order_items"]}
+    return build_fact_sales(t, dims.dim_city(t["customers"]), LOAD_DATE)
+
+
+def dim_city_large(spark: SparkSession, root: str) -> DataFrame:
+    """City keys of the marketplace's customers, most of whom live in a city of their own."""
+    return dims.dim_city(_tables(spark, root, ["marketplace_customers"])["marketplace_customers"])
+
+
+def extend_city_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Store the city dimension, then add the marketplace's cities in its place."""
+    mart = scratch_dir(spark, "extended-city")
+    run_build_mart(spark, root, mart, STAR, only=["dim_city"])
+    path = table_path(mart, "dim_city")
+    more = _tables(spark, root, ["marketplace_customers"])["marketplace_customers"]
+    extended = dims.extend_dim_city(read_table(spark, path), more).checkpoint()
+    write_table(extended, path)
+    return read_table(spark, path)
+
+
 def _city_and_status(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """City and status keys, built side by side (each runs its own key job)."""
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -205,6 +229,19 @@ def sales_by_department_quarter(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    _, city, fact = _fact(spark, root)
+    return reports.sales_cube(fact, city)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_retention(_fact(spark, root)[2])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return reports.products_bought_together(_fact(spark, root)[2])
+
+
 def sales_by_status(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     city, status = _city_and_status(t)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -21,8 +22,11 @@ def write_table(
     (Plain Parquet has no multi-table transaction either: a stop between two
     tables' writes leaves a mix, which a rerun repairs.) With
     ``partition_by`` the folder gets one sub-folder per value, and readers
-    filtering on it skip the others.
+    filtering on it skip the others; rows are first brought together by those
+    values, in parts of even size, so each sub-folder holds few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     # Static mode replaces the whole folder even where a session defaults to dynamic
     # partition overwrite, which would keep partitions missing from the new data.
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -40,22 +44,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/")
-    for prefix in ("file://",):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-    return p + "/"
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, without doubled slashes, dots or a trailing slash."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    full = path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toUri().normalize()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath().rstrip('/')}/"
 
 
-def check_disjoint_roots(*roots: str) -> None:
-    """Reject roots that are equal or nested in one another.
+def check_disjoint_roots(spark: SparkSession, *roots: str) -> None:
+    """Reject roots that are equal or nested in one another, however they are spelled.
 
     Overwriting a folder that is also being read deletes the input before the
-    job has read it, so staging and mart roots must not overlap.
+    job has read it, so source, staging and mart roots must not overlap.
     """
-    norm = [_normalise(r) for r in roots]
-    for i, a in enumerate(norm):
-        for b in norm[i + 1:]:
+    full = [_qualified(spark, r) for r in roots]
+    for i, a in enumerate(full):
+        for j, b in enumerate(full[:i]):
             if a.startswith(b) or b.startswith(a):
-                raise ValueError(f"roots overlap: {roots[norm.index(a)]!r} and {roots[norm.index(b)]!r}")
+                raise ValueError(f"roots overlap: {roots[j]!r} and {roots[i]!r}")

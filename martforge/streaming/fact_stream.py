@@ -34,6 +34,13 @@ LINE_COLUMNS = (
 )
 
 
+def _partials_schema(with_status: bool) -> T.StructType:
+    """Columns of the stored partial sums; given when reading, as a stream without sales stores no file."""
+    kinds = {"order_date": "timestamp_ntz"}
+    grain = [f"{name} {kinds.get(name, 'long')}" for name in fact_grain(with_status)]
+    return T.StructType.fromDDL(", ".join([*grain, f"sales_amount {FACT_MONEY}", "units_sold long", "batch_id long"]))
+
+
 def _partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
     rows = joined_lines(batch, lookups, policy)
     return rows.groupBy(*fact_grain(lookups.with_status)).agg(
@@ -86,14 +93,18 @@ def maintain_fact(
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            _partials(batch, lookups, policy)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(partials_root)
-        )
+        batch = batch.persist()  # counted, sampled and joined, but read once
+        try:
+            (
+                _partials(batch, lookups, policy)
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(partials_root)
+            )
+        finally:
+            batch.unpersist()
 
     writer = lines.select(*LINE_COLUMNS).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint_dir)
@@ -183,7 +194,7 @@ def read_stream_fact(
     pruning), so reading does not grow with the age of the stream.
     """
     grain = fact_grain(with_status)
-    parts = spark.read.parquet(partials_root)
+    parts = spark.read.schema(_partials_schema(with_status)).parquet(partials_root)
     done = _latest_rollup(spark, compacted_root)
     if done is not None:
         rollup = spark.read.parquet(compacted_root).where(F.col("through") == done)

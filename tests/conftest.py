@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 SOURCE_TABLES = ("departments", "categories", "products", "customers", "retail_orders", "order_items")
+OTHER_TABLES = ("marketplace_customers", "peak_orders", "peak_order_items")
 
 
 def data_dir(name: str) -> str:
@@ -42,7 +43,7 @@ def spark():
 
 def duck_over(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in (*SOURCE_TABLES, *(t for t in OTHER_TABLES if os.path.exists(f"{root}/{t}.parquet"))):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

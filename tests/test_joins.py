@@ -7,8 +7,9 @@ import io
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from martforge.operators.joins import JoinPolicy, hot_keys, lookup_join, salted_join
+from martforge.operators.joins import JoinPolicy, hot_keys, lookup_join, salted_join, sub_keys
 from martforge.plans import relations as rel
 from martforge.plans.sql import reference_sql
 from martforge.sources.tables import load_tables
@@ -30,15 +31,15 @@ def skewed(spark):
 
 def test_hot_keys_finds_the_third(skewed):
     big, _ = skewed
-    assert hot_keys(big, "k", min_share=0.2, min_rows=100) == [1]
-    assert hot_keys(big, "k", min_share=0.2) == []  # too few rows to be worth splitting
+    assert hot_keys(big, "k", min_share=0.2, min_rows=100).keys() == {1}
+    assert hot_keys(big, "k", min_share=0.2) == {}  # too few rows to be worth splitting
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
 def test_salted_join_equals_plain_join(skewed, how):
     big, small = skewed
     plain = big.join(small, big["k"] == small["key"], how)
-    salted = salted_join(big, small, "k", "key", hot=[1, 2], how=how, salt_buckets=5)
+    salted = salted_join(big, small, "k", "key", hot={1: 0.3, 2: 0.1}, how=how, salt_buckets=5)
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
 
 
@@ -90,3 +91,32 @@ def test_composite_hot_keys_are_split(spark, how):
     with contextlib.redirect_stdout(out):
         got.explain()
     assert "_salt" in out.getvalue()
+
+
+@pytest.mark.parametrize("how", ["right", "full_outer", "outer"])
+def test_joins_that_keep_lookup_rows_are_refused(skewed, how):
+    big, small = skewed
+    with pytest.raises(ValueError, match="repeat"):
+        salted_join(big, small, "k", "key", hot={1: 0.3}, how=how)
+
+
+@pytest.mark.parametrize(("share", "partitions", "parts"), [(0.1, 8, 2), (0.1, 200, 32), (1 / 3, 20_000, 8192)])
+def test_split_follows_share_and_cluster(share, partitions, parts):
+    assert sub_keys(share, partitions) == parts
+    assert share / parts <= 1.0001 / partitions or parts == 2
+
+
+def test_no_task_gets_much_more_than_the_average(spark):
+    """One key holds half of the rows; its sub-keys share them evenly."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(64_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
+        hot = hot_keys(rows, "k", min_share=0.1, min_rows=1000)
+        parts = sub_keys(hot[0], 64)
+        sizes = rows.where("k = 0").groupBy(F.pmod(F.xxhash64(F.spark_partition_id(), "k", "id"), F.lit(parts))).count()
+        assert parts >= 32 and max(r["count"] for r in sizes.collect()) < 3 * 64_000 / 64
+        lookup = spark.range(64_000).select(F.col("id").alias("key"))
+        assert salted_join(rows, lookup, "k", "key", hot).count() == 64_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

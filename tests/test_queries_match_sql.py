@@ -29,7 +29,8 @@ JOBS = [
     "full_refresh_readme_options", "mart_sql_report", "sales_by_department_quarter", "sales_by_city_state",
     "sales_by_state", "sales_by_category_month", "sales_by_department_category", "sales_by_status",
     "sales_by_weekday", "sales_by_year_semester", "daily_sales", "order_value_by_month",
-    "status_variants_audit", "city_variants_audit",
+    "status_variants_audit", "city_variants_audit", "sales_cube", "customer_retention", "products_bought_together",
+    "dim_city_large", "extend_city_dimension",
 ]
 
 
@@ -44,3 +45,10 @@ def test_job_matches_reference_sql(spark, folder, job):
     root, con = folder
     df = getattr(q, job)(spark, root)
     assert_same_rows(df, con, reference_sql(SQL_FOR.get(job, job)))
+
+
+def test_peak_season_fact_matches_reference_sql(spark, folder):
+    """A third of these lines belong to one customer, a third to one product."""
+    root, con = folder
+    statement = reference_sql("fact_sales").replace("order_items oi", "peak_order_items oi")
+    assert_same_rows(q.fact_sales_hot_keys(spark, root), con, statement.replace("retail_orders o", "peak_orders o"))

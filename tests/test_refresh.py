@@ -23,12 +23,12 @@ def work():
     return tempfile.mkdtemp(prefix="martforge-refresh-")
 
 
-def test_roots_must_not_overlap():
+def test_roots_must_not_overlap(spark):
     with pytest.raises(ValueError):
-        check_disjoint_roots("/data/x", "/data/x/")
+        check_disjoint_roots(spark, "/data/x", "/data/x/")
     with pytest.raises(ValueError):
-        check_disjoint_roots("/data/x", "/data/x/mart")
-    check_disjoint_roots("/data/x", "/data/xy")
+        check_disjoint_roots(spark, "/data/x", "/data/x/mart")
+    check_disjoint_roots(spark, "/data/x", "/data/xy")
 
 
 def test_staging_copies_all_rows_and_columns(spark, work):
@@ -113,3 +113,19 @@ def test_recommended_settings_do_not_override_the_session(spark):
         assert spark.conf.get(key) == "false"
     finally:
         spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("spelled", ["file:{0}", "file://{0}", "{0}/y/../", "{0}//", "{0}/staging"])
+def test_source_survives_its_other_spellings(spark, tmp_path, spelled):
+    root = str(tmp_path / "source")
+    for name in SOURCE_TABLES:
+        spark.range(3).write.parquet(f"{root}/{name}.parquet")
+    with pytest.raises(ValueError, match="overlap"):
+        stage_tables(spark, root, spelled.format(root))
+    assert all(spark.read.parquet(f"{root}/{name}.parquet").count() == 3 for name in SOURCE_TABLES)
+
+
+def test_partitioned_write_leaves_few_files(spark, tmp_path):
+    rows = spark.range(20_000).select("id", (F.col("id") % 5).alias("part")).repartition(40)
+    write_table(rows, str(tmp_path / "t"), partition_by=["part"])
+    assert max(len(list(p.glob("*.parquet"))) for p in (tmp_path / "t").glob("part=*")) <= 2

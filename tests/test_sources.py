@@ -25,10 +25,10 @@ def test_partitioned_read_back_keeps_types_and_order(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == [(1, 10, "a"), (2, 20, None), (3, 10, "c")]
 
 
-def test_overlap_check_ignores_uri_prefix_and_slashes():
+def test_overlap_check_ignores_uri_prefix_and_slashes(spark):
     with pytest.raises(ValueError):
-        check_disjoint_roots("file:///data/mart", "/data/mart/staging/")
-    check_disjoint_roots("/data/mart", "/data/marts", "/data/staging")
+        check_disjoint_roots(spark, "file:///data/mart", "/data/mart/staging/")
+    check_disjoint_roots(spark, "/data/mart", "/data/marts", "/data/staging")
 
 
 def test_views_are_registered_under_a_prefix(spark):
