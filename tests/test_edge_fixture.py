@@ -88,12 +88,12 @@ def test_status_and_city_keys(tables):
 
 def test_customer_email_and_filler(tables):
     rows = {r.customer_id: r for r in dims.dim_customer(tables["customers"], label="shop").collect()}
-    assert rows[1].customer_email == "Ana.Ruiz@upb.Portlandcom"
-    assert rows[3].customer_email == "Sam.Diaz@upb.San Josecom"
+    assert rows[1].customer_email == "Ana.Ruiz@shop.Portlandcom"
+    assert rows[3].customer_email == "Sam.Diaz@shop.San Josecom"
     assert rows[4].customer_email is None and rows[5].customer_email is None
     assert all(0 <= r.customer_password <= 99 for r in rows.values())
     dotted = {r.customer_id: r.customer_email for r in dims.dim_customer(tables["customers"], "shop", True).collect()}
-    assert dotted[2] == "Li.Wei@upb.Portland.com"
+    assert dotted[2] == "Li.Wei@shop.Portland.com"
 
 
 def test_time_dimension(tables):
