@@ -36,11 +36,16 @@ TITLES = {
     "Russian": ("Господин", "Госпожа"),
 }
 SECRET_BEGINNINGS = ("AKIA", "ghp_", "sk-")
+IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
+# In one run of digits, or in fours (with a rest) or as 4-6-5, as cards print them.
+NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|\.\d)"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)",
-    "number": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\d)",
+    "ip": IP,
+    # A phone number ends where an address or a card number begins.
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-])?|\(\d{2,4}\)[ .-]?)"
+    rf"\d{{2,5}}(?:[ .-]?(?!{IP}|{NUMBER}(?! \d{{4}}))\d{{2,5}}){{1,4}}(?!\d)",
+    "number": NUMBER,
     "secret": rf"(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}}|(?:{'|'.join(SECRET_BEGINNINGS)})[0-9A-Za-z]{{16,64}})(?![0-9A-Za-z])",
     "name": rf"(?<!\w)(?:{'|'.join(t for some in TITLES.values() for t in some)})\.?(?: (?=[A-ZÀ-ÞА-Я])[^\W\d_][\w'-]*){{1,2}}",
 }

@@ -63,6 +63,14 @@ def test_card_numbers_keep_a_valid_check_digit():
         assert _check_digit_fits(surrogates.replace(number)[0]) == _check_digit_fits(number)
 
 
+@pytest.mark.parametrize("first", ["+1 (017) 555-7713", "+33 1 23 45 67 89", "4845168114407329", "4845 1681 1440 7329"])
+@pytest.mark.parametrize("second", ["97.51.17.173", "4845168114407329", "4845 1681 1440 7329", "jane@example.com"])
+def test_neighbours_are_replaced_one_by_one(first, second):
+    surrogates = Surrogates("k")
+    text, n = surrogates.replace(f"{first} {second} and")
+    assert n == 2 and text == f"{surrogates.replace(first)[0]} {surrogates.replace(second)[0]} and"
+
+
 def test_ordinary_text_stays():
     text = "In 2024 we paid 1,299.00 for 12 items (3.5.1) at 10:30; see page 1234. The doctor said Mr. and left. a@b"
     assert Surrogates("k").replace(text) == (text, 0)
