@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martforge.plans import audits, reports
 from martforge.plans import dimensions as dims
 from martforge.plans import relations as rel
+from martforge.plans.clean import build_clean_mart
 from martforge.plans.facts import fact_from_lines, fact_lookups, hot_orders
 from martforge.plans.facts import fact_sales as build_fact_sales
 from martforge.plans.refresh import (
@@ -383,6 +384,14 @@ def build_mart(spark: SparkSession, root: str) -> DataFrame:
     return run_build_mart(spark, root, scratch_dir(spark, "mart"), STAR)
 
 
+def clean_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Build the mart that counts every delivered line once; its stored fact."""
+    apply_recommended_conf(spark)
+    work = scratch_dir(spark, "clean-mart")
+    build_clean_mart(spark, root, f"{work}/clean", f"{work}/mart", STAR)
+    return read_mart(spark, f"{work}/mart", ["fact_sales"])["fact_sales"]
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     apply_recommended_conf(spark)
     work = scratch_dir(spark, "refresh")

@@ -30,7 +30,7 @@ JOBS = [
     "sales_by_state", "sales_by_category_month", "sales_by_department_category", "sales_by_status",
     "sales_by_weekday", "sales_by_year_semester", "daily_sales", "order_value_by_month",
     "status_variants_audit", "city_variants_audit", "sales_cube", "customer_retention", "products_bought_together",
-    "dim_city_large", "extend_city_dimension",
+    "dim_city_large", "extend_city_dimension", "clean_mart",
 ]
 
 
