@@ -11,6 +11,13 @@ their number). This keeps references intact in the whole corpus without a table
 in it: the same original always gets the same surrogate. And two originals never share one: where the
 network leaves the values of that form, or a card's check digit no longer fits as it did, the
 collision check walks on along the permutation until it does.
+
+Each part of a name has a surrogate of its own, so "Mrs. Anna Kovalenko", "Mrs. Kovalenko" and "Anna"
+still agree. A part that follows a form of address anywhere in a document is replaced in all of it,
+wherever it is capitalized, even if it means something else there, as "May" does. Not found are
+people who never have a form of address in the document, a name's third word or one after an initial's
+full stop, and mentions in lower case or with another ending. A part of two or three letters has few
+surrogates and may get itself.
 """
 
 from __future__ import annotations
@@ -35,6 +42,11 @@ TITLES = {
     "Spanish": ("Señor", "Señora", "Señorita", "Sr", "Sra"),
     "Russian": ("Господин", "Госпожа"),
 }
+TITLE = rf"(?:{'|'.join(t for some in TITLES.values() for t in some)})\.?"
+CAPITAL = "(?=[A-ZÀ-ÞА-Я])"
+# A part of a name; the 's of a possessive is none, nor does a hyphen belong to one.
+NAME_PART = r"(?!(?<=['’])[sS]\b)\w+(?:['’](?![sS]\b)\w+)*"
+NAME_WORD = rf"(?!{TITLE}(?!\w)){CAPITAL}[^\W\d_][\w'’-]*"
 SECRET_BEGINNINGS = ("AKIA", "ghp_", "sk-")
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 # In one run of digits, or in fours (with a rest) or as 4-6-5, as cards print them.
@@ -47,7 +59,7 @@ PATTERNS = {
     rf"\d{{2,5}}(?:[ .-]?(?!{IP}|{NUMBER}(?! \d{{4}}))\d{{2,5}}){{1,4}}(?!\d)",
     "number": NUMBER,
     "secret": rf"(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}}|(?:{'|'.join(SECRET_BEGINNINGS)})[0-9A-Za-z]{{16,64}})(?![0-9A-Za-z])",
-    "name": rf"(?<!\w)(?:{'|'.join(t for some in TITLES.values() for t in some)})\.?(?: (?=[A-ZÀ-ÞА-Я])[^\W\d_][\w'-]*){{1,2}}",
+    "name": rf"(?<!\w)(?:{TITLE} )+{NAME_WORD}(?: {NAME_WORD})?",
 }
 # Characters that may stand for each other in names.
 LETTERS = (
@@ -98,22 +110,49 @@ class Surrogates:
 
     def __init__(self, key: str) -> None:
         self.key = blake2b(key.encode()).digest()
-        self.pattern = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
+        any_kind = "|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items())
+        self.pattern = re.compile(any_kind)
+        self.pattern_or_word = re.compile(rf"{any_kind}|(?P<word>(?<!\w){CAPITAL}{NAME_PART})")
+        self.titled = re.compile(PATTERNS["name"])
+        self.titles = re.compile(rf"(?:{TITLE} )+")
+        self.name_part = re.compile(NAME_PART)
         self.hint = re.compile(r"[\d@]")
-        self.beginnings = [*SECRET_BEGINNINGS, *[t + end for some in TITLES.values() for t in some for end in " ."]]
+        self.addresses = [t + end for some in TITLES.values() for t in some for end in " ."]
+        self.beginnings = [*SECRET_BEGINNINGS, *self.addresses]
         self.of = lru_cache(maxsize=100_000)(self._of)
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many places were replaced."""
         if not self._may_hold_any(text):
             return text, 0
-        lines, n = text.split("\n"), 0  # nothing that is looked for runs over a line's end
+        names = self._names(text)
+        pattern = self.pattern_or_word if names else self.pattern
+        n = 0
+
+        def surrogate(found: re.Match) -> str:
+            nonlocal n
+            kind, original = found.lastgroup, found.group()
+            if kind == "word" and _folded(original) not in names:
+                return original
+            n += 1
+            if kind == "name":
+                start = self.titles.match(original).end()
+                return original[:start] + self.name_part.sub(lambda part: self.of("name", part.group()), original[start:])
+            return self.of("name" if kind == "word" else kind, original)
+
+        lines = text.split("\n")  # nothing that is looked for runs over a line's end
         for i, line in enumerate(lines):
-            if self._may_hold_any(line):
-                lines[i], found = self.pattern.subn(lambda found: self.of(found.lastgroup, found.group()), line)
-                n += found
+            if names or self._may_hold_any(line):
+                lines[i] = pattern.sub(surrogate, line)
         return "\n".join(lines), n
 
+    def _names(self, text: str) -> set[str]:
+        """Parts of the names that follow a form of address, folded; initials are too short to look for."""
+        if not any(a in text for a in self.addresses):
+            return set()
+        names = (found.group()[self.titles.match(found.group()).end():] for found in self.titled.finditer(text))
+        return {_folded(part) for name in names for part in self.name_part.findall(name) if len(part) > 1}
+
     def _may_hold_any(self, text: str) -> bool:
         """A quick look for a digit, an @ or a fixed beginning; most lines have none."""
         return self.hint.search(text) is not None or any(b in text for b in self.beginnings)
@@ -170,14 +209,17 @@ def _parts(kind: str, original: str) -> list[tuple[str, tuple[str, ...]]]:
         upper = original == original.upper() and not kept
         classes = [symbols.upper() if upper else symbols] if not kept else [symbols[:10], symbols[10:], symbols[10:].upper()]
         return [(c, (c,) if i < kept else _class(c, classes)) for i, c in enumerate(original)]
-    elif kind == "name":
-        kept = original.index(" ") + 1
     stays = range(kept) if kept >= 0 else range(len(original) + kept, len(original))
     last = {m.end() - 1 for m in re.finditer(r"\w{2,}", original)} if kind == "name" else ()
     classes = [*LETTERS, *[s.upper() for s in LETTERS], "0123456789"]
     return [(c, (c,) if i in stays or i in last else _class(c, classes)) for i, c in enumerate(original)]
 
 
+def _folded(name: str) -> str:
+    """The name as it is looked up: in any case and with either apostrophe it is the same."""
+    return name.lower().replace("’", "'")
+
+
 def _class(char: str, classes: list[str]) -> tuple[str, ...]:
     return next((tuple(s) for s in classes if char in s), (char,))
 

@@ -44,6 +44,22 @@ def test_titles_endings_and_scripts_stay():
     assert re.fullmatch(r"Госпожа [А-Я][а-я]+", surrogates.replace("Госпожа Иванова")[0])
 
 
+def test_mentions_of_a_person_agree_in_the_whole_document():
+    surrogates = Surrogates("k")
+    anna, kovalenko, brien = (surrogates.replace(f"Mr. {part}")[0][4:] for part in ("Anna", "Kovalenko", "O'Brien"))
+    assert len({anna, kovalenko, "Anna", "Kovalenko"}) == 4
+    text = (
+        "Kovalenko, A.\nFrau Dr. Anna Kovalenko and Mr. O'Brien met. Mrs. Kovalenko's car, Anna-Kovalenko, KOVALENKO: "
+        "Anna Kovalenko wrote to O’Brien, not to Annabel. Dr. Who?"
+    )
+    expected = text.replace("Annabel", "?").replace("Anna", anna).replace("Kovalenko", kovalenko).replace("?", "Annabel", 1)
+    expected = expected.replace("KOVALENKO", kovalenko.upper()).replace("O'Brien", brien)
+    expected = expected.replace("O’Brien", brien.replace("'", "’"))
+    got, n = surrogates.replace(text)
+    assert got == expected.replace("Who", surrogates.replace("Dr. Who")[0][4:]) and n == 11
+    assert surrogates.replace("Anna met nobody. Dr. Who?")[0].startswith("Anna met nobody.")
+
+
 def test_no_two_originals_share_a_surrogate():
     surrogates = Surrogates("k")
     octets = [f"{a}.{b}.7.9" for a in range(256) for b in range(0, 256, 5)]
