@@ -12,6 +12,11 @@ in it: the same original always gets the same surrogate. And two originals never
 network leaves the values of that form, or a card's check digit no longer fits as it did, the
 collision check walks on along the permutation until it does.
 
+Phone numbers are found with a country code, with an area code in brackets, or in the groups that
+national numbers are written in: 555-867-5309, 030 1234567, 020 7946 0958, 01 23 45 67 89. Not found are
+national numbers without groups and local ones without an area code, such as 867-5309, as they look
+like any other number or range.
+
 Each part of a name has a surrogate of its own, so "Mrs. Anna Kovalenko", "Mrs. Kovalenko" and "Anna"
 still agree. A part that follows a form of address anywhere in a document is replaced in all of it,
 wherever it is capitalized, even if it means something else there, as "May" does. Not found are
@@ -51,12 +56,20 @@ SECRET_BEGINNINGS = ("AKIA", "ghp_", "sk-")
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 # In one run of digits, or in fours (with a rest) or as 4-6-5, as cards print them.
 NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|\.\d)"
+NATIONAL = "|".join([
+    *(rf"(?:1{gap})?[2-9]\d\d{gap}\d{{3}}{gap}\d{{4}}" for gap in (" ", r"\.", "-")),
+    *(rf"0[1-9](?:{gap}\d\d){{4}}" for gap in (" ", r"\.", "-")),
+    # Area code and number; their lengths leave out dates, months with a year, and times of day.
+    r"0\d{4}[ /-]\d{4,8}", r"0\d{2,3}[ /-]\d{5,8}", r"0\d[ /-]\d{7,8}",
+    r"0\d{1,4}[ /-]\d{3}[ -](?:\d{3,4}|\d\d[ -]\d\d)", r"0\d\d[ /-]\d{4}[ -]\d{4}", r"0\d \d{4} \d{4}",
+])
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": IP,
     # A phone number ends where an address or a card number begins.
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-])?|\(\d{2,4}\)[ .-]?)"
-    rf"\d{{2,5}}(?:[ .-]?(?!{IP}|{NUMBER}(?! \d{{4}}))\d{{2,5}}){{1,4}}(?!\d)",
+    rf"\d{{2,5}}(?:[ .-]?(?!{IP}|{NUMBER}(?! \d{{4}}))\d{{2,5}}){{1,4}}(?!\d)"
+    rf"|(?=\d)(?<![\w+])(?<!\w-)(?<!\d[.,:/])(?!{NUMBER})(?:{NATIONAL})(?!\w|[.,:]\d)",
     "number": NUMBER,
     "secret": rf"(?<![0-9A-Za-z])(?:[0-9a-f]{{32,128}}|[0-9A-F]{{32,128}}|(?:{'|'.join(SECRET_BEGINNINGS)})[0-9A-Za-z]{{16,64}})(?![0-9A-Za-z])",
     "name": rf"(?<!\w)(?:{TITLE} )+{NAME_WORD}(?: {NAME_WORD})?",

@@ -87,6 +87,26 @@ def test_neighbours_are_replaced_one_by_one(first, second):
     assert n == 2 and text == f"{surrogates.replace(first)[0]} {surrogates.replace(second)[0]} and"
 
 
+@pytest.mark.parametrize("number", [
+    "555-867-5309", "555.867.5309", "555 867 5309", "1-800-555-0199", "030 1234567", "030/1234567", "0171-1234567",
+    "04321 1234", "06 12345678", "020 7946 0958", "02 9876 5432", "0161 496 0000", "044 668 18 00", "01 23 45 67 89",
+])
+def test_national_phone_numbers(number):
+    surrogates = Surrogates("k")
+    text, n = surrogates.replace(f"Call {number}, or tel.:{number}. In 12 days")
+    first, second = re.fullmatch(r"Call (.*), or tel\.:(.*)\. In 12 days", text).groups()
+    assert n == 2 and first == second != number and form(first) == form(number)
+
+
+@pytest.mark.parametrize("text", [
+    "2024-01-02", "01.02.2024 10:30", "01-02-2024 1000", "01/02/2024", "01 02 2024", "01/2024-2025", "20240102 103000",
+    "1 299 000", "1,299,000.00", "$ 555.867", "0.123 4567", "0930-1200", "10.12.4055", "v2.555.867.5309", "2019-2024",
+    "555,867,5309", "3.141 592 6535", "pages 100-2000", "AB-555-867-5309", "978-3-16-148410-0",
+])
+def test_dates_prices_and_versions_stay(text):
+    assert Surrogates("k").replace(f"see {text} there") == (f"see {text} there", 0)
+
+
 def test_ordinary_text_stays():
     text = "In 2024 we paid 1,299.00 for 12 items (3.5.1) at 10:30; see page 1234. The doctor said Mr. and left. a@b"
     assert Surrogates("k").replace(text) == (text, 0)
