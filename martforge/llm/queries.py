@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.byte_bpe import decode_ids, encode_texts, ids_sha256
 from martforge.llm.chats import render_chats
 from martforge.llm.decontamination import find_items
 from martforge.llm.packing import pack_documents
 from martforge.llm.quality_rules import judge
+from martforge.llm.ranked_search import search
 from martforge.llm.sharding import interleave
 from martforge.llm.simhash import near_duplicate_groups
 from martforge.llm.substring_dedup import remove_repeats
@@ -101,3 +103,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and tokens of every document under a unigram vocabulary."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return count_tokens(read(spark, folder, "documents"), model)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document under a multilingual byte-level vocabulary, decoded again; digests of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", "n_tokens", ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, as candidates for a closer look."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)

@@ -50,15 +50,15 @@ class Words:
         return np.arange(len(self.row)) - self.first[self.row]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find the words of every text; a null text has none."""
+def words_of(texts: pa.Array, blanks: np.ndarray = BLANKS) -> Words:
+    """Find the words of every text, which end at the bytes that ``blanks`` marks; a null text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     n = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + n + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]: offsets[-1]] if raw is not None else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~BLANKS[data]
+    inside = ~blanks[data]
     filled = offsets[:-1] < offsets[1:]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
