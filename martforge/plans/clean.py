@@ -17,19 +17,33 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join, row_counts
 from martforge.plans.facts import aggregate_fact, hot_orders
-from martforge.plans.refresh import build_mart, table_counts
+from martforge.plans.refresh import DEFAULT_PARALLEL_WRITES, read_mart, run_all, table_counts, write_mart
 from martforge.plans.star import MART_TABLES, StarOptions
+from martforge.session import ensure_checkpoint_dir
 from martforge.sources.parquet import check_disjoint_roots, read_table, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
+from martforge.sources.versions import manifest_numbers, publish
 
 QUARANTINE = "quarantine"
 
 
-def one_row_per_id(rows: DataFrame) -> DataFrame:
-    """The smallest row of each id (the first column), comparing columns in order, nulls last."""
+def one_row_per_id(rows: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The smallest row of each id (the first column), comparing columns in order, nulls last.
+
+    Repeated ids are found on the id column alone, so only their rows are shuffled whole.
+    """
+    key = rows.columns[0]
+    ensure_checkpoint_dir(rows.sparkSession)
+    repeated = rows.groupBy(F.col(key).alias("_id")).count().where("count > 1").select("_id").checkpoint()
+    n = repeated.count()
+
+    def some(how: str) -> DataFrame:
+        # Repeated ids are rare and none is hot once it is reduced, so there are no hot keys to look for.
+        return lookup_join(rows, repeated, [key], ["_id"], how, policy, null_safe=True, small_rows=n, hot={})
+
     ranked = F.struct(*[part for c in rows.columns for part in (F.col(c).isNull().alias(f"{c} missing"), F.col(c))])
-    smallest = rows.groupBy(F.col(rows.columns[0]).alias("_id")).agg(F.min(ranked).alias("_row"))
-    return smallest.select(*[F.col("_row").getField(c).alias(c) for c in rows.columns])
+    smallest = some("left_semi").groupBy(F.col(key).alias("_id")).agg(F.min(ranked).alias("_row"))
+    return some("left_anti").unionByName(smallest.select(*[F.col("_row").getField(c).alias(c) for c in rows.columns]))
 
 
 def differing_rows(name: str, rows: DataFrame, kept: DataFrame) -> DataFrame:
@@ -98,14 +112,18 @@ def build_clean_mart(
     per mart table, read back.
     """
     check_disjoint_roots(spark, staging_root, clean_root, mart_root)
+    before = manifest_numbers(spark, mart_root)
     delivered = load_tables(spark, staging_root)
-    for name in SOURCE_TABLES:
-        write_table(one_row_per_id(delivered[name]), table_path(clean_root, name))
+    run_all(
+        {n: (lambda n=n: write_table(one_row_per_id(delivered[n]), table_path(clean_root, n))) for n in SOURCE_TABLES},
+        DEFAULT_PARALLEL_WRITES,
+    )
     clean = load_tables(spark, clean_root)
     differing = [differing_rows(name, delivered[name], clean[name]) for name in SOURCE_TABLES]
     write_table(reduce(DataFrame.unionByName, differing), table_path(clean_root, QUARANTINE))
-    build_mart(spark, clean_root, mart_root, options, only=[t for t in MART_TABLES if t != "fact_sales"])
-    stored_city = read_table(spark, table_path(mart_root, "dim_city"))
-    fact = complete_fact(clean, stored_city, options.load_date, options.join_policy)
-    write_table(fact, table_path(mart_root, "fact_sales"))
-    return table_counts(spark, mart_root, MART_TABLES)
+    folders = write_mart(spark, clean_root, mart_root, options, only=[t for t in MART_TABLES if t != "fact_sales"])
+    fact = complete_fact(clean, read_table(spark, folders["dim_city"]), options.load_date, options.join_policy)
+    folders["fact_sales"] = folders["dim_city"].replace("dim_city", "fact_sales")
+    write_table(fact, folders["fact_sales"])
+    publish(spark, mart_root, folders, after=before[-1] if before else 0)
+    return table_counts(read_mart(spark, mart_root))

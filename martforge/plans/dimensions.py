@@ -39,8 +39,7 @@ def extend_dim_city(dim_city: DataFrame, customers: DataFrame, keys_per_task: in
     """``dim_city`` with the cities of more ``customers`` added; cities already in it keep their key.
 
     New pairs are numbered after the largest key, by city then state. Adding the same customers
-    again changes nothing. The new rows are stored in the checkpoint folder, so the result
-    may replace the table that ``dim_city`` was read from once it is stored itself.
+    again changes nothing.
     """
     pairs = customers.select(F.col("customer_city").alias("city_name"), F.col("customer_state").alias("city_state"))
     known = dim_city.select(F.col("city_name").alias("_name"), F.col("city_state").alias("_state"))

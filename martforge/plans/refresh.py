@@ -1,12 +1,9 @@
 """The nightly job: snapshot the sources into staging, build the star, store it in the mart.
 
-Every write replaces its folder (never appends), so a rerun after a stop
-leaves exactly what one clean run leaves. Before the first mart table is
-replaced, the staged tables' required columns are checked and all eight mart
-plans are built (and so analysed); a bad input therefore fails while the old
-mart is still whole. Plain Parquet has no multi-table transaction: a stop
-between two mart writes leaves old and new tables side by side until the
-next run.
+A mart is a set of versions (see ``martforge.sources.versions``). A refresh writes its tables into a
+version of its own and gives readers all of them at one stroke, at the very end. Until then, and if
+the refresh stops at any point, readers have the old mart, whole. What a stopped refresh has written is
+never read. Staged copies are replaced one by one, as the next run takes them anew from the source.
 """
 
 from __future__ import annotations
@@ -14,16 +11,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.joins import PLAN_ONLY
+from martforge.plans.dimensions import extend_dim_city
 from martforge.plans.schemas import require_valid_sources
 from martforge.plans.star import MART_TABLES, StarOptions, build_dimensions, build_fact
 from martforge.sources.jdbc import JdbcSource, read_jdbc
 from martforge.sources.parquet import check_disjoint_roots, read_table, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
+from martforge.sources.versions import manifest_numbers, new_version, open_table, publish
 
 # How many independent table writes run at once.
 DEFAULT_PARALLEL_WRITES = 4
@@ -57,7 +57,7 @@ def read_source(
     return spark.read.parquet(table_path(source, name))
 
 
-def _run_all(tasks: Mapping[str, Callable[[], None]], parallelism: int) -> None:
+def run_all(tasks: Mapping[str, Callable[[], None]], parallelism: int) -> None:
     """Run independent write tasks as concurrent Spark jobs; re-raise the first failure.
 
     Small tables do not queue behind each other, and on a cluster their jobs
@@ -72,16 +72,15 @@ def _run_all(tasks: Mapping[str, Callable[[], None]], parallelism: int) -> None:
 
 
 def table_counts(
-    spark: SparkSession, root: str, names: Iterable[str], with_columns: bool = False, total_of: str | None = None
+    tables: Mapping[str, DataFrame], with_columns: bool = False, total_of: str | None = None
 ) -> DataFrame:
-    """Row counts of stored tables, read back from ``root``; one row per table.
+    """Row counts of stored tables; one row per table.
 
     ``with_columns`` adds the stored column count; ``total_of`` adds ``total``,
     the sum of ``sales_amount`` for that table and null for the others.
     """
     parts = []
-    for name in names:
-        df = spark.read.parquet(table_path(root, name))
+    for name, df in tables.items():
         aggs = [F.count(F.lit(1)).cast("long").alias("row_count")]
         if total_of is not None:
             total = F.sum("sales_amount") if name == total_of else F.lit(None)
@@ -90,10 +89,7 @@ def table_counts(
         if with_columns:
             part = part.withColumn("column_count", F.lit(len(df.columns)).cast("int"))
         parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stage_tables(
@@ -119,34 +115,31 @@ def stage_tables(
 
         return run
 
-    _run_all({name: copy(name) for name in names}, parallel_writes)
-    return table_counts(spark, staging_root, names, with_columns=True)
+    run_all({name: copy(name) for name in names}, parallel_writes)
+    return table_counts(load_tables(spark, staging_root, names), with_columns=True)
 
 
-def build_mart(
+def write_mart(
     spark: SparkSession,
     staging_root: str,
     mart_root: str,
     options: StarOptions = StarOptions(),
     only: Iterable[str] | None = None,
-    total_of: str | None = None,
     parallel_writes: int = DEFAULT_PARALLEL_WRITES,
-) -> DataFrame:
-    """Build the star from staged tables and store each table under ``mart_root``.
-
-    The fact takes its city keys from the city dimension as stored, so the
-    two always agree. ``only`` limits the write to some of the mart tables
-    (the stored city dimension must then exist if the fact is among them).
-    Dimension writes run as concurrent jobs; the fact starts once the
-    dimensions it reads are stored. Returns table_name and row_count per
-    mart table, read back from storage.
+) -> dict[str, str]:
+    """Build the star from staged tables into a new version of the mart, which no reader sees yet.
+
+    Returns the folder of each table, to be given to ``publish``. The fact takes its city keys from
+    the city dimension as stored, so the two always agree. ``only`` limits the work to some of the
+    tables; a fact without dimensions beside it takes the keys that readers have now. Dimension writes
+    run as concurrent jobs; the fact starts once the dimensions it reads are stored.
     """
     check_disjoint_roots(spark, staging_root, mart_root)
     tables = load_tables(spark, staging_root)
     require_valid_sources(tables)
     wanted = [t for t in MART_TABLES if only is None or t in set(only)]
 
-    # Build every plan first: analysis fails here, before any mart write.
+    # Build every plan first: a bad input fails here, before anything is written.
     needed = set(wanted)
     if "fact_sales" in needed:
         needed |= {"dim_city", "dim_status"} if options.status_in_fact else {"dim_city"}
@@ -155,15 +148,38 @@ def build_mart(
         plan_check = replace(options, join_policy=PLAN_ONLY)
         planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned.get("dim_status"), plan_check)
 
+    version = new_version(mart_root)
+    folders = {name: table_path(version, name) for name in wanted}
+
+    def stored(name: str) -> DataFrame:
+        return read_table(spark, folders[name]) if name in folders else open_table(spark, mart_root, name)
+
     dims = [n for n in wanted if n != "fact_sales"]
-    _run_all({n: (lambda n=n: write_table(planned[n], table_path(mart_root, n))) for n in dims}, parallel_writes)
+    run_all({n: (lambda n=n: write_table(planned[n], folders[n])) for n in dims}, parallel_writes)
     if "fact_sales" in wanted:
-        stored_city = read_table(spark, table_path(mart_root, "dim_city"))
-        stored_status = (
-            read_table(spark, table_path(mart_root, "dim_status")) if options.status_in_fact else None
-        )
-        write_table(build_fact(tables, stored_city, stored_status, options), table_path(mart_root, "fact_sales"))
-    return table_counts(spark, mart_root, MART_TABLES if only is None else wanted, total_of=total_of)
+        status = stored("dim_status") if options.status_in_fact else None
+        write_table(build_fact(tables, stored("dim_city"), status, options), folders["fact_sales"])
+    return folders
+
+
+def build_mart(
+    spark: SparkSession,
+    staging_root: str,
+    mart_root: str,
+    options: StarOptions = StarOptions(),
+    only: Iterable[str] | None = None,
+    total_of: str | None = None,
+    parallel_writes: int = DEFAULT_PARALLEL_WRITES,
+) -> DataFrame:
+    """Build the star from staged tables and make it the mart under ``mart_root``, all tables at once.
+
+    With ``only``, the other tables stay as they are. Returns table_name and row_count per mart table,
+    read back from storage. If another job has changed the mart meanwhile, ``StaleVersion`` is raised.
+    """
+    before = manifest_numbers(spark, mart_root)
+    folders = write_mart(spark, staging_root, mart_root, options, only, parallel_writes)
+    publish(spark, mart_root, folders, after=before[-1] if before else 0)
+    return table_counts(read_mart(spark, mart_root, folders), total_of=total_of)
 
 
 def full_refresh(
@@ -187,8 +203,23 @@ def full_refresh(
 
 
 def read_mart(spark: SparkSession, mart_root: str, names: Iterable[str] = MART_TABLES) -> dict[str, DataFrame]:
-    """Open the stored mart tables."""
-    return {name: read_table(spark, table_path(mart_root, name)) for name in names}
+    """Open mart tables, all of one version. They stay readable when a refresh switches to the next one."""
+    numbers = manifest_numbers(spark, mart_root)
+    if not numbers:
+        raise FileNotFoundError(f"{mart_root} holds no mart")
+    return {name: open_table(spark, mart_root, name, numbers[-1]) for name in names}
+
+
+def extend_stored_cities(spark: SparkSession, mart_root: str, customers: DataFrame) -> int:
+    """Add the cities of more ``customers`` to the mart's city dimension; known cities keep their keys.
+
+    The stored dimension is the only record of which city has which key, so it is never overwritten: the
+    longer one becomes the mart's in one step. Returns the mart's new version number.
+    """
+    before = manifest_numbers(spark, mart_root)[-1]
+    path = table_path(new_version(mart_root), "dim_city")
+    write_table(extend_dim_city(open_table(spark, mart_root, "dim_city", before), customers), path)
+    return publish(spark, mart_root, {"dim_city": path}, after=before)
 
 
 def write_partitioned_fact(fact: DataFrame, path: str, partition_by: str = "department_id") -> DataFrame:

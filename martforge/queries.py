@@ -24,6 +24,7 @@ from martforge.plans.facts import fact_from_lines, fact_lookups, hot_orders
 from martforge.plans.facts import fact_sales as build_fact_sales
 from martforge.plans.refresh import (
     build_mart as run_build_mart,
+    extend_stored_cities,
     full_refresh as run_full_refresh,
     read_mart,
     stage_tables as run_stage_tables,
@@ -34,6 +35,7 @@ from martforge.plans.star import MART_TABLES, StarOptions
 from martforge.session import apply_recommended_conf, scratch_dir
 from martforge.sources.parquet import read_table, write_table
 from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
+from martforge.sources.versions import open_table
 from martforge.sources.views import register_views, sql
 
 LOAD_DATE = "2025-01-01"
@@ -134,11 +136,9 @@ def extend_city_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Store the city dimension, then add the marketplace's cities in its place."""
     mart = scratch_dir(spark, "extended-city")
     run_build_mart(spark, root, mart, STAR, only=["dim_city"])
-    path = table_path(mart, "dim_city")
     more = _tables(spark, root, ["marketplace_customers"])["marketplace_customers"]
-    extended = dims.extend_dim_city(read_table(spark, path), more).checkpoint()
-    write_table(extended, path)
-    return read_table(spark, path)
+    extend_stored_cities(spark, mart, more)
+    return open_table(spark, mart, "dim_city")
 
 
 def _city_and_status(t: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:

@@ -18,9 +18,9 @@ def write_table(
 
     Spark removes the old files before the job writes, and the new files
     appear together when the job commits, so a reader never sees old and new
-    rows together; a failed write leaves the folder empty until a rerun.
-    (Plain Parquet has no multi-table transaction either: a stop between two
-    tables' writes leaves a mix, which a rerun repairs.) With
+    rows together; a failed write leaves the folder empty until a rerun. Use
+    it for copies that can be made again, and ``sources.versions`` for tables
+    that readers need at all times or that nothing else records. With
     ``partition_by`` the folder gets one sub-folder per value, and readers
     filtering on it skip the others; rows are first brought together by those
     values, in parts of even size, so each sub-folder holds few files.
@@ -35,13 +35,13 @@ def write_table(
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Open a stored table. With ``schema``, partition columns keep the given types and order."""
+def read_table(spark: SparkSession, *paths: str, schema: T.StructType | None = None) -> DataFrame:
+    """Open a stored table of one or more folders. With ``schema``, partition columns keep the given types and order."""
     reader = spark.read
     if schema is not None:
-        stored = reader.schema(schema).parquet(path)
+        stored = reader.schema(schema).parquet(*paths)
         return stored.select(*schema.fieldNames())
-    return reader.parquet(path)
+    return reader.parquet(*paths)
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

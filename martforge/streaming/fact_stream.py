@@ -14,8 +14,9 @@ not depend on where the batch boundaries fell.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -26,6 +27,8 @@ from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy
 from martforge.plans.facts import FACT_MONEY, FactLookups, fact_grain, joined_lines
 from martforge.sources.parquet import read_table, write_table
 
+# Successive order ids that are stored together.
+ORDERS_PER_RANGE = 1 << 20
 LINE_COLUMNS = (
     "order_item_order_id",
     "order_item_product_id",
@@ -41,26 +44,41 @@ def _partials_schema(with_status: bool) -> T.StructType:
     return T.StructType.fromDDL(", ".join([*grain, f"sales_amount {FACT_MONEY}", "units_sold long", "batch_id long"]))
 
 
-def _partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
+def fact_partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
     rows = joined_lines(batch, lookups, policy)
     return rows.groupBy(*fact_grain(lookups.with_status)).agg(
         F.sum("_amount").alias("sales_amount"), F.sum("_qty").alias("units_sold")
     )
 
 
-def store_lookups(lookups: FactLookups, root: str) -> FactLookups:
-    """Write both resolved parent chains under ``root`` once and reopen them.
+def order_range(order_id: str, orders_per_range: int = ORDERS_PER_RANGE) -> Column:
+    """The range of successive order ids that an id falls into."""
+    return F.floor(F.col(order_id) / orders_per_range)
+
+
+def in_ranges_of(stored: DataFrame, rows: DataFrame, order_id: str, orders_per_range: int = ORDERS_PER_RANGE) -> DataFrame:
+    """The part of a table stored by ``order_range`` that can match ``rows``; other ranges' files are not opened.
+
+    Orders arrive roughly in the order of their ids, so a batch touches few ranges.
+    """
+    ranges = rows.select(order_range(order_id, orders_per_range)).distinct().collect()
+    return stored.where(F.col("order_range").isin([r[0] for r in ranges if r[0] is not None])).drop("order_range")
+
+
+def store_lookups(lookups: FactLookups, root: str, orders_per_range: int = ORDERS_PER_RANGE) -> FactLookups:
+    """Write both resolved parent chains under ``root`` once and reopen them, the orders by ranges of their ids.
 
     The parent tables are static while the stream runs, so every micro-batch
     can join the stored chains instead of joining orders, customers, cities,
     products, categories and departments again.
     """
     spark = lookups.buyers.sparkSession
-    write_table(lookups.buyers, f"{root}/buyers")
+    buyers = lookups.buyers.withColumn("order_range", order_range("order_id", orders_per_range))
+    write_table(buyers, f"{root}/buyers", partition_by=["order_range"])
     write_table(lookups.products, f"{root}/products")
     products = read_table(spark, f"{root}/products")
     return FactLookups(
-        buyers=read_table(spark, f"{root}/buyers"),
+        buyers=read_table(spark, f"{root}/buyers", schema=buyers.schema),
         products=products,
         with_status=lookups.with_status,
         product_rows=products.count(),
@@ -75,6 +93,7 @@ def maintain_fact(
     available_now: bool = True,
     policy: JoinPolicy = DEFAULT_POLICY,
     lookup_root: str | None = None,
+    orders_per_range: int = ORDERS_PER_RANGE,
 ) -> StreamingQuery:
     """Keep the fact's partial sums current from ``lines``, any streaming DataFrame of order lines.
 
@@ -82,11 +101,11 @@ def maintain_fact(
     table stream parsed into them works as well as files). With
     ``available_now`` the query processes what is there and stops; otherwise
     it keeps running. With ``lookup_root`` the parent chains are stored there
-    once (see ``store_lookups``); the product chain is counted once here, not
-    per batch.
+    once (see ``store_lookups``), and a micro-batch reads only the orders whose ids
+    lie near its own; the product chain is counted once here, not per batch.
     """
     if lookup_root is not None:
-        lookups = store_lookups(lookups, lookup_root)
+        lookups = store_lookups(lookups, lookup_root, orders_per_range)
     elif lookups.product_rows is None and policy.max_broadcast_rows is not None:
         lookups = FactLookups(
             lookups.buyers, lookups.products, lookups.with_status, lookups.products.count()
@@ -95,8 +114,11 @@ def maintain_fact(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # counted, sampled and joined, but read once
         try:
+            near = lookups
+            if lookup_root is not None:
+                near = replace(lookups, buyers=in_ranges_of(lookups.buyers, batch, "order_item_order_id", orders_per_range))
             (
-                _partials(batch, lookups, policy)
+                fact_partials(batch, near, policy)
                 .withColumn("batch_id", F.lit(batch_id).cast("long"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

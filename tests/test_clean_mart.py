@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import JoinPolicy
 from martforge.plans.clean import build_clean_mart, differing_rows, one_row_per_id
+from martforge.plans.refresh import read_mart
 from martforge.plans.star import StarOptions
 from martforge.sources.tables import SOURCE_TABLES, load_tables
 from tests.conftest import data_dir
@@ -40,7 +41,7 @@ def test_totals_hold_and_large_tables_give_the_same_fact(spark, tmp_path):
         options = StarOptions(load_date="2025-01-01", join_policy=policy)
         counts = build_clean_mart(spark, data_dir("odd"), clean, mart, options)
         assert counts.count() == 8
-        facts.append(spark.read.parquet(f"{mart}/fact_sales.parquet"))
+        facts.append(read_mart(spark, mart)["fact_sales"])
         lines = load_tables(spark, clean, SOURCE_TABLES)["order_items"]
         assert lines.count() == lines.select("order_item_id").distinct().count()
         total = facts[-1].agg(F.sum("sales_amount")).first()[0]

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans.refresh import build_mart, full_refresh, stage_tables, write_partitioned_fact
+from martforge.plans.refresh import build_mart, full_refresh, read_mart, stage_tables, write_partitioned_fact
 from martforge.plans.schemas import check_columns
 from martforge.plans.star import MART_TABLES, StarOptions, build_star
 from martforge.sources.parquet import check_disjoint_roots, write_table
@@ -48,11 +48,11 @@ def test_staging_copies_all_rows_and_columns(spark, work):
 def test_refresh_twice_gives_the_same_mart(spark, work):
     root = data_dir("sf0.001")
     first = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
-    stored = {name: spark.read.parquet(table_path(f"{work}/m", name)).collect() for name in MART_TABLES}
+    stored = {name: df.collect() for name, df in read_mart(spark, f"{work}/m").items()}
     second = {r.table_name: r.row_count for r in full_refresh(spark, root, f"{work}/s", f"{work}/m", OPTIONS).collect()}
     assert first == second and set(first) == set(MART_TABLES)
     for name in MART_TABLES:
-        again = spark.read.parquet(table_path(f"{work}/m", name)).collect()
+        again = read_mart(spark, f"{work}/m")[name].collect()
         assert as_multiset(again) == as_multiset(stored[name]), name
 
 
@@ -71,8 +71,7 @@ def test_missing_column_fails_before_any_mart_write(spark, work):
 def test_fact_uses_stored_city_keys(spark, work):
     root = data_dir("odd")
     build_mart(spark, root, work, OPTIONS, only=["dim_city", "fact_sales"])
-    fact = spark.read.parquet(table_path(work, "fact_sales"))
-    city = spark.read.parquet(table_path(work, "dim_city"))
+    fact, city = read_mart(spark, work, ["fact_sales", "dim_city"]).values()
     assert fact.join(city, "city_id", "left_anti").count() == 0
 
 
