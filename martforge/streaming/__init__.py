@@ -1,5 +1,6 @@
-"""Structured Streaming form of the sales fact."""
+"""Structured Streaming forms of the sales fact."""
 
+from martforge.streaming.any_arrival import arrived, maintain_fact_any_arrival
 from martforge.streaming.fact_stream import (
     LINE_COLUMNS,
     compact_fact,
@@ -11,8 +12,10 @@ from martforge.streaming.fact_stream import (
 
 __all__ = [
     "LINE_COLUMNS",
+    "arrived",
     "compact_fact",
     "maintain_fact",
+    "maintain_fact_any_arrival",
     "read_stream_fact",
     "start_fact_stream",
     "store_lookups",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import dimensions as dims
 from martforge.plans.facts import fact_lookups, fact_sales
 from martforge.sources.tables import load_tables
-from martforge.streaming import compact_fact, read_stream_fact, start_fact_stream
+from martforge.streaming import compact_fact, maintain_fact_any_arrival, read_stream_fact, start_fact_stream, store_lookups
+from martforge.streaming.fact_stream import in_ranges_of
 from tests.conftest import as_multiset, data_dir
 
 
@@ -92,3 +95,44 @@ def test_rolled_up_partials_read_the_same(spark):
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
     plain = read_stream_fact(spark, partials, "2025-01-01")
     assert as_multiset(plain.collect()) == as_multiset(expected.collect())
+
+
+def files_opened(df):
+    """Files that a scan without joins opens, by Spark's own count."""
+    run = df._jdf.queryExecution()
+    run.toRdd().count()
+    return run.executedPlan().collectLeaves().head().metrics().get("numFiles").get().value()
+
+
+def test_a_batch_opens_only_orders_near_its_own(spark, tmp_path):
+    tables = load_tables(spark, data_dir("sf0.001"))
+    lookups = fact_lookups(tables, dims.dim_city(tables["customers"]))
+    stored = store_lookups(lookups, str(tmp_path), orders_per_range=500).buyers
+    lines = tables["order_items"].orderBy("order_item_order_id").limit(50)
+    near = in_ranges_of(stored, lines, "order_item_order_id", 500)
+    assert near.join(lines, near["order_id"] == lines["order_item_order_id"]).count() > 0
+    assert 0 < files_opened(near) < files_opened(stored) / 3
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_any_order_of_arrival(spark, tmp_path, seed):
+    """Tables arrive in random deliveries, restarted after each; copies may come after the line was counted."""
+    rng, tables = random.Random(seed), load_tables(spark, data_dir("odd"))
+    some = tables["retail_orders"].where("order_id % 20 = 0")
+    tables["retail_orders"] = some
+    tables["order_items"] = tables["order_items"].where("order_item_order_id % 20 = 0")
+    city = dims.dim_city(tables["customers"]).cache()
+    fixed = {"dim_city": city, "categories": tables["categories"], "departments": tables["departments"]}
+    names = ["order_items", "retail_orders", "customers", "products"]
+    deliveries = [(name, part) for name in names for part in range(2)]
+    rng.shuffle(deliveries)
+    for name in names:  # a stream's folder exists before its first row
+        tables[name].limit(0).write.parquet(f"{tmp_path}/in/{name}")
+    for at in range(0, len(deliveries), 3):
+        for name, part in deliveries[at: at + 3]:
+            rows = tables[name].withColumn("_part", F.monotonically_increasing_id() % 2).where(F.col("_part") == part)
+            rows.drop("_part").write.mode("append").parquet(f"{tmp_path}/in/{name}")
+        streams = {name: spark.readStream.schema(tables[name].schema).parquet(f"{tmp_path}/in/{name}") for name in names}
+        maintain_fact_any_arrival(streams, fixed, f"{tmp_path}/fact", orders_per_range=1000).awaitTermination()
+    got = read_stream_fact(spark, f"{tmp_path}/fact/partials", "2025-01-01")
+    assert as_multiset(got.collect()) == as_multiset(fact_sales(tables, city, "2025-01-01").collect())
