@@ -10,13 +10,14 @@ label ``EMAIL_LABEL``, so two runs give identical results.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import audits, reports
+from martforge.plans import audits, buyers, campaigns, reports
 from martforge.plans import dimensions as dims
 from martforge.plans import relations as rel
 from martforge.plans.clean import build_clean_mart
@@ -39,6 +40,7 @@ from martforge.sources.versions import open_table
 from martforge.sources.views import register_views, sql
 
 LOAD_DATE = "2025-01-01"
+CAMPAIGN_START = dt.date(2024, 7, 1)
 EMAIL_LABEL = "shop"
 STAR = StarOptions(load_date=LOAD_DATE, email_label=EMAIL_LABEL)
 README_STAR = StarOptions(
@@ -243,6 +245,31 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return reports.products_bought_together(_fact(spark, root)[2])
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each customer that go with what they have bought."""
+    fact = _stored(spark, root, "recommend", ["dim_city", "fact_sales"])["fact_sales"]
+    return campaigns.recommend_products(fact, reports.products_bought_together(fact))
+
+
+def predict_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer is to buy from July to December 2024, from what was known before."""
+    fact = _stored(spark, root, "predict", ["dim_city", "fact_sales"])["fact_sales"]
+    return campaigns.predict_buyers(fact, CAMPAIGN_START)
+
+
+def active_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Different buyers of the last 7, 28 and 365 days per day and department.
+
+    The buyers are stored in two forms from which other ranges of days can be answered.
+    """
+    _, _, fact = _fact(spark, root)
+    work = scratch_dir(spark, "buyers")
+    write_table(buyers.buyer_days(fact), f"{work}/buyer_days")
+    days = read_table(spark, f"{work}/buyer_days")
+    write_table(buyers.buyer_bitmaps(days), f"{work}/buyer_bitmaps")
+    return buyers.active_buyers(days, days.agg(F.max("day")).first()[0])
+
+
 def sales_by_status(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     city, status = _city_and_status(t)
