@@ -28,11 +28,12 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.storage import shuffle_partitions, stored
 from martforge.llm.words import Words, mix, slices, window_hashes, window_starts, word_hashes, words_of
+from martforge.operators.joins import lookup_join
 
 PACKED = "part int, probe boolean, hashes binary, ids binary, positions binary"
 MARKS = "doc_id long, referenced binary, repeated binary"
@@ -47,9 +48,9 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_text (the words left, joined by one space), one
     row per input row. A null or blank text has no words and an empty kept_text. A row without a
     doc_id has no place in the order: it loses nothing and takes nothing from others. Rows that
-    repeat a doc_id count as one document and take nothing from each other.
+    repeat a doc_id count as one document, of up to four billion words, and take nothing from each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = _placed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     named = docs.where(F.col("doc_id").isNotNull())
     parts = shuffle_partitions(docs)
     block = (window + 1) // 2
@@ -61,6 +62,27 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     return docs.join(_by_document(repeats, parts), "doc_id", "left").mapInArrow(_keep(window), KEPT)
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``base``, the place at which a row's words start in its document.
+
+    That is 0 but for ids with different texts, whose rows follow each other with room for every word.
+    """
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size"))
+    several = texts.groupBy("doc_id").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least != most")
+    several = stored(several.select("doc_id"), "repeated-ids")
+    n = several.count()
+    if not n:
+        return docs.withColumn("base", F.lit(0).cast("long"))
+    several = several.withColumnRenamed("doc_id", "_id")
+    texts = lookup_join(texts, several, ["doc_id"], ["_id"], "left_semi", small_rows=n).groupBy("doc_id", "hash").agg(F.max("size").alias("size"))
+    before = Window.partitionBy("doc_id").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    bases = texts.select(
+        F.col("doc_id").alias("_id"), F.col("hash").alias("_hash"), F.sum(F.coalesce("size", F.lit(0)) + 1).over(before).alias("_base")
+    )
+    placed = lookup_join(docs.withColumn("hash", F.xxhash64("text")), bases, ["doc_id", "hash"], ["_id", "_hash"], "left")
+    return placed.select("doc_id", "text", F.coalesce("_base", F.lit(0)).cast("long").alias("base"))
+
+
 def _by_document(marks: DataFrame, parts: int) -> DataFrame:
     """One row per document: the packed positions of its blocks that were hit, and of its hits."""
     return marks.repartitionById(parts, F.col("part")).mapInArrow(_gather, MARKS)
@@ -114,9 +136,9 @@ def _anchors(block: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             start = window_starts(words, block)
             hashes = window_hashes(word_hashes(words), block)[start]
             ids = piece.column("doc_id").to_numpy()[words.row[start]]
-            position = words.position[start]
+            fixed = words.position[start] % block == 0
+            position = words.position[start] + piece.column("base").to_numpy()[words.row[start]]
             yield from _occurrences(hashes, ids, position, True, parts, np.uint32)
-            fixed = position % block == 0
             yield from _occurrences(hashes[fixed], ids[fixed], position[fixed], False, parts, np.uint32)
 
     return run
@@ -216,11 +238,13 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "referenced", "repeated"])
 
 
-def _places(words: Words, column: pa.Array) -> np.ndarray:
-    """Word indexes of the packed positions of each row of ``column``."""
+def _places(words: Words, column: pa.Array, base: np.ndarray) -> np.ndarray:
+    """Word indexes of the packed positions of each row of ``column``, but for those of other rows of its document."""
     packed = column.to_pylist()
     rows = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
-    return words.first[rows] + np.frombuffer(b"".join(packed), np.uint32).astype(np.int64)
+    position = np.frombuffer(b"".join(packed), np.uint32).astype(np.int64) - base[rows]
+    places = words.first[rows] + position
+    return places[(position >= 0) & (places < words.first[rows + 1])]
 
 
 def _extensions(
@@ -234,9 +258,10 @@ def _extensions(
             hashes = window_hashes(word_hashes(words), window)
             whole = np.zeros(len(words.row), dtype=bool)
             whole[window_starts(words, window)] = True
-            ids, position = piece.column("doc_id").to_numpy(), words.position
+            ids, base = piece.column("doc_id").to_numpy(), piece.column("base").to_numpy()
+            position = words.position + base[words.row]
             for name, probe in (("referenced", False), ("repeated", True)):
-                places = _places(words, piece.column(name))
+                places = _places(words, piece.column(name), base)
                 near = np.zeros(len(whole), dtype=bool)
                 for back in range(window - block + 1):
                     at = places - back
@@ -253,12 +278,13 @@ def _keep(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for b in batches for p in slices(b, "text", SLICE_BYTES)):
             total, removed, kept = [], [], []
-            for text, repeated in zip(piece.column("text"), piece.column("repeated").to_pylist()):
+            for text, base, repeated in zip(piece.column("text"), piece.column("base").to_pylist(), piece.column("repeated").to_pylist()):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
                 if repeated:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    start = np.unique(np.frombuffer(repeated, np.uint32))
+                    start = np.unique(np.frombuffer(repeated, np.uint32)).astype(np.int64) - base
+                    start = start[(start >= 0) & (start <= len(words) - window)]
                     edges[start] += 1
                     edges[start + window] -= 1
                     words = list(compress(words, np.cumsum(edges[:-1]) == 0))

@@ -122,18 +122,23 @@ def _sequences(
                     pieces.append({"doc_id": doc_id, "start": start, "length": len(piece), "offset": filled})
                     start, filled = start + len(piece), filled + len(piece)
                     if filled == length:
-                        rows.append((np.concatenate(ids).tobytes(), pieces))
+                        rows.append((_packed(ids), pieces))
                         ids, pieces, filled = [], [], 0
             if rows:
                 yield batch(rows)
                 rows = []
         if filled:
             ids.append(np.full(length - filled, end_id, kind))
-            yield batch([(np.concatenate(ids).tobytes(), pieces)])
+            yield batch([(_packed(ids), pieces)])
 
     return run
 
 
+def _packed(ids: list[np.ndarray]) -> bytes:
+    """A sequence as it is stored and shuffled: compressed once, far better than files or shuffles do it."""
+    return pa.compress(np.concatenate(ids).tobytes(), "zstd", asbytes=True)
+
+
 def permuted(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     """Each number below ``size`` under a permutation of them all that ``key`` chooses."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
@@ -173,7 +178,7 @@ def _write(files: TokenFiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 own = f"{final}.{uuid.uuid4().hex}"
                 out = store.open_output_stream(own)
             for ids in batch.column("ids"):
-                out.write(ids.as_buffer())
+                out.write(pa.decompress(ids.as_buffer(), files.length * files.width, "zstd"))
             pieces, row = batch.column("pieces").flatten(), batch.column("pieces").value_parent_indices()
             doc_id, start, length, offset = pieces.flatten()
             slot, shard = batch.column("slot").take(row), batch.column("shard").take(row)

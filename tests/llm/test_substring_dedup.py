@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from martforge.llm.substring_dedup import remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -70,3 +72,21 @@ def test_repeated_rows_and_missing_ids(spark, documents):
 
 def test_empty_table(spark, documents):
     assert remove_repeats(documents([(1, "a")]).where("doc_id > 1")).count() == 0
+
+
+def test_one_id_with_different_texts(spark, documents):
+    """Each row loses what a smaller id has, at its own places, and nothing to rows of its own id."""
+    word = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared, own, other = word("s", 20), word("o", 60), word("x", 60)
+    rows = [
+        (1, shared), (5, own + shared), (5, other[:3]), (5, other + own[:20]), (5, other[:20] + shared + other[20:]),
+        (5, own + shared), (7, other[5:30]), (7, word("y", 25)), (9, None),
+    ]
+    text = lambda words: words and " ".join(words)
+    # A column with a name that the operator uses itself must not disturb it.
+    frame = documents([(i, text(words)) for i, words in rows]).withColumn("base", F.lit(7))
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(frame).collect())
+    without = lambda words, gone: " ".join(w for w in words or [] if w not in gone)
+    gone = {1: (), 5: shared, 7: other, 9: ()}
+    expected = [(i, len(words or []), len(words or []) - len(without(words, gone[i]).split()), without(words, gone[i])) for i, words in rows]
+    assert got == sorted(expected)
