@@ -1,7 +1,7 @@
 """Personal data replaced by surrogates of the same kind and form.
 
-Found are e-mail addresses, phone numbers, IPv4 addresses, card and account numbers, secrets such as
-API keys, and names that follow a form of address. Every character that carries information is
+Found are e-mail addresses, phone numbers, IPv4 and IPv6 addresses, card numbers, bank accounts (IBAN),
+US social security numbers, secrets such as API keys, and names that follow a form of address. Every character that carries information is
 replaced by one of its own class: digits by digits, vowels by vowels, consonants by consonants,
 in their script and case. Punctuation, country codes, titles, and the ending of a name, which shows
 its gender in many languages, stay. So a surrogate has the form of the original and its length.
@@ -9,7 +9,7 @@ its gender in many languages, stay. So a surrogate has the form of the original
 The surrogates of one kind and form are a keyed permutation of all its values (a Feistel network over
 their number). This keeps references intact in the whole corpus without a table of the people
 in it: the same original always gets the same surrogate. And two originals never share one: where the
-network leaves the values of that form, or a card's check digit no longer fits as it did, the
+network leaves the values of that form, or the check digits of a card or account no longer fit as they did, the
 collision check walks on along the permutation until it does.
 
 Phone numbers are found with a country code, with an area code in brackets, or in the groups that
@@ -41,18 +41,26 @@ from martforge.llm.words import slices
 
 TITLES = {
     # Forms of address before a name.
-    "English": ("Mr", "Mrs", "Ms", "Miss", "Dr"),
+    "English": ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Professor"),
     "German": ("Herr", "Herrn", "Frau"),
     "French": ("Monsieur", "Madame", "Mademoiselle", "Mme", "Mlle"),
     "Spanish": ("Señor", "Señora", "Señorita", "Sr", "Sra"),
     "Russian": ("Господин", "Госпожа"),
 }
 TITLE = rf"(?:{'|'.join(t for some in TITLES.values() for t in some)})\.?"
-CAPITAL = "(?=[A-ZÀ-ÞА-Я])"
+# Names start with a letter that isn't a small one; some scripts have no small letters.
+SMALL = "".join(chr(c) for c in range(0x2000) if chr(c).islower())
+CAPITAL = rf"(?=[^\W\d_])(?![{SMALL}])"
 # A part of a name; the 's of a possessive is none, nor does a hyphen belong to one.
 NAME_PART = r"(?!(?<=['’])[sS]\b)\w+(?:['’](?![sS]\b)\w+)*"
 NAME_WORD = rf"(?!{TITLE}(?!\w)){CAPITAL}[^\W\d_][\w'’-]*"
 SECRET_BEGINNINGS = ("AKIA", "ghp_", "sk-")
+IPV6 = (
+    r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?=[A-Fa-f:]*\d)(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])"
+)
+# Country, check digits and account, in one run or in fours.
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)(?!\w)"
 IP = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 # In one run of digits, or in fours (with a rest) or as 4-6-5, as cards print them.
 NUMBER = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|\.\d)"
@@ -66,6 +74,9 @@ NATIONAL = "|".join([
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "ip": IP,
+    "ipv6": IPV6,
+    "iban": IBAN,
+    "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     # A phone number ends where an address or a card number begins.
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-])?|\(\d{2,4}\)[ .-]?)"
     rf"\d{{2,5}}(?:[ .-]?(?!{IP}|{NUMBER}(?! \d{{4}}))\d{{2,5}}){{1,4}}(?!\d)"
@@ -77,8 +88,11 @@ PATTERNS = {
 # Characters that may stand for each other in names.
 LETTERS = (
     "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ",
-    "αεηιουω", "βγδζθκλμνξπρστφχψ",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", "ёєії", "ãåæąėęěőøõůűý", "çćčđłńňñřśšşťźżž",
+    "".join(map(chr, range(0x4E00, 0x9FA6))),  # Chinese
 )
+CLASSES = [*LETTERS, *[s.upper() for s in LETTERS[:-1]], "0123456789"]
+HEX_DIGITS = ["0123456789", "abcdef", "ABCDEF"]
 OCTETS = {n: tuple(str(k) for k in range(256) if len(str(k)) == n) for n in (1, 2, 3)}
 
 
@@ -182,7 +196,8 @@ class Surrogates:
         for i, symbols in free:
             value = value * len(symbols) + symbols.index(parts[i][0])
         form = f"{kind}:{','.join(str(len(s)) for _, s in free)}".encode()
-        checked = kind == "number" and _check_digit_fits(original)
+        fits = CHECKS.get(kind)
+        fitted = fits and fits(original)
         while True:
             value = self._permuted(value, size, form)
             out, rest = [p for p, _ in parts], value
@@ -190,7 +205,7 @@ class Surrogates:
                 rest, k = divmod(rest, len(symbols))
                 out[i] = symbols[k]
             surrogate = "".join(out)
-            if kind != "number" or _check_digit_fits(surrogate) == checked:
+            if not fits or fits(surrogate) == fitted:
                 return surrogate
 
     def _permuted(self, value: int, size: int, form: bytes) -> int:
@@ -214,6 +229,8 @@ def _parts(kind: str, original: str) -> list[tuple[str, tuple[str, ...]]]:
     kept = 0
     if kind == "phone" and original.startswith("+"):
         kept = re.match(r"\+\d{1,3}?(?=\D)|\+\d", original).end()
+    elif kind == "iban":
+        kept = 2
     elif kind == "email":
         kept = -len(original.rpartition(".")[2])
     elif kind == "secret":
@@ -224,7 +241,7 @@ def _parts(kind: str, original: str) -> list[tuple[str, tuple[str, ...]]]:
         return [(c, (c,) if i < kept else _class(c, classes)) for i, c in enumerate(original)]
     stays = range(kept) if kept >= 0 else range(len(original) + kept, len(original))
     last = {m.end() - 1 for m in re.finditer(r"\w{2,}", original)} if kind == "name" else ()
-    classes = [*LETTERS, *[s.upper() for s in LETTERS], "0123456789"]
+    classes = HEX_DIGITS if kind == "ipv6" else CLASSES
     return [(c, (c,) if i in stays or i in last else _class(c, classes)) for i, c in enumerate(original)]
 
 
@@ -241,3 +258,13 @@ def _check_digit_fits(number: str) -> bool:
     """Whether the last digit is the check digit that payment cards carry."""
     digits = [int(c) for c in number if c.isdigit()][::-1]
     return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
+def _account_fits(account: str) -> bool:
+    """Whether an IBAN's check digits are right."""
+    account = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+# Kinds with check digits: valid originals get valid surrogates.
+CHECKS = {"number": _check_digit_fits, "iban": _account_fits}

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm.surrogates import Surrogates, _check_digit_fits, replace_personal_data
+from martforge.llm.surrogates import Surrogates, _account_fits, _check_digit_fits, replace_personal_data
 
 PERSONAL = {
     "email": "jane.doe+7@mail7.example.com",
@@ -121,3 +121,29 @@ def test_documents(spark, documents):
     surrogate = Surrogates("k").replace(PERSONAL["email"])[0]
     assert got == {(1, f"a {surrogate} b", 1, 7), (2, surrogate, 1, 7), (3, None, 0, 7), (4, "", 0, 7), (None, rows[-1][1], 0, 7)}
     assert replace_personal_data(docs.where("doc_id > 9"), "k").count() == 0
+
+
+@pytest.mark.parametrize("original", [
+    "123-45-6789", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1ff:fe23:4567:890a", "DE89370400440532013000",
+    "DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819",
+])
+def test_further_numbers(original):
+    """Made-up identifiers of public example form."""
+    text, n = Surrogates("k").replace(f"see {original}, {original}.")
+    first, second = re.fullmatch(r"see (.*), (.*)\.", text).groups()
+    assert n == 2 and first == second != original and len(first) == len(original)
+    if original[:2].isalpha() and ":" not in original:
+        assert first[:2] == original[:2] and _account_fits(first)
+
+
+@pytest.mark.parametrize("name", ["Mr. Łukasz", "Dr. Šimon Žák", "Frau Ёлкина", "Dr. Παπαδοπουλος", "Mr. 王伟", "Prof. Turing", "Prof. Dr. Weber"])
+def test_names_in_many_alphabets(name):
+    """Made-up mentions; the title stays, the name goes, also where it stands alone."""
+    surrogates = Surrogates("k")
+    text, n = surrogates.replace(f"{name} came. I saw {name.split()[-1]} too.")
+    assert n == 2 and name.split()[-1] not in text and text.startswith(name.split()[0])
+
+
+@pytest.mark.parametrize("text", ["std::vector", "at 12:30:45", "a::b", "10:20:30:40", "AB12 is a room", "ratio 1:2::3:x"])
+def test_codes_and_times_stay(text):
+    assert Surrogates("k").replace(text) == (text, 0)
