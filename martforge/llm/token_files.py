@@ -136,7 +136,7 @@ def _sequences(
 
 def _packed(ids: list[np.ndarray]) -> bytes:
     """A sequence as it is stored and shuffled: compressed once, far better than files or shuffles do it."""
-    return pa.compress(np.concatenate(ids).tobytes(), "zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(np.concatenate(ids).tobytes(), asbytes=True)
 
 
 def permuted(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
