@@ -18,11 +18,12 @@ many tasks once the key set outgrows one:
 4. Count keys per bucket (at most B rows), turn the counts into running
    offsets, and broadcast that table (its size is bounded by B).
 
-B is capped at 1,024 so the comparison tree stays small enough for code
-generation; beyond that, buckets simply hold more keys.
 5. Number keys inside each bucket with a window partitioned by bucket, and
    add the bucket's offset.
 
+The comparison tree takes up to 1,024 buckets. Where more are needed, each of those is split again by
+points of its own, which lie in a small table, so a million buckets are within reach.
+
 Buckets hold distinct keys only, so no value can make one bucket hot.
 """
 
@@ -39,6 +40,7 @@ from martforge.session import ensure_checkpoint_dir
 
 DEFAULT_KEYS_PER_TASK = 1_000_000
 DEFAULT_SAMPLES_PER_BUCKET = 64
+# Buckets per level.
 MAX_BUCKETS = 1024
 
 # Types whose values survive a round trip through their string form exactly,
@@ -86,13 +88,12 @@ def _bucket_column(key_cols: Sequence[str], splits: Sequence[Column]) -> Column:
     if len(key_cols) == 1:
         key = F.col(key_cols[0])
         return F.when(key.isNull(), F.lit(0)).otherwise(_bucket_of(key, splits, 0, len(splits)))
-    return _bucket_by_search(_sort_key(key_cols), splits)
+    return _bucket_by_search(_sort_key(key_cols), F.array(*splits), F.lit(len(splits)), len(splits))
 
 
-def _bucket_by_search(key: Column, splits: Sequence[Column]) -> Column:
-    """Binary search of ``key`` among sorted ``splits``: the bucket index in [0, len(splits)]."""
-    bounds = F.array(*splits)
-    steps = max(1, math.ceil(math.log2(len(splits) + 1)))
+def _bucket_by_search(key: Column, bounds: Column, size: Column, most: int) -> Column:
+    """Binary search of ``key`` among ``size`` (at most ``most``) sorted ``bounds``: the bucket index in [0, size]."""
+    steps = max(1, math.ceil(math.log2(most + 1)))
 
     def narrow(acc: Column, _: Column) -> Column:
         lo, hi = acc["lo"], acc["hi"]
@@ -103,7 +104,7 @@ def _bucket_by_search(key: Column, splits: Sequence[Column]) -> Column:
         step = F.when(key <= F.element_at(bounds, mid + 1), left).otherwise(right)
         return F.when(lo >= hi, acc).otherwise(step)
 
-    start = F.struct(F.lit(0).alias("lo"), F.lit(len(splits)).alias("hi"))
+    start = F.struct(F.lit(0).alias("lo"), size.alias("hi"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, narrow)["lo"]
 
 
@@ -142,7 +143,8 @@ def number_keys(
         # Bounded by keys_per_task, so one task may sort them.
         return keys.withColumn(id_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
-    buckets = min(MAX_BUCKETS, math.ceil(n / keys_per_task))
+    wanted = math.ceil(n / keys_per_task)
+    buckets = min(MAX_BUCKETS, wanted)
     fraction = min(1.0, samples_per_bucket * buckets / n)
     sample: list = []
     while len(sample) < 2:
@@ -163,6 +165,9 @@ def number_keys(
     splits = [_split_literal(tuple(sample[i]), fields) for i in picks]
 
     bucketed = keys.withColumn("_bucket", _bucket_column(key_cols, splits))
+    if wanted > MAX_BUCKETS:
+        parts = min(MAX_BUCKETS, math.ceil(wanted / MAX_BUCKETS))
+        bucketed = _split_again(bucketed, key_cols, parts, min(1.0, samples_per_bucket * wanted / n), seed)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -171,12 +176,29 @@ def number_keys(
     local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
         bucketed.withColumn("_local", local)
-        # At most one row per bucket, so the broadcast side is bounded by MAX_BUCKETS.
+        # One row per bucket: a million at most.
         .join(F.broadcast(offsets), "_bucket")
         .select(*key_cols, (F.col("_offset") + F.col("_local")).cast("long").alias(id_col))
     )
 
 
+def _split_again(bucketed: DataFrame, key_cols: Sequence[str], parts: int, fraction: float, seed: int) -> DataFrame:
+    """Split every bucket into about ``parts``, at points frozen from a sample of its keys."""
+    sample = bucketed.sample(withReplacement=False, fraction=fraction, seed=seed)
+    keys = sample.groupBy(F.col("_bucket").alias("_of")).agg(F.array_sort(F.collect_list(_sort_key(key_cols))).alias("_keys"))
+    size = F.size("_keys")
+    points = F.transform(
+        F.sequence(F.lit(1), F.lit(parts - 1)),
+        lambda i: F.element_at("_keys", F.greatest(F.lit(1), F.floor(i * size / parts).cast("int"))),
+    )
+    # At most MAX_BUCKETS rows of as many points; stored, so that every pass sees the same ones.
+    points = keys.select("_of", points.alias("_points")).checkpoint(eager=True)
+    joined = bucketed.join(F.broadcast(points), F.col("_bucket") == F.col("_of"), "left")
+    part = _bucket_by_search(_sort_key(key_cols), F.col("_points"), F.size("_points"), parts - 1)
+    part = F.when(F.col("_points").isNull(), F.lit(0)).otherwise(part)
+    return joined.select(*key_cols, (F.col("_bucket") * parts + part).cast("long").alias("_bucket"))
+
+
 def dense_keys(
     df: DataFrame,
     key_cols: Sequence[str],

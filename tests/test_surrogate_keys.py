@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martforge.operators.surrogate_keys import dense_keys
 from martforge.plans import dimensions as dims
 from martforge.plans.sql import reference_sql
 from martforge.sources.tables import load_tables
-from tests.conftest import assert_same_rows, data_dir, duck_over
+from tests.conftest import as_multiset, assert_same_rows, data_dir, duck_over
 
 
 def _expected_ids(values):
@@ -79,3 +81,13 @@ def test_many_buckets_for_composite_keys(spark):
     single = dense_keys(pairs, ["order_status", "order_date"], "k")
     spread = dense_keys(pairs, ["order_status", "order_date"], "k", keys_per_task=20)
     assert single.exceptAll(spread).count() == 0 and spread.exceptAll(single).count() == 0
+
+
+@pytest.mark.parametrize("columns", [["word"], ["word", "n"]])
+def test_five_thousand_buckets(spark, columns):
+    """More buckets than the first level holds; a null key and hot beginnings included."""
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") > 0, F.concat(F.lit("same beginning "), F.hex(F.xxhash64("id")))).alias("word"), (F.col("id") % 7).alias("n")
+    )
+    many = dense_keys(rows, columns, "key", keys_per_task=4)
+    assert as_multiset(many.collect()) == as_multiset(dense_keys(rows, columns, "key").collect())
