@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import PLAN_ONLY
 from martforge.plans.dimensions import extend_dim_city
+from martforge.plans.privacy import forgotten_customers, without_personal_data
 from martforge.plans.schemas import require_valid_sources
 from martforge.plans.star import MART_TABLES, StarOptions, build_dimensions, build_fact
 from martforge.sources.jdbc import JdbcSource, read_jdbc
@@ -99,10 +100,11 @@ def stage_tables(
     names: Iterable[str] = SOURCE_TABLES,
     jdbc_partitions: Mapping[str, int] | None = None,
     parallel_writes: int = DEFAULT_PARALLEL_WRITES,
+    forgotten: DataFrame | None = None,
 ) -> DataFrame:
     """Copy each source table, all rows and columns unchanged, to ``<staging_root>/<name>.parquet``.
 
-    The copies run as concurrent jobs. Returns table_name, row_count and
+    Only the personal data of ``forgotten`` customers is left out. The copies run as concurrent jobs. Returns table_name, row_count and
     column_count of each staged copy, read back.
     """
     names = list(names)
@@ -111,7 +113,10 @@ def stage_tables(
 
     def copy(name: str) -> Callable[[], None]:
         def run() -> None:
-            write_table(read_source(spark, source, name, jdbc_partitions), table_path(staging_root, name))
+            rows = read_source(spark, source, name, jdbc_partitions)
+            if name == "customers":
+                rows = without_personal_data(rows, forgotten)
+            write_table(rows, table_path(staging_root, name))
 
         return run
 
@@ -148,6 +153,9 @@ def write_mart(
         plan_check = replace(options, join_policy=PLAN_ONLY)
         planned["fact_sales"] = build_fact(tables, planned["dim_city"], planned.get("dim_status"), plan_check)
 
+    if "dim_customer" in planned:
+        planned["dim_customer"] = without_personal_data(planned["dim_customer"], forgotten_customers(spark, mart_root))
+
     version = new_version(mart_root)
     folders = {name: table_path(version, name) for name in wanted}
 
@@ -198,7 +206,8 @@ def full_refresh(
     """
     roots = [staging_root, mart_root] + ([source] if isinstance(source, str) else [])
     check_disjoint_roots(spark, *roots)
-    stage_tables(spark, source, staging_root, SOURCE_TABLES, jdbc_partitions)
+    forgotten = forgotten_customers(spark, mart_root)
+    stage_tables(spark, source, staging_root, SOURCE_TABLES, jdbc_partitions, forgotten=forgotten)
     return build_mart(spark, staging_root, mart_root, options, total_of=total_of)
 
 

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import audits, buyers, campaigns, reports
+from martforge.plans import audits, buyers, campaigns, privacy, reports
 from martforge.plans import dimensions as dims
 from martforge.plans import relations as rel
 from martforge.plans.clean import build_clean_mart
@@ -425,6 +425,16 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return run_full_refresh(spark, root, f"{work}/staging", f"{work}/mart", STAR)
 
 
+def forget_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a mart, then forget every hundredth customer as if they had asked for it; the customer dimension."""
+    apply_recommended_conf(spark)
+    work = scratch_dir(spark, "forget")
+    run_full_refresh(spark, root, f"{work}/staging", f"{work}/mart", STAR)
+    requests = _tables(spark, root, ["customers"])["customers"].where("customer_id % 100 = 0")
+    privacy.forget_customers(spark, f"{work}/staging", f"{work}/mart", requests)
+    return open_table(spark, f"{work}/mart", "dim_customer")
+
+
 def full_refresh_readme_options(spark: SparkSession, root: str) -> DataFrame:
     apply_recommended_conf(spark)
     work = scratch_dir(spark, "refresh-options")

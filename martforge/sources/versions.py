@@ -108,6 +108,18 @@ def sub_folders(spark: SparkSession, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in _names(spark, folder) if "=" in name]
 
 
+def version_folders(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """All version folders under ``root``, used or not, with the names of what they hold."""
+    parent = f"{root.rstrip('/')}/{VERSIONS}"
+    return {f"{parent}/{name}": _names(spark, f"{parent}/{name}") for name in _names(spark, parent)}
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job has made itself and that nothing refers to."""
+    path, fs = _path(spark, folder)
+    fs.delete(path, True)
+
+
 def unused_folders(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
     """Version folders that none of the last ``keep`` manifests names, stopped jobs' folders included.
 

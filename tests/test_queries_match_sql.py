@@ -29,7 +29,7 @@ JOBS = [
     "full_refresh_readme_options", "mart_sql_report", "sales_by_department_quarter", "sales_by_city_state",
     "sales_by_state", "sales_by_category_month", "sales_by_department_category", "sales_by_status",
     "sales_by_weekday", "sales_by_year_semester", "daily_sales", "order_value_by_month",
-    "status_variants_audit", "city_variants_audit", "sales_cube", "customer_retention", "products_bought_together", "active_buyers", "recommend_products",
+    "status_variants_audit", "city_variants_audit", "sales_cube", "customer_retention", "products_bought_together", "active_buyers", "recommend_products", "forget_customers",
     "dim_city_large", "extend_city_dimension", "clean_mart",
 ]
 
