@@ -12,8 +12,10 @@ Method (fixed-block anchors):
 2. Every rolling run of block length, of every document, probes that index. What travels is a
    packed array of short hashes per (slice of the corpus, partition), not a row per word. A
    partition keeps its blocks in memory and streams the probes past them, and a probe is a hit
-   if the smallest document holding the block is smaller than its own. A block that a third of
-   the corpus contains therefore costs each copy one comparison; pairs are never formed.
+   if the smallest document holding the block is smaller than its own; pairs are never formed.
+   Each slice first compares its own documents in the same way. Of a block that a third of the
+   corpus contains, only the places that a slice can't decide itself meet in one partition: about
+   those of its smallest and its largest document.
 3. Hits are extended: the full windows around each hit and around each block that was hit are
    matched by 64-bit hash in the same way. Neighbouring matches overlap, and together they cover
    exactly the maximal repeats.
@@ -40,6 +42,7 @@ MARKS = "doc_id long, referenced binary, repeated binary"
 KEPT = "doc_id long, n_words long, n_removed long, kept_text string"
 SLICE_BYTES = 8 << 20
 PLACES_AT_ONCE = 4 << 20
+Places = tuple[np.ndarray, np.ndarray, np.ndarray]  # hashes, documents and positions
 
 
 def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -119,12 +122,38 @@ def _unpacked(ids: bytes, positions: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(_from_planes(ids, np.int64)), _from_planes(positions, np.uint32)
 
 
-def _occurrences(
-    hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray, probe: bool, parts: int, width: type
-) -> Iterator[pa.RecordBatch]:
-    """Places of runs of words, for the partition that their hash names."""
-    part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-    yield from _packed(part, parts, probe, hashes.astype(width), ids, positions)
+def _document_part(ids: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _occurrences(blocks: Places, probes: Places, parts: int, width: type, both: bool = True) -> Iterator[pa.RecordBatch]:
+    """A slice's places of runs of words, for the partition that their hash names.
+
+    Hits within the slice are settled here and go to the partition of their document, without a hash. Per
+    hash, one place of the smallest document and one of the largest travel on to settle those of other slices.
+    Without ``both``, only the probes' hits are of use.
+    """
+    settled = [np.zeros(len(places[0]), dtype=bool) for places in (blocks, probes)]
+    if len(blocks[0]):
+        index = _Index(*blocks)
+        found, group = index.probe(*probes[:2])
+        settled[1][found] = True
+        last = np.flatnonzero(index.largest[group] == probes[1][found])
+        settled[1][found[last[np.unique(group[last], return_index=True)[1]]]] = False
+        settled[0][:] = index.hit()
+        settled[0][index.first] = False
+    for probe, done, (hashes, ids, positions) in zip((False, True), settled, (blocks, probes)):
+        left = ~done
+        part = ((hashes[left] >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        yield from _packed(part, parts, probe, hashes[left].astype(width), ids[left], positions[left])
+        if probe or both:
+            yield from _hits(ids[done], positions[done], probe, parts)
+
+
+def _hits(ids: np.ndarray, positions: np.ndarray, probe: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Places for the partition of their document."""
+    if len(ids):
+        yield from _packed(_document_part(ids, parts), parts, probe, np.empty(len(ids), "V0"), ids, positions)
 
 
 def _anchors(block: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,8 +167,8 @@ def _anchors(block: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             ids = piece.column("doc_id").to_numpy()[words.row[start]]
             fixed = words.position[start] % block == 0
             position = words.position[start] + piece.column("base").to_numpy()[words.row[start]]
-            yield from _occurrences(hashes, ids, position, True, parts, np.uint32)
-            yield from _occurrences(hashes[fixed], ids[fixed], position[fixed], False, parts, np.uint32)
+            blocks = hashes[fixed], ids[fixed], position[fixed]
+            yield from _occurrences(blocks, (hashes, ids, position), parts, np.uint32)
 
     return run
 
@@ -154,34 +183,38 @@ def _match(occurrences: DataFrame, parts: int, width: type) -> DataFrame:
 
 
 def _match_partition(parts: int, width: type) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def marks(found: list[tuple[np.ndarray, np.ndarray]], probe: bool) -> Iterator[pa.RecordBatch]:
-        """Places for the partition of their document."""
+    def hits(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         if found:
-            ids, positions = (np.concatenate(x) for x in zip(*found))
-            part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-            yield from _packed(part, parts, probe, np.empty(len(ids), "V0"), ids, positions)
+            yield from _hits(*(np.concatenate(x) for x in zip(*found)), True, parts)
             found.clear()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexed: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         found: list[tuple[np.ndarray, np.ndarray]] = []
         index = None
-        for row in (r for b in batches for i in range(len(b)) for r in b.slice(i, 1).to_pylist()):
+        for one in (b.slice(i, 1) for b in batches for i in range(len(b))):
+            row = one.to_pylist()[0]
+            if not row["hashes"]:  # settled before
+                yield one
+                continue
             places = np.frombuffer(row["hashes"], width), *_unpacked(row["ids"], row["positions"])
             if not row["probe"]:  # these come first
                 indexed.append(places)
                 continue
             if index is None:
                 if not indexed:
-                    return
+                    continue
                 index = _Index(*(np.concatenate(x) for x in zip(*indexed)))
                 indexed.clear()
-            found.append(index.probe(*places))
+            hit = index.probe(*places[:2])[0]
+            found.append((places[1][hit], places[2][hit]))
             if sum(len(ids) for ids, _ in found) > PLACES_AT_ONCE:
-                yield from marks(found, True)
-        yield from marks(found, True)
+                yield from hits(found)
+        yield from hits(found)
         if index is not None:
-            yield from marks([index.hit()], False)
+            hit = np.flatnonzero(index.hit())
+            hit = hit[np.argsort(index.ids[hit], kind="stable")]
+            yield from _hits(index.ids[hit], index.positions[hit], False, parts)
 
     return run
 
@@ -190,30 +223,32 @@ class _Index:
     """Indexed places by hash, with the smallest document per hash and the largest that hit it."""
 
     def __init__(self, hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> None:
+        self.ids, self.positions = ids, positions
         order = np.lexsort((ids, hashes))
-        hashes, self.ids, self.positions = hashes[order], ids[order], positions[order]
+        hashes = hashes[order]
         first = np.flatnonzero(np.diff(hashes, prepend=hashes[0] ^ hashes.dtype.type(1)))
-        self.hashes, self.smallest = hashes[first], self.ids[first]
-        self.group = np.repeat(np.arange(len(first)), np.diff(first, append=len(hashes)))
+        self.first = order[first]  # one place of the smallest document
+        self.hashes, self.smallest = hashes[first], ids[self.first]
+        self.group = np.empty(len(hashes), np.int64)
+        self.group[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(hashes)))
         self.largest = self.smallest.copy()
         # Most probes miss; a small table on the low bits turns them away without a search.
         self.low = hashes.dtype.type((1 << 22) - 1)
         self.seen = np.zeros(1 << 22, dtype=bool)
         self.seen[self.hashes & self.low] = True
 
-    def probe(self, hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def probe(self, hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which probes a smaller document indexed, and the number of the hash each shares with it."""
         maybe = np.flatnonzero(self.seen[hashes & self.low])
         at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
         found = (self.hashes[at] == hashes[maybe]) & (self.smallest[at] < ids[maybe])
         maybe, at = maybe[found], at[found]
         np.maximum.at(self.largest, at, ids[maybe])
-        return ids[maybe], positions[maybe]
+        return maybe, at
 
-    def hit(self) -> tuple[np.ndarray, np.ndarray]:
-        """Indexed places that some larger document repeats, by document."""
-        places = np.flatnonzero(self.ids < self.largest[self.group])
-        places = places[np.argsort(self.ids[places], kind="stable")]
-        return self.ids[places], self.positions[places]
+    def hit(self) -> np.ndarray:
+        """Whether some larger document repeats each indexed place."""
+        return self.ids < self.largest[self.group]
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,14 +295,16 @@ def _extensions(
             whole[window_starts(words, window)] = True
             ids, base = piece.column("doc_id").to_numpy(), piece.column("base").to_numpy()
             position = words.position + base[words.row]
-            for name, probe in (("referenced", False), ("repeated", True)):
+            around = []
+            for name in ("referenced", "repeated"):
                 places = _places(words, piece.column(name), base)
                 near = np.zeros(len(whole), dtype=bool)
                 for back in range(window - block + 1):
                     at = places - back
                     near[at[at >= words.first[words.row[places]]]] = True
                 start = np.flatnonzero(near & whole)
-                yield from _occurrences(hashes[start], ids[words.row[start]], position[start], probe, parts, np.uint64)
+                around.append((hashes[start], ids[words.row[start]], position[start]))
+            yield from _occurrences(*around, parts, np.uint64, both=False)
 
     return run
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from martforge.llm.substring_dedup import remove_repeats
+from martforge.llm.substring_dedup import _anchors, remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +92,15 @@ def test_one_id_with_different_texts(spark, documents):
     gone = {1: (), 5: shared, 7: other, 9: ()}
     expected = [(i, len(words or []), len(words or []) - len(without(words, gone[i]).split()), without(words, gone[i])) for i, words in rows]
     assert got == sorted(expected)
+
+
+def test_frequent_passage_does_not_meet_in_one_partition(spark, documents):
+    """Of a passage that every document holds, each slice of the corpus sends only a few places on."""
+    passage = " ".join(f"p{k}" for k in range(14))
+    rows = [(i, " ".join([f"u{i}x{k}" for k in range(i % 9)] + [passage])) for i in range(3000)]
+    batch = pa.RecordBatch.from_pydict(
+        {"doc_id": pa.array([i for i, _ in rows], pa.int64()), "text": [t for _, t in rows], "base": pa.array([0] * len(rows), pa.int64())}
+    )
+    sent = [np.frombuffer(r["hashes"], np.uint32) for b in _anchors(7, 16)([batch]) for r in b.to_pylist() if r["hashes"]]
+    assert np.unique(np.concatenate(sent), return_counts=True)[1].max() < 50
+    assert result(remove_repeats(documents(rows, 7))) == by_every_window(rows, 13)
