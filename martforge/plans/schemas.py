@@ -50,7 +50,7 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 def _kind_ok(kind: str, dtype: T.DataType) -> bool:
     if kind == ID:
-        return isinstance(dtype, _INTEGRAL) or (isinstance(dtype, T.DecimalType) and dtype.scale == 0)
+        return isinstance(dtype, _INTEGRAL)
     if kind == TEXT:
         return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
     if kind == NUMBER:

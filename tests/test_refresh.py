@@ -95,8 +95,10 @@ def test_unusable_types_are_reported(spark):
     tables = load_tables(spark, data_dir("sf0.001"))
     tables["retail_orders"] = tables["retail_orders"].withColumn("order_date", F.col("order_date").cast("string"))
     tables["departments"] = tables["departments"].withColumnRenamed("department_name", "Department_Name")
+    tables["products"] = tables["products"].withColumn("product_id", F.col("product_id").cast("decimal(20,0)"))
     bad = {(t, c): (p, ok) for t, c, p, ok in check_columns(tables) if not ok}
     assert bad == {
+        ("products", "product_id"): (True, False),
         ("retail_orders", "order_date"): (True, False),
         ("departments", "department_name"): (False, False),
     }
