@@ -11,6 +11,7 @@ calendar reports.
 from __future__ import annotations
 
 import inspect
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -244,22 +245,49 @@ def sales_by_department_quarter(
 def sales_cube(fact: DataFrame, dim_city: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """Money, units, orders and buyers by department, buyer state and year, with every subtotal.
 
-    ``by_department``, ``by_state`` and ``by_year`` tell a subtotal's null from a missing value. The
-    fact is first reduced to one row per order, buyer and attribute values; only those rows are
-    repeated for the eight groupings.
+    ``by_department``, ``by_state`` and ``by_year`` tell a subtotal's null from a missing value. Money
+    and units are added up from the finest figures. Orders and buyers can't be added up: each is brought
+    together once, and the subtotals it belongs to are counted there, so only counts travel further.
+    The fact is read three times; pass a stored one.
     """
-    attributes = ["department_id", "city_state", "order_year"]
-    rows = fact.groupBy("city_id", "department_id", F.year("order_date").alias("order_year"), "order_id", "customer_id").agg(
-        _money_sum(), _units_sum()
-    )
+    attributes = {"by_department": "department_id", "by_state": "city_state", "by_year": "order_year"}
     states = dim_city.select(F.col("city_id").alias("_cid"), "city_state")
-    rows = lookup_join(rows, states, ["city_id"], ["_cid"], policy=policy, hot={})
-    flags = [(F.grouping(a) == 0).alias(name) for a, name in zip(attributes, ("by_department", "by_state", "by_year"))]
-    return rows.cube(*attributes).agg(
-        *flags, _money_sum(), _units_sum(), _orders(), F.countDistinct("customer_id").cast("long").alias("customer_count")
-    ).select(
-        "by_department", "by_state", "by_year", *attributes, "sales_amount", "units_sold", "order_count", "customer_count"
+    n_states = None if policy.max_broadcast_rows is None else states.count()
+    fact = fact.withColumn("order_year", F.year("order_date"))
+    finest = ["city_id", "department_id", "order_year"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, states, ["city_id"], ["_cid"], policy=policy, small_rows=n_states, hot={})
+
+    flags = [(F.grouping(a) == 0).alias(flag) for flag, a in attributes.items()]
+    figures = placed(fact.groupBy(*finest).agg(_money_sum(), _units_sum())).cube(*attributes.values()).agg(
+        *flags, _money_sum(), _units_sum()
     )
+    for key, name in (("order_id", "order_count"), ("customer_id", "customer_count")):
+        places = placed(fact.where(F.col(key).isNotNull()).select(key, *finest).distinct())
+        figures = figures.unionByName(_different_per_subtotal(places, attributes, key, name), allowMissingColumns=True)
+    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    return figures.groupBy(*attributes, *attributes.values()).agg(
+        _money_sum(), _units_sum(), count("order_count"), count("customer_count")
+    )
+
+
+def _different_per_subtotal(places: DataFrame, attributes: dict[str, str], key: str, name: str) -> DataFrame:
+    """How many different values of ``key`` each combination of attributes has, for every subset of them.
+
+    ``attributes`` maps the name of a subset's flag to its attribute. ``places`` has few rows per value;
+    they are brought together once and stay there until they are counted.
+    """
+    subsets = [
+        F.struct(
+            *[F.lit(flag in chosen).alias(flag) for flag in attributes],
+            *[F.when(F.lit(flag in chosen), F.col(a)).alias(a) for flag, a in attributes.items()],
+        )
+        for n in range(len(attributes) + 1) for chosen in combinations(attributes, n)
+    ]
+    together = places.select(key, *attributes.values()).repartition(F.col(key))
+    subtotals = together.select(key, F.inline(F.array(*subsets))).distinct()
+    return subtotals.groupBy(*attributes, *attributes.values()).agg(F.count(F.lit(1)).alias(name))
 
 
 def customer_retention(fact: DataFrame) -> DataFrame:

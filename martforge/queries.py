@@ -233,8 +233,8 @@ def sales_by_department_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_cube(spark: SparkSession, root: str) -> DataFrame:
-    _, city, fact = _fact(spark, root)
-    return reports.sales_cube(fact, city)
+    mart = _stored(spark, root, "cube", ["dim_city", "fact_sales"])
+    return reports.sales_cube(mart["fact_sales"], mart["dim_city"])
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:
