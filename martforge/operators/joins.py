@@ -1,7 +1,7 @@
 """Equi-joins of a large table to a lookup table, safe against size and skew.
 
-A lookup side is broadcast only after its row count has been checked against
-a bound; beyond the bound the join shuffles. A shuffled join on a key that
+A lookup side is broadcast only after its rows and bytes have been checked against
+bounds; beyond either the join shuffles. A shuffled join on a key that
 holds a large share of the rows (the guest-checkout customer, the best-selling
 product) would put all of that key's rows into one task, so hot keys found in
 a sample of the large side are split: their large-side rows are spread over
@@ -27,8 +27,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 512 << 20
+# Of a table whose row count is known, text is measured from this many rows on.
+DEFAULT_MEASURED_ROWS = 50_000
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SAMPLE_ROWS = 200_000
 # A key needs at least this many rows before splitting it pays for the extra lookup copies.
@@ -48,6 +52,7 @@ class JoinPolicy:
     """
 
     max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
     hot_share: float | None = None
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
     salt_buckets: int | None = None
@@ -182,6 +187,23 @@ def salted_join(
     return joined.select(*keep)
 
 
+def may_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, rows: int | None = None) -> bool:
+    """Whether ``small`` is within the policy's bounds on rows and bytes.
+
+    Text and nested values are measured, other values count as 8 bytes. With ``rows`` known, a table
+    without text, or with fewer than ``DEFAULT_MEASURED_ROWS`` rows, takes no job.
+    """
+    if rows is not None and rows > policy.max_broadcast_rows:
+        return False
+    varying = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
+    long = [F.col(f"`{f.name}`") for f in small.schema if isinstance(f.dataType, varying)]
+    size = 0
+    if rows is None or (long and rows >= DEFAULT_MEASURED_ROWS):
+        length = sum((F.coalesce(F.octet_length(c.cast("string")), F.lit(0)).cast("long") for c in long), F.lit(0))
+        rows, size = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(length), F.lit(0))).first()
+    return rows <= policy.max_broadcast_rows and size + 8 * rows * len(small.columns) <= policy.max_broadcast_bytes
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -198,9 +220,9 @@ def lookup_join(
     """Join ``big`` to ``small`` on pairwise equal keys.
 
     NULL never matches unless ``null_safe``, where NULL matches NULL. Column
-    names of the two sides must not collide. ``small`` is broadcast when it
-    has at most ``policy.max_broadcast_rows`` rows (counted, not guessed,
-    unless the caller already knows ``small_rows``); otherwise the join
+    names of the two sides must not collide. ``small`` is broadcast when
+    ``may_broadcast`` finds it within the policy's bounds (``small_rows``, if
+    the caller knows it, saves counting); otherwise the join
     shuffles, splitting hot keys (``big_rows``, if known, saves counting
     ``big`` again for that). ``hot`` names them if they are known; pass ``{}``
     for a ``big`` that was aggregated by the key, so it is neither counted nor sampled.
@@ -211,8 +233,7 @@ def lookup_join(
         cond = term if cond is None else cond & term
     if policy.max_broadcast_rows is None:
         return big.join(small, cond, how)
-    rows = small.count() if small_rows is None else small_rows
-    if rows <= policy.max_broadcast_rows:
+    if may_broadcast(small, policy, small_rows):
         return big.join(F.broadcast(small), cond, how)
     if hot is not None and len(big_keys) != 1:
         raise ValueError("hot keys can be given for a single key column only")

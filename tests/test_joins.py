@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import JoinPolicy, hot_keys, lookup_join, salted_join, sub_keys
+from martforge.operators.joins import JoinPolicy, hot_keys, lookup_join, may_broadcast, salted_join, sub_keys
 from martforge.plans import relations as rel
 from martforge.plans.sql import reference_sql
 from martforge.sources.tables import load_tables
@@ -120,3 +120,13 @@ def test_no_task_gets_much_more_than_the_average(spark):
         assert salted_join(rows, lookup, "k", "key", hot).count() == 64_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_long_texts_are_not_broadcast(spark):
+    """A lookup side with few rows can still be too large."""
+    small = spark.range(100).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 1000).alias("a.text"), F.lit(None).cast("string").alias("none"))
+    assert may_broadcast(small, JoinPolicy(max_broadcast_bytes=110_000))
+    assert not may_broadcast(small, JoinPolicy(max_broadcast_bytes=100_000))
+    assert not may_broadcast(small, JoinPolicy(max_broadcast_bytes=100_000), rows=60_000)
+    assert not may_broadcast(small, JoinPolicy(max_broadcast_rows=99))
+    assert may_broadcast(small.where("key < 0"))
