@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from martforge.llm.decontamination import EQUAL, _aligned, drop_contaminated, find_items
+from martforge.llm.decontamination import EQUAL, Items, _aligned, drop_contaminated, find_items
 
 
 def corpus():
@@ -118,3 +118,17 @@ def test_scripts_without_blanks(spark, documents, first, last):
     rows += [(10 + i, text(90) + edited(item) + text(9)) for i, item in items] + [(20 + i, text(300) + item[:12]) for i, item in items]
     got = {(r.doc_id, r.item_id) for r in find_items(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert got == {(i, i) for i in range(5)} | {(10 + i, i) for i in range(5)}
+
+
+def test_item_words_are_counted_in_every_document(spark, monkeypatch):
+    seen = {}
+
+    def rarest(items, counts, similarity, choose=Items.rarest):
+        seen.update(counts)
+        return choose(items, counts, similarity)
+
+    monkeypatch.setattr(Items, "rarest", rarest)
+    item = "alpha beta gamma delta epsilon"
+    docs = spark.createDataFrame([(i, f"Alpha {i}, beta!") for i in range(100)], "doc_id long, text string")
+    assert find_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 0
+    assert sorted(seen.values()) == [100, 100]
