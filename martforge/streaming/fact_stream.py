@@ -47,7 +47,7 @@ def _partials_schema(with_status: bool) -> T.StructType:
 def fact_partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
     rows = joined_lines(batch, lookups, policy)
     return rows.groupBy(*fact_grain(lookups.with_status)).agg(
-        F.sum("_amount").alias("sales_amount"), F.sum("_qty").alias("units_sold")
+        F.sum("_amount").cast(FACT_MONEY).alias("sales_amount"), F.sum("_qty").alias("units_sold")
     )
 
 
