@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from martforge.operators.joins import JoinPolicy
 from martforge.plans import dimensions as dims
+from martforge.plans.campaigns import recommend_products
 from martforge.plans.facts import aggregate_fact, fact_lookups, joined_lines
+from tests.conftest import as_multiset
+
+
+def plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_copies_of_parents_do_not_copy_lines(spark):
@@ -31,3 +42,14 @@ def test_copies_of_parents_do_not_copy_lines(spark):
         assert joined.count() == 2
         fact = aggregate_fact(joined, False, "2025-01-01").first()
         assert (fact.sales_amount, fact.units_sold) == (Decimal("20.00"), 48)
+
+
+def test_offers_are_made_and_ranked_where_a_customers_products_are(spark):
+    fact = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 3), (3, 9)], "customer_id long, product_id long")
+    together = spark.createDataFrame(
+        [(1, 2, 5), (1, 3, 4), (2, 3, 2), (2, 4, 6), (3, 1, 4)], "product_id long, other_product_id long, order_count long"
+    )
+    for policy in (JoinPolicy(), JoinPolicy(max_broadcast_rows=0)):
+        offers = recommend_products(fact, together, policy=policy)
+        assert as_multiset(offers.collect()) == as_multiset([(1, 1, 3, 6), (1, 2, 4, 6), (2, 1, 1, 4)])
+    assert "Exchange" not in plan(recommend_products(fact, together)).partition("Generate")[0]
