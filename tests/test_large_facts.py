@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from martforge.operators.joins import JoinPolicy
 from martforge.plans import dimensions as dims
-from martforge.plans.campaigns import recommend_products
+from martforge.plans.campaigns import buying_habits, recommend_products
 from martforge.plans.facts import aggregate_fact, fact_lookups, joined_lines
 from tests.conftest import as_multiset
 
@@ -53,3 +53,14 @@ def test_offers_are_made_and_ranked_where_a_customers_products_are(spark):
         offers = recommend_products(fact, together, policy=policy)
         assert as_multiset(offers.collect()) == as_multiset([(1, 1, 3, 6), (1, 2, 4, 6), (2, 1, 1, 4)])
     assert "Exchange" not in plan(recommend_products(fact, together)).partition("Generate")[0]
+
+
+def test_orders_are_counted_without_multiplying_rows(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, dt.datetime(2022, 5, 1), Decimal(3)), (1, 1, dt.datetime(2024, 5, 1), None), (1, 2, dt.datetime(2022, 6, 1), Decimal(4))],
+        "customer_id long, order_id long, order_date timestamp_ntz, sales_amount decimal(28,2)",
+    )
+    habits = buying_habits(fact, dt.date(2024, 7, 1))
+    row = habits.selectExpr("round(exp(orders) - 1)", "round(exp(recent_orders) - 1)", "round(exp(spent) - 1)", "round(exp(recency) - 1)").first()
+    assert tuple(row) == (2, 1, 7, 61)
+    assert "Expand" not in plan(habits)
