@@ -32,11 +32,13 @@ def buyer_days(fact: DataFrame) -> DataFrame:
 def buyer_bitmaps(days: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """department_id, day, bucket and buyers: the customers of ``buyer_days`` as bitmaps.
 
-    Customers are numbered densely for this, so a bucket's bits are well filled.
+    Customers are numbered densely for this, so a bucket's bits are well filled. A bitmap's customers are
+    brought together before they are sorted for it: no task sorts more than it got from the shuffle.
     """
     numbers = dense_keys(days, ["customer_id"], "number").withColumnRenamed("customer_id", "_buyer")
     named = lookup_join(days.where("department_id is not null"), numbers, ["customer_id"], ["_buyer"], policy=policy)
-    return named.groupBy("department_id", "day", F.bitmap_bucket_number("number").alias("bucket")).agg(
+    bits = named.select("department_id", "day", F.bitmap_bucket_number("number").alias("bucket"), "number")
+    return bits.repartition("department_id", "day", "bucket").groupBy("department_id", "day", "bucket").agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("buyers")
     )
 
@@ -56,15 +58,15 @@ def active_buyers(days: DataFrame, last_day: dt.date | None, spans: Sequence[int
     Days without a buyer in the longest span have no row.
     """
     following = F.lead("day").over(Window.partitionBy("department_id", "customer_id").orderBy("day"))
-    moments = days.withColumn("_next", following)
     counts = [f"buyers_{n}" for n in spans]
-    starts = moments.groupBy("department_id", "day").agg(*[F.count(F.lit(1)).alias(c) for c in counts])
-    for n, c in zip(spans, counts):
-        end = F.least(F.date_add("day", n), "_next")
-        ends = moments.groupBy("department_id", end.alias("day")).agg((-F.count(F.lit(1))).alias(c))
-        starts = starts.unionByName(ends, allowMissingColumns=True)
+    start = F.struct("day", *[F.lit(1).alias(c) for c in counts])
+    ends = [
+        F.struct(F.least(F.date_add("day", n), "_next").alias("day"), *[F.lit(-(n == m)).cast("int").alias(c) for m, c in zip(spans, counts)])
+        for n in spans
+    ]
+    moments = days.withColumn("_next", following).select("department_id", F.inline(F.array(start, *ends)))
     # One row per department and day at most from here on.
-    changes = starts.groupBy("department_id", "day").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    changes = moments.groupBy("department_id", "day").agg(*[F.sum(c).alias(c) for c in counts])
     by_day = Window.partitionBy("department_id").orderBy("day")
     until = F.least(F.date_sub(F.lead("day").over(by_day), 1), F.lit(last_day).cast("date"))
     sums = changes.select("department_id", "day", until.alias("_until"), *[F.sum(c).over(by_day).cast("long").alias(c) for c in counts])

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 from martforge.operators.joins import JoinPolicy
 from martforge.plans import dimensions as dims
+from martforge.plans.buyers import active_buyers, buyer_bitmaps
 from martforge.plans.campaigns import buying_habits, recommend_products
 from martforge.plans.facts import aggregate_fact, fact_lookups, joined_lines
 from tests.conftest import as_multiset
@@ -64,3 +65,12 @@ def test_orders_are_counted_without_multiplying_rows(spark):
     row = habits.selectExpr("round(exp(orders) - 1)", "round(exp(recent_orders) - 1)", "round(exp(spent) - 1)", "round(exp(recency) - 1)").first()
     assert tuple(row) == (2, 1, 7, 61)
     assert "Expand" not in plan(habits)
+
+
+def test_buyers_are_sorted_only_after_a_shuffle(spark):
+    day = dt.date(2024, 1, 1)
+    days = spark.createDataFrame([(1, 7, day), (1, 8, day), (None, 7, day), (None, 8, day)], "department_id long, customer_id long, day date")
+    above, _, below = plan(buyer_bitmaps(days)).partition("Exchange")
+    assert "SortAggregate" in above and "SortAggregate" not in below
+    assert "Union" not in plan(active_buyers(days, day))
+    assert as_multiset(active_buyers(days, day, (1, 2)).collect()) == as_multiset([(1, day, 2, 2), (None, day, 2, 2)])
