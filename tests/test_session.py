@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from martforge.session import apply_recommended_conf
+from martforge.sources.tables import load_tables
 
 
 def test_tasks_after_a_shuffle_are_bounded_by_size(spark):
@@ -15,3 +16,12 @@ def test_tasks_after_a_shuffle_are_bounded_by_size(spark):
     dealt = rows.repartition("id").withColumn("task", F.spark_partition_id())
     tasks = dealt.groupBy("task").agg(*[F.max(f"h{i}") for i in range(7)]).collect()
     assert len(tasks) >= 12
+
+
+def test_opening_tables_sets_the_session_up(spark, tmp_path):
+    session = spark.newSession()
+    session.range(3).write.parquet(f"{tmp_path}/products.parquet")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "7")
+    load_tables(session, str(tmp_path), ["products"])
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4m"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
