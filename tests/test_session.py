@@ -18,6 +18,14 @@ def test_tasks_after_a_shuffle_are_bounded_by_size(spark):
     assert len(tasks) >= 12
 
 
+def test_tasks_that_read_files_are_bounded_by_size(spark, tmp_path):
+    session = spark.newSession()
+    apply_recommended_conf(session)
+    # 8 bytes a row that don't compress: about 96 MB.
+    session.range(12_000_000).select(F.xxhash64("id").alias("h")).coalesce(4).write.parquet(f"{tmp_path}/rows")
+    assert session.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() >= 6
+
+
 def test_opening_tables_sets_the_session_up(spark, tmp_path):
     session = spark.newSession()
     session.range(3).write.parquet(f"{tmp_path}/products.parquet")
