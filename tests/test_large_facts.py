@@ -12,6 +12,7 @@ from martforge.plans import dimensions as dims
 from martforge.plans.buyers import active_buyers, buyer_bitmaps
 from martforge.plans.campaigns import buying_habits, recommend_products
 from martforge.plans.facts import aggregate_fact, fact_lookups, joined_lines
+from martforge.plans.reports import sales_cube
 from tests.conftest import as_multiset
 
 
@@ -74,3 +75,15 @@ def test_buyers_are_sorted_only_after_a_shuffle(spark):
     assert "SortAggregate" in above and "SortAggregate" not in below
     assert "Union" not in plan(active_buyers(days, day))
     assert as_multiset(active_buyers(days, day, (1, 2)).collect()) == as_multiset([(1, day, 2, 2), (None, day, 2, 2)])
+
+
+def test_orders_and_buyers_of_the_cube_travel_once(spark):
+    fact = spark.createDataFrame(
+        [(1, 7, 1, 5, dt.datetime(2024, 1, 1), Decimal(2), 1), (1, 7, 1, 6, dt.datetime(2024, 1, 1), Decimal(3), 1)],
+        "order_id long, customer_id long, city_id long, department_id long, order_date timestamp_ntz, sales_amount decimal(28,2), units_sold long",
+    )
+    cube = sales_cube(fact, spark.createDataFrame([(1, "OH")], "city_id long, city_state string"))
+    for key in ("order_id", "customer_id"):
+        assert plan(cube).count(f"hashpartitioning({key}#") == 1
+    total = cube.where("not (by_department or by_state or by_year)").first()
+    assert (total.sales_amount, total.order_count, total.customer_count) == (5, 1, 1)
