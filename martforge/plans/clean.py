@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +26,49 @@ from martforge.sources.tables import SOURCE_TABLES, load_tables, table_path
 from martforge.sources.versions import manifest_numbers, publish
 
 QUARANTINE = "quarantine"
+# How many ids take about the memory of one row of a lookup table.
+IDS_PER_ROW = 4
 
 
-def one_row_per_id(rows: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The smallest row of each id (the first column), comparing columns in order, nulls last.
-
-    Repeated ids are found on the id column alone, so only their rows are shuffled whole.
-    """
-    key = rows.columns[0]
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The ids (the first column) that several rows have, stored as they are needed more than once."""
     ensure_checkpoint_dir(rows.sparkSession)
-    repeated = rows.groupBy(F.col(key).alias("_id")).count().where("count > 1").select("_id").checkpoint()
-    n = repeated.count()
+    return rows.groupBy(F.col(rows.columns[0]).alias("_id")).count().where("count > 1").select("_id").checkpoint()
 
-    def some(how: str) -> DataFrame:
-        # Repeated ids are rare and none is hot once it is reduced, so there are no hot keys to look for.
-        return lookup_join(rows, repeated, [key], ["_id"], how, policy, null_safe=True, small_rows=n, hot={})
 
+def rows_of(rows: DataFrame, ids: DataFrame, how: str = "left_semi", policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The rows with one of the repeated ``ids``, or with ``how="left_anti"`` the others."""
+    if policy.max_broadcast_rows is not None:
+        # Ids alone are small: more of them than of whole rows may be sent to every task, which spares shuffling the table.
+        policy = replace(policy, max_broadcast_rows=IDS_PER_ROW * policy.max_broadcast_rows)
+    # Repeated ids are rare and none is hot once it is reduced, so there are no hot keys to look for.
+    return lookup_join(rows, ids, [rows.columns[0]], ["_id"], how, policy, null_safe=True, small_rows=ids.count(), hot={})
+
+
+def one_row_per_id(rows: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, repeated: DataFrame | None = None) -> DataFrame:
+    """The smallest row of each id (the first column), comparing columns in order, nulls last.
+
+    Repeated ids are found on the id column alone, so only their rows are shuffled whole. ``repeated``
+    names them if they are known.
+    """
+    repeated = repeated_ids(rows) if repeated is None else repeated
     ranked = F.struct(*[part for c in rows.columns for part in (F.col(c).isNull().alias(f"{c} missing"), F.col(c))])
-    smallest = some("left_semi").groupBy(F.col(key).alias("_id")).agg(F.min(ranked).alias("_row"))
-    return some("left_anti").unionByName(smallest.select(*[F.col("_row").getField(c).alias(c) for c in rows.columns]))
+    several = rows_of(rows, repeated, policy=policy)
+    smallest = several.groupBy(F.col(rows.columns[0]).alias("_id")).agg(F.min(ranked).alias("_row"))
+    return rows_of(rows, repeated, "left_anti", policy).unionByName(
+        smallest.select(*[F.col("_row").getField(c).alias(c) for c in rows.columns])
+    )
 
 
-def differing_rows(name: str, rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows that differ from the one kept for their id: table_name, id and the row as JSON."""
-    delivered = rows.select(F.col(rows.columns[0]).alias("id"), F.struct(*rows.columns).alias("_row"))
-    kept = kept.select(F.col(rows.columns[0]).alias("_id"), F.struct(*rows.columns).alias("_kept"))
+def differing_rows(name: str, rows: DataFrame, kept: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Rows that differ from the one kept for their id: table_name, id and the row as JSON.
+
+    Only rows of ``repeated`` ids can differ, so no others are compared.
+    """
+    repeated = repeated_ids(rows) if repeated is None else repeated
+    key = rows.columns[0]
+    delivered = rows_of(rows, repeated).select(F.col(key).alias("id"), F.struct(*rows.columns).alias("_row"))
+    kept = rows_of(kept, repeated).select(F.col(key).alias("_id"), F.struct(*rows.columns).alias("_kept"))
     return (
         delivered.join(kept, delivered["id"].eqNullSafe(kept["_id"]))
         .where(~F.col("_row").eqNullSafe(F.col("_kept")))
@@ -114,12 +133,15 @@ def build_clean_mart(
     check_disjoint_roots(spark, staging_root, clean_root, mart_root)
     before = manifest_numbers(spark, mart_root)
     delivered = load_tables(spark, staging_root)
-    run_all(
-        {n: (lambda n=n: write_table(one_row_per_id(delivered[n]), table_path(clean_root, n))) for n in SOURCE_TABLES},
-        DEFAULT_PARALLEL_WRITES,
-    )
+    repeated: dict[str, DataFrame] = {}
+
+    def reduce_to_ids(name: str) -> None:
+        repeated[name] = repeated_ids(delivered[name])
+        write_table(one_row_per_id(delivered[name], repeated=repeated[name]), table_path(clean_root, name))
+
+    run_all({n: (lambda n=n: reduce_to_ids(n)) for n in SOURCE_TABLES}, DEFAULT_PARALLEL_WRITES)
     clean = load_tables(spark, clean_root)
-    differing = [differing_rows(name, delivered[name], clean[name]) for name in SOURCE_TABLES]
+    differing = [differing_rows(name, delivered[name], clean[name], repeated[name]) for name in SOURCE_TABLES]
     write_table(reduce(DataFrame.unionByName, differing), table_path(clean_root, QUARANTINE))
     folders = write_mart(spark, clean_root, mart_root, options, only=[t for t in MART_TABLES if t != "fact_sales"])
     fact = complete_fact(clean, read_table(spark, folders["dim_city"]), options.load_date, options.join_policy)

@@ -11,6 +11,7 @@ from martforge.operators.joins import JoinPolicy
 from martforge.plans import dimensions as dims
 from martforge.plans.buyers import active_buyers, buyer_bitmaps
 from martforge.plans.campaigns import buying_habits, recommend_products
+from martforge.plans.clean import differing_rows
 from martforge.plans.facts import aggregate_fact, fact_lookups, joined_lines
 from martforge.plans.reports import sales_cube
 from tests.conftest import as_multiset
@@ -87,3 +88,11 @@ def test_orders_and_buyers_of_the_cube_travel_once(spark):
         assert plan(cube).count(f"hashpartitioning({key}#") == 1
     total = cube.where("not (by_department or by_state or by_year)").first()
     assert (total.sales_amount, total.order_count, total.customer_count) == (5, 1, 1)
+
+
+def test_only_rows_of_repeated_ids_are_compared(spark):
+    """Ids and names are made up for the test."""
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "id long, name string")
+    differing = differing_rows("t", rows, rows.where("name in ('a', 'c', 'd')"))
+    assert plan(differing).count("LeftSemi") == 2
+    assert as_multiset(differing.select("id").collect()) == as_multiset([(1,), (None,)])
