@@ -45,8 +45,11 @@ def _partials_schema(with_status: bool) -> T.StructType:
 
 
 def fact_partials(batch: DataFrame, lookups: FactLookups, policy: JoinPolicy) -> DataFrame:
-    rows = joined_lines(batch, lookups, policy)
-    return rows.groupBy(*fact_grain(lookups.with_status)).agg(
+    return partial_sums(joined_lines(batch, lookups, policy), lookups.with_status)
+
+
+def partial_sums(rows: DataFrame, with_status: bool = False) -> DataFrame:
+    return rows.groupBy(*fact_grain(with_status)).agg(
         F.sum("_amount").cast(FACT_MONEY).alias("sales_amount"), F.sum("_qty").alias("units_sold")
     )
 
@@ -68,6 +71,8 @@ def in_ranges_of(stored: DataFrame, rows: DataFrame, order_id: str, orders_per_r
 def store_lookups(lookups: FactLookups, root: str, orders_per_range: int = ORDERS_PER_RANGE) -> FactLookups:
     """Write both resolved parent chains under ``root`` once and reopen them, the orders by ranges of their ids.
 
+    They serve any number of runs of the stream, so a restart need not resolve them again.
+
     The parent tables are static while the stream runs, so every micro-batch
     can join the stored chains instead of joining orders, customers, cities,
     products, categories and departments again.
@@ -102,7 +107,8 @@ def maintain_fact(
     ``available_now`` the query processes what is there and stops; otherwise
     it keeps running. With ``lookup_root`` the parent chains are stored there
     once (see ``store_lookups``), and a micro-batch reads only the orders whose ids
-    lie near its own; the product chain is counted once here, not per batch.
+    lie near its own; the product chain is counted once here, not per batch. ``lookups`` that
+    ``store_lookups`` has returned are used in the same way.
     """
     if lookup_root is not None:
         lookups = store_lookups(lookups, lookup_root, orders_per_range)
@@ -115,7 +121,7 @@ def maintain_fact(
         batch = batch.persist()  # counted, sampled and joined, but read once
         try:
             near = lookups
-            if lookup_root is not None:
+            if "order_range" in lookups.buyers.columns:
                 near = replace(lookups, buyers=in_ranges_of(lookups.buyers, batch, "order_item_order_id", orders_per_range))
             (
                 fact_partials(batch, near, policy)
@@ -224,7 +230,9 @@ def read_stream_fact(
             rollup.select(*grain, "sales_amount", "units_sold")
         )
     return (
-        parts.groupBy(*grain)
+        # An order's rows lie side by side in each batch. Moved together, they take less room in the shuffle.
+        parts.repartition("order_id")
+        .groupBy(*grain)
         .agg(
             F.sum("sales_amount").cast(FACT_MONEY).alias("sales_amount"),
             F.sum("units_sold").cast("long").alias("units_sold"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from martforge.session import apply_recommended_conf
+from martforge.sources.parquet import write_table
 from martforge.sources.tables import load_tables
 
 
@@ -33,3 +34,11 @@ def test_opening_tables_sets_the_session_up(spark, tmp_path):
     load_tables(session, str(tmp_path), ["products"])
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "4m"
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "7"
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    session = spark.newSession()
+    session.range(9).write.parquet(f"{tmp_path}/products.parquet")
+    write_table(load_tables(session, str(tmp_path), ["products"])["products"], f"{tmp_path}/copy")
+    stored = [file.name for file in (tmp_path / "copy").glob("*.parquet")]
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)

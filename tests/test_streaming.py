@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from martforge.plans import dimensions as dims
 from martforge.plans.facts import fact_lookups, fact_sales
 from martforge.sources.tables import load_tables
-from martforge.streaming import compact_fact, maintain_fact_any_arrival, read_stream_fact, start_fact_stream, store_lookups
+from martforge.streaming import compact_fact, fact_stream, maintain_fact_any_arrival, read_stream_fact, start_fact_stream, store_lookups
 from martforge.streaming.fact_stream import in_ranges_of
 from tests.conftest import as_multiset, data_dir
 
@@ -114,6 +115,25 @@ def test_a_batch_opens_only_orders_near_its_own(spark, tmp_path):
     assert 0 < files_opened(near) < files_opened(stored) / 3
 
 
+def test_stored_lookups_serve_every_run(spark, tmp_path, monkeypatch):
+    """The parent chains are resolved once; later runs read only the orders near a batch from them, too."""
+    tables = load_tables(spark, data_dir("sf0.001"))
+    city = dims.dim_city(tables["customers"])
+    lookups = store_lookups(fact_lookups(tables, city), str(tmp_path / "lookups"))
+    pruned, real = [], fact_stream.in_ranges_of
+    monkeypatch.setattr(fact_stream, "in_ranges_of", lambda *a: pruned.append(a) or real(*a))
+    incoming, partials, lines = str(tmp_path / "in"), str(tmp_path / "partials"), tables["order_items"]
+    for wave in range(2):
+        lines.where(F.pmod(F.xxhash64("order_item_id"), F.lit(2)) == wave).coalesce(1).write.mode("append").parquet(incoming)
+        start_fact_stream(spark, incoming, lines.schema, lookups, partials, str(tmp_path / "progress")).awaitTermination()
+    assert len(pruned) == 2
+    got = read_stream_fact(spark, partials, "2025-01-01")
+    assert as_multiset(got.collect()) == as_multiset(fact_sales(tables, city, "2025-01-01").collect())
+    # An order's partial sums move together, in the only shuffle that reading takes.
+    moved_by = re.findall(r"hashpartitioning\(([^)]*)\)", got.select("*")._jdf.queryExecution().executedPlan().toString())
+    assert len(moved_by) == 1 and re.fullmatch(r"order_id#\d+L, \d+", moved_by[0])
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_any_order_of_arrival(spark, tmp_path, seed):
     """Tables arrive in random deliveries, restarted after each; copies may come after the line was counted."""
