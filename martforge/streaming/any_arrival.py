@@ -2,16 +2,10 @@
 
 A line may come long before its order, and a parent may come a second time after its lines were
 counted. Every row that has arrived is therefore stored, and a batch adds exactly the combinations that
-it makes possible:
-
-    new lines x known orders x known customers x known products
-    + all lines x new orders x known customers x known products
-    + all lines x all orders x new customers x known products
-    + all lines x all orders x all customers x new products
-
-"Known" means from earlier batches, "all" includes this one. So each combination is counted once, in the
-batch that completes it, whatever the order of arrival. Lines are stored by ranges of order ids:
-new orders read only the ranges near their own.
+it makes possible. A line with its product is new if either of them is, and so is an order with its
+customer. Both sides are marked so and joined once, keeping combinations with a new side: each is counted
+once, in the batch that completes it, whatever the order of arrival. Lines and orders are stored by ranges of
+order ids, and of the known ones a batch reads only the ranges near its own.
 
 All four streams run as one query, so a batch has one id and one saved place in all of them. What a
 batch stores is filed under its id, and it reads only what earlier ones stored; a batch that is repeated after
@@ -20,7 +14,7 @@ a stop replaces its own output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +23,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
-from martforge.plans.facts import FactLookups, buyer_chain, product_chain
-from martforge.streaming.fact_stream import LINE_COLUMNS, ORDERS_PER_RANGE, fact_partials, in_ranges_of, order_range
+from martforge.plans.facts import buyer_chain, hot_orders, lines_with_products, product_chain, with_buyers
+from martforge.streaming.fact_stream import LINE_COLUMNS, ORDERS_PER_RANGE, in_ranges_of, order_range, partial_sums
 
 # What is kept of each streamed table.
 COLUMNS = {
@@ -84,9 +78,9 @@ def maintain_fact_any_arrival(
         finally:
             batch.unpersist()
         stored = {name: arrived(spark, root, name, schemas[name]).where(F.col("batch_id") <= batch_id) for name in COLUMNS}
-        parts = new_combinations(stored, fixed, batch_id, orders_per_range, policy)
-        if parts:
-            write(reduce(DataFrame.unionByName, parts), f"{root}/partials", batch_id)
+        added = new_combinations(stored, fixed, batch_id, orders_per_range, policy)
+        if added is not None:
+            write(added, f"{root}/partials", batch_id)
 
     tagged = [streams[name].select(F.struct(*columns).alias(name)) for name, columns in COLUMNS.items()]
     every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
@@ -96,43 +90,47 @@ def maintain_fact_any_arrival(
 
 def new_combinations(
     stored: Mapping[str, DataFrame], fixed: Mapping[str, DataFrame], batch_id: int, orders_per_range: int, policy: JoinPolicy
-) -> list[DataFrame]:
-    """Partial sums of what the batch's rows add to the fact, one DataFrame per table that has new rows."""
-    new = {name: df.where(F.col("batch_id") == batch_id) for name, df in stored.items()}
+) -> DataFrame | None:
+    """Partial sums of what the batch's rows add to the fact; None if it has no rows."""
+    new = {name: df.where(F.col("batch_id") == batch_id).select(*COLUMNS[name]) for name, df in stored.items()}
+    if all(df.isEmpty() for df in new.values()):
+        return None
     known = {name: df.where(F.col("batch_id") < batch_id) for name, df in stored.items()}
-
-    def near(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-        return in_ranges_of(rows, other, key, orders_per_range)
-
-    def by_line() -> tuple[DataFrame, ...]:
-        lines = new["order_items"].drop("order_range")
-        return lines, near(known["retail_orders"], lines, "order_item_order_id"), known["customers"], known["products"]
-
-    def by_order() -> tuple[DataFrame, ...]:
-        orders = new["retail_orders"].drop("order_range")
-        return near(stored["order_items"], orders, "order_id"), orders, known["customers"], known["products"]
-
-    def by_customer() -> tuple[DataFrame, ...]:
-        buyers = new["customers"].select(F.col("customer_id").alias("_new"))
-        orders = lookup_join(
-            stored["retail_orders"].drop("order_range"), buyers, ["order_customer_id"], ["_new"], "left_semi", policy
-        )
-        return near(stored["order_items"], orders, "order_id"), orders, new["customers"], known["products"]
-
-    def by_product() -> tuple[DataFrame, ...]:
-        return stored["order_items"], stored["retail_orders"], stored["customers"], new["products"]
-
-    ways: dict[str, Callable[[], tuple[DataFrame, ...]]] = {
-        "order_items": by_line, "retail_orders": by_order, "customers": by_customer, "products": by_product,
-    }
-    parts = []
-    for name, sides in ways.items():
-        if new[name].isEmpty():
-            continue
-        lines, orders, customers, products = (df.select(*COLUMNS[n]) for n, df in zip(COLUMNS, sides()))
-        lookups = FactLookups(
-            buyers=buyer_chain(orders, customers, fixed["dim_city"], policy=policy),
-            products=product_chain(products, fixed["categories"], fixed["departments"], policy),
-        )
-        parts.append(fact_partials(lines, lookups, policy))
-    return parts
+    whole = {name: df.select(*COLUMNS[name]) for name, df in stored.items()}
+
+    def near(name: str, ids: DataFrame, others: DataFrame) -> DataFrame:
+        """Known rows of ``name`` whose orders may be among these."""
+        return in_ranges_of(known[name], ids.union(others), "order_id", orders_per_range).select(*COLUMNS[name])
+
+    def orders_with(name: str, order_id: str, key: str, parent: str, parent_id: str) -> DataFrame:
+        """Orders of the known rows of ``name`` that have a new parent."""
+        ids = new[parent].select(F.col(parent_id).alias("_new"))
+        return lookup_join(known[name], ids, [key], ["_new"], "left_semi", policy).select(F.col(order_id).alias("order_id"))
+
+    bought = orders_with("order_items", "order_item_order_id", "order_item_product_id", "products", "product_id")
+    moved = orders_with("retail_orders", "order_id", "order_customer_id", "customers", "customer_id")
+    near_lines = near("order_items", new["retail_orders"].select("order_id"), moved)
+    near_orders = near("retail_orders", new["order_items"].select(F.col("order_item_order_id").alias("order_id")), bought)
+
+    def lines(rows: DataFrame, products: DataFrame, fresh: bool) -> DataFrame:
+        chain = product_chain(products.select(*COLUMNS["products"]), fixed["categories"], fixed["departments"], policy)
+        return lines_with_products(rows, chain, policy).withColumn("_new_line", F.lit(fresh))
+
+    def buyers(orders: DataFrame, customers: DataFrame, fresh: bool) -> DataFrame:
+        chain = buyer_chain(orders, customers.select(*COLUMNS["customers"]), fixed["dim_city"], policy=policy)
+        return chain.withColumn("_new_buyer", F.lit(fresh))
+
+    known_lines = known["order_items"].select(*LINE_COLUMNS)
+    known_orders = known["retail_orders"].select(*COLUMNS["retail_orders"])
+    every_line = (
+        lines(new["order_items"], whole["products"], True)
+        .unionByName(lines(known_lines, new["products"], True))
+        .unionByName(lines(near_lines, known["products"], False))
+    )
+    every_buyer = (
+        buyers(new["retail_orders"], whole["customers"], True)
+        .unionByName(buyers(known_orders, new["customers"], True))
+        .unionByName(buyers(near_orders, known["customers"], False))
+    )
+    _, hot = hot_orders(every_line, policy)
+    return partial_sums(with_buyers(every_line, every_buyer, hot, policy, lambda a, b: a["_new_line"] | b["_new_buyer"]))

@@ -134,6 +134,33 @@ def test_stored_lookups_serve_every_run(spark, tmp_path, monkeypatch):
     assert len(moved_by) == 1 and re.fullmatch(r"order_id#\d+L, \d+", moved_by[0])
 
 
+def test_a_batch_adds_each_grain_once(spark, tmp_path):
+    """A second equal line and a copy of its product come together: three new combinations, in one row."""
+    schemas = {
+        "order_items": "order_item_order_id long, order_item_product_id long, order_item_quantity long, order_item_subtotal double",
+        "retail_orders": "order_id long, order_date timestamp_ntz, order_customer_id long",
+        "customers": "customer_id long, customer_city string, customer_state string",
+        "products": "product_id long, product_category_id long",
+    }
+    line, product = (1, 5, 1, 2.5), (5, 7)
+    waves = [
+        {"order_items": [line], "retail_orders": [(1, None, 3)], "customers": [(3, "Ulm", "BW")], "products": [product]},
+        {"order_items": [line], "products": [product]},
+    ]
+    fixed = {
+        "dim_city": spark.createDataFrame([(1, "Ulm", "BW")], "city_id long, city_name string, city_state string"),
+        "categories": spark.createDataFrame([(7, 9)], "category_id long, category_department_id long"),
+        "departments": spark.createDataFrame([(9,)], "department_id long"),
+    }
+    for wave in waves:
+        for name, schema in schemas.items():
+            spark.createDataFrame(wave.get(name, []), schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/{name}")
+        streams = {n: spark.readStream.schema(schema).parquet(f"{tmp_path}/in/{n}") for n, schema in schemas.items()}
+        maintain_fact_any_arrival(streams, fixed, f"{tmp_path}/fact").awaitTermination()
+    rows = spark.read.parquet(f"{tmp_path}/fact/partials").orderBy("batch_id").select("units_sold", "sales_amount").collect()
+    assert [(r[0], float(r[1])) for r in rows] == [(1, 2.5), (3, 7.5)]
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_any_order_of_arrival(spark, tmp_path, seed):
     """Tables arrive in random deliveries, restarted after each; copies may come after the line was counted."""
